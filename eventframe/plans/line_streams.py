@@ -4,13 +4,14 @@
 arrival (see :mod:`eventframe.streaming.replay`) and drives these Structured
 Streaming queries side by side, each with its own checkpoint and Parquet sink:
 
-* ``sessions`` - 60-second-gap sessions, 20-minute watermark, append mode;
-* ``sessions_restart`` - the same query, stopped and restarted from its
-  checkpoint every ``restart_every`` hours;
+* ``sessions`` - 60-second-gap sessions, 20-minute watermark, append mode,
+  stopped and restarted from its checkpoint every ``restart_every`` hours;
 * ``continuous`` - the same query with no-data micro-batches off, so the late
   filter works with the watermark of the batch before the previous one;
-* ``tumbling`` / ``sliding`` - 10-minute windows (every 5 minutes for sliding),
-  10-minute watermark;
+* ``windows`` - 10-minute windows starting every 5 minutes, 10-minute
+  watermark, in a sink partitioned by ``grid``: windows starting on a
+  10-minute mark (``grid=10m``) are exactly the tumbling windows, with the
+  same counts, lateness and emission, so one query serves both;
 * ``landed`` - every line typed, in a sink partitioned by ``kind``: ``good``
   (the typed table), ``bad`` (the quarantine) and ``late`` (good lines whose
   session window ended at or before the watermark in force for their batch).
@@ -43,7 +44,7 @@ from eventframe.streaming.line_stream import (
 from eventframe.streaming.replay import PUBLISHED_SCHEMA, HourlyReplay, ReplayQuery, new_run_dir
 from eventframe.workspace import fresh_dir, shared_base
 
-REPLAY_LAYOUT_VERSION = "1"
+REPLAY_LAYOUT_VERSION = "2"
 SESSION_GAP = "60 seconds"
 SESSION_GAP_SECONDS = 60
 SESSION_WATERMARK = "20 minutes"
@@ -87,6 +88,14 @@ def landed_line_stream(published: DataFrame, gap_seconds: int = SESSION_GAP_SECO
     )
 
 
+def _gridded_windows(published: DataFrame) -> DataFrame:
+    counts = window_count_stream(published, "10 minutes", "5 minutes", WINDOW_WATERMARK)
+    on_ten = F.pmod(micros("window_start"), F.lit(600 * 1_000_000)) == 0
+    return counts.withColumn("grid", F.when(on_ten, F.lit("10m")).otherwise(F.lit("5m")))
+
+
+WINDOWS_SCHEMA = "session_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, grid STRING"
+
 LANDED_SCHEMA = (
     "line_id BIGINT, received_at TIMESTAMP, value STRING, session_id STRING, event_time TIMESTAMP, "
     "reason STRING, batch_start TIMESTAMP, watermark_before TIMESTAMP, kind STRING"
@@ -119,13 +128,9 @@ def run_line_replay(
         return start
 
     queries = [
-        ReplayQuery("sessions", sink("sessions", session_count_stream)),
-        ReplayQuery("sessions_restart", sink("sessions_restart", session_count_stream), restart_every=restart_every),
+        ReplayQuery("sessions", sink("sessions", session_count_stream), restart_every=restart_every),
         ReplayQuery("continuous", sink("continuous", session_count_stream), no_data_batches=False),
-        ReplayQuery("tumbling", sink("tumbling", lambda s: window_count_stream(s, "10 minutes", None, WINDOW_WATERMARK))),
-        ReplayQuery(
-            "sliding", sink("sliding", lambda s: window_count_stream(s, "10 minutes", "5 minutes", WINDOW_WATERMARK))
-        ),
+        ReplayQuery("windows", sink("windows", _gridded_windows, "grid")),
         ReplayQuery("landed", sink("landed", landed_line_stream, "kind"), restart_every=restart_every),
     ]
 
@@ -191,8 +196,14 @@ def line_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_sessions_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same sessions from a query stopped and restarted from its checkpoint."""
-    return spark.read.parquet(f"{line_replay(spark, data_dir)}/sessions_restart")
+    """Sessions from the session query, stopped and restarted from its checkpoint during the replay.
+
+    The replay stops the session query every ``RESTART_EVERY_HOURS`` hours and
+    starts it again on the same checkpoint and output folder; the watermark
+    and open sessions carry over, and the file sink's log keeps each session
+    written once.
+    """
+    return spark.read.parquet(f"{line_replay(spark, data_dir)}/sessions")
 
 
 def line_sessions_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,14 +211,18 @@ def line_sessions_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{line_replay(spark, data_dir)}/continuous")
 
 
+def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(WINDOWS_SCHEMA).parquet(f"{line_replay(spark, data_dir)}/windows")
+
+
 def stream_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final 10-minute tumbling counts per key from the line stream."""
-    return spark.read.parquet(f"{line_replay(spark, data_dir)}/tumbling")
+    """Final 10-minute tumbling counts per key from the line stream (the ``grid=10m`` windows)."""
+    return _windows(spark, data_dir).where(F.col("grid") == "10m").drop("grid")
 
 
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final 10-minute-every-5 sliding counts per key from the line stream."""
-    return spark.read.parquet(f"{line_replay(spark, data_dir)}/sliding")
+    return _windows(spark, data_dir).drop("grid")
 
 
 def stream_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
