@@ -105,7 +105,7 @@ FROM ev
 KEY_SESSION_STATS = f"""
 WITH {VALID_EVENTS}, {SESSIONS_FROM_VALID}
 SELECT event_id, sum(n) AS n_events, count(*) AS n_sessions, max(n) AS max_session_events,
-       avg(epoch(we) - epoch(ws)) AS mean_session_seconds,
+       avg((epoch_us(we) - epoch_us(ws)) / 1000000.0) AS mean_session_seconds,
        {_tz("min(ws)")} AS first_event, {_tz("max(we) - INTERVAL 300 SECOND")} AS last_event
 FROM sessions GROUP BY event_id
 """
@@ -113,7 +113,7 @@ FROM sessions GROUP BY event_id
 DAILY_SESSION_SUMMARY = f"""
 WITH {VALID_EVENTS}, {SESSIONS_FROM_VALID}
 SELECT CAST(ws AS DATE) AS day, count(*) AS sessions, sum(n) AS events, max(n) AS max_events,
-       avg(epoch(we) - epoch(ws)) AS mean_seconds
+       avg((epoch_us(we) - epoch_us(ws)) / 1000000.0) AS mean_seconds
 FROM sessions GROUP BY 1
 """
 
@@ -130,7 +130,7 @@ FROM ranked WHERE position BETWEEN 21 AND 30
 GAP_PROFILE = f"""
 WITH {VALID_EVENTS},
 gaps AS (
-  SELECT epoch(t) - epoch(lag(t) OVER (PARTITION BY event_id ORDER BY t)) AS g FROM valid
+  SELECT (epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY event_id ORDER BY t))) / 1000000.0 AS g FROM valid
 ),
 labelled AS (
   SELECT CASE WHEN g = 0 THEN 'zero' WHEN g <= 60 THEN 'to_60' WHEN g <= 300 THEN 'to_300'
@@ -153,9 +153,9 @@ FROM valid GROUP BY date_trunc('hour', t)
 APPROX_SESSION_DURATION_QUANTILES_EXACT = f"""
 WITH {VALID_EVENTS}, {SESSIONS_FROM_VALID}
 SELECT count(*) AS sessions,
-       quantile_disc(epoch(we) - epoch(ws), 0.5) AS p50,
-       quantile_disc(epoch(we) - epoch(ws), 0.9) AS p90,
-       quantile_disc(epoch(we) - epoch(ws), 0.99) AS p99
+       quantile_disc((epoch_us(we) - epoch_us(ws)) / 1000000.0, 0.5) AS p50,
+       quantile_disc((epoch_us(we) - epoch_us(ws)) / 1000000.0, 0.9) AS p90,
+       quantile_disc((epoch_us(we) - epoch_us(ws)) / 1000000.0, 0.99) AS p99
 FROM sessions
 """
 

@@ -79,7 +79,7 @@ LINE_ARRIVAL_LAG = f"""
 WITH {PARSED_LINES},
 lagged AS (
   SELECT time_bucket(INTERVAL 1 HOUR, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS batch_start,
-         epoch(received_at) - epoch(event_time) AS lag
+         (epoch_us(received_at) - epoch_us(event_time)) / 1000000.0 AS lag
   FROM lines WHERE reason IS NULL
 )
 SELECT batch_start, count(*) AS n, avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds,
