@@ -112,9 +112,11 @@ class HourlyReplay:
         if hour_us is None:
             rows = self.spark.createDataFrame([], PUBLISHED_SCHEMA)
         else:
-            rows = self._staged().where(F.col("batch_us") == F.lit(hour_us)).select(
+            # Read only this hour's folder: no listing of the other hours.
+            hour_dir = f"{self.stage_dir}/batch_us={hour_us}"
+            rows = self.spark.read.schema(LINE_FEED_SCHEMA).parquet(hour_dir).select(
                 *[f.name for f in LINE_FEED_SCHEMA.fields],
-                F.timestamp_micros("batch_us").alias("batch_start"),
+                F.timestamp_micros(F.lit(hour_us)).alias("batch_start"),
                 F.lit(watermark).alias("watermark_before"),
             )
         rows.coalesce(1).write.mode("append").parquet(self.landing)
