@@ -27,6 +27,8 @@ run: a later call with the same input reads the finished sinks.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,9 +114,10 @@ def run_line_replay(
     run_dir: str,
     state_partitions: int | None = None,
     restart_every: int = RESTART_EVERY_HOURS,
+    poll_ms: int = 100,
 ) -> str:
     """Replay ``lines`` hour by hour through all line-stream queries; return ``run_dir``."""
-    replay = HourlyReplay(spark, lines, run_dir, state_partitions)
+    replay = HourlyReplay(spark, lines, run_dir, state_partitions, poll_ms)
 
     def sink(name: str, build, partition_by: str | None = None):
         def start(landing: str):
@@ -134,12 +137,27 @@ def run_line_replay(
         ReplayQuery("landed", sink("landed", landed_line_stream, "kind"), restart_every=restart_every),
     ]
 
-    def restate(_i: int, _hour) -> None:
-        good = _landed(spark, run_dir, "good").select("session_id", "event_time")
-        sessions = sessionize(good, "session_id", "event_time", SESSION_GAP_SECONDS)
+    # The restatement after each hour runs on a background thread while the
+    # next hour streams; it reads only lines of batches up to its hour, so it
+    # states exactly the sessions as of that batch.  One worker keeps the
+    # rewrites in batch order.
+    pool = ThreadPoolExecutor(max_workers=1)
+    pending = []
+
+    def restate_through(hour) -> None:
+        good = _landed(spark, run_dir, "good").where(F.col("batch_start") <= F.lit(hour))
+        sessions = sessionize(good.select("session_id", "event_time"), "session_id", "event_time", SESSION_GAP_SECONDS)
         sessions.write.mode("overwrite").parquet(f"{run_dir}/complete")
 
-    replay.run(queries, watermark_from="sessions", sink_of=("sessions", f"{run_dir}/sessions"), after_hour=restate)
+    def restate(_i: int, hour) -> None:
+        pending.append(pool.submit(restate_through, hour))
+
+    try:
+        replay.run(queries, watermark_from="sessions", sink_of=("sessions", f"{run_dir}/sessions"), after_hour=restate)
+    finally:
+        pool.shutdown(wait=True)
+    for f in pending:
+        f.result()
     replay.watermark_table().write.mode("overwrite").parquet(f"{run_dir}/watermarks")
     files = replay.sink_file_table()
     files.write.mode("overwrite").parquet(f"{run_dir}/sink_files")

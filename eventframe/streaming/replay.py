@@ -71,6 +71,18 @@ class ReplayQuery:
     restart_every: int | None = None
 
 
+# Rows of the busiest hour per state partition the replay aims for.  A
+# stream's shuffle partition count is fixed at its first start and adaptive
+# execution is off for streams, so it is sized once from the data.
+ROWS_PER_STATE_PARTITION = 200_000
+MAX_STATE_PARTITIONS = 4000
+
+
+def state_partitions_for(busiest_hour_rows: int) -> int:
+    """Shuffle partitions for the replay's stateful queries, from the busiest hour's rows."""
+    return max(1, min(MAX_STATE_PARTITIONS, -(-busiest_hour_rows // ROWS_PER_STATE_PARTITION)))
+
+
 def _parse_watermark(text: str | None) -> dt.datetime:
     if not text:
         return EPOCH
@@ -80,13 +92,24 @@ def _parse_watermark(text: str | None) -> dt.datetime:
 class HourlyReplay:
     """Drive streaming queries over ``lines`` one arrival hour at a time."""
 
-    def __init__(self, spark: SparkSession, lines: DataFrame, root: str, state_partitions: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        lines: DataFrame,
+        root: str,
+        state_partitions: int | None = None,
+        poll_ms: int = 100,
+    ):
+        """``state_partitions=None`` sizes the stateful queries' shuffle from the busiest hour."""
         self.spark = spark
         self.lines = lines
         self.root = root
         self.stage_dir = f"{root}/stage"
         self.landing = f"{root}/landing"
         self.state_partitions = state_partitions
+        # How long an idle query waits before listing the landing folder
+        # again; Spark's default of 10 ms keeps every idle query listing.
+        self.poll_ms = poll_ms
         self.watermarks: list[tuple[dt.datetime, dt.datetime, dt.datetime]] = []
         self.sink_files: list[tuple[str, dt.datetime]] = []
 
@@ -102,7 +125,10 @@ class HourlyReplay:
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         hourly.repartitionByRange(n, "batch_us", "line_id").write.partitionBy("batch_us").parquet(self.stage_dir)
         # One row per arrival hour: a few thousand at most for months of data.
-        return [r[0] for r in self._staged().select("batch_us").distinct().orderBy("batch_us").collect()]
+        per_hour = self._staged().groupBy("batch_us").agg(F.count(F.lit(1)).alias("n")).orderBy("batch_us").collect()
+        if self.state_partitions is None:
+            self.state_partitions = state_partitions_for(max((r["n"] for r in per_hour), default=0))
+        return [r["batch_us"] for r in per_hour]
 
     def _staged(self) -> DataFrame:
         schema = StructType(LINE_FEED_SCHEMA.fields + [StructField("batch_us", LongType())])
@@ -128,11 +154,13 @@ class HourlyReplay:
             "spark.sql.streaming.noDataMicroBatches.enabled": conf.get(
                 "spark.sql.streaming.noDataMicroBatches.enabled", "true"
             ),
+            "spark.sql.streaming.pollingDelay": conf.get("spark.sql.streaming.pollingDelay", "10ms"),
         }
         try:
             if self.state_partitions:
                 conf.set("spark.sql.shuffle.partitions", str(self.state_partitions))
             conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true" if q.no_data_batches else "false")
+            conf.set("spark.sql.streaming.pollingDelay", f"{self.poll_ms}ms")
             return q.start(self.landing)
         finally:
             for k, v in saved.items():
