@@ -13,8 +13,8 @@ levels instead:
    window-function sessionization.  A hot key is spread over its buckets.
 2. Only a bucket's first and last fragment can continue across the bucket's
    edges.  Those boundary fragments, at most two per key and bucket, are
-   shuffled on the key and chained the same way; interior fragments are
-   already whole sessions.
+   chained per key the same way; interior fragments are already whole
+   sessions and pass through in partitions of their own.
 
 The second shuffle carries at most ``2 * buckets`` rows per key however many
 events the key has, so no task ever holds an unbounded group.
@@ -102,23 +102,23 @@ def sessionize(
     gap = F.expr(f"INTERVAL {gap_us} MICROSECONDS")
     frags = session_fragments(df, ks, ts, gap_seconds, bucket_seconds, weight)
 
+    # Interior fragments keep a window partition of their own, (bucket,
+    # fragment); boundary fragments of a key share the NULL partition and are
+    # chained there.  One pass, one shuffle on (key, partition), no union.
     boundary = (F.col("_f") == 1) | (F.col("_f") == F.col("_frags"))
-    interior = frags.where(~boundary).select(
-        *ks, F.col("_first").alias("window_start"), F.col("_last").alias("_end_event"), "n"
+    chained = frags.withColumn("_cb", F.when(~boundary, F.col("_b"))).withColumn(
+        "_cf", F.when(~boundary, F.col("_f"))
     )
-
-    edge = frags.where(boundary)
-    w = Window.partitionBy(*ks).orderBy("_first_us")
+    w = Window.partitionBy(*ks, "_cb", "_cf").orderBy("_first_us")
     prev_last = F.lag("_last_us").over(w)
     opens = F.when(prev_last.isNull() | (F.col("_first_us") - prev_last > F.lit(gap_us)), 1).otherwise(0)
-    chained = (
-        edge.withColumn("_open", opens)
+    sessions = (
+        chained.withColumn("_open", opens)
         .withColumn("_s", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy(*ks, "_s")
+        .groupBy(*ks, "_cb", "_cf", "_s")
         .agg(F.min("_first").alias("window_start"), F.max("_last").alias("_end_event"), F.sum("n").alias("n"))
-        .drop("_s")
     )
-    return interior.unionByName(chained).select(
+    return sessions.select(
         *ks, "window_start", (F.col("_end_event") + gap).alias("window_end"), F.col("n").cast("long").alias("n")
     )
 

@@ -275,9 +275,9 @@ def key_skew_report(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     ev = _events(spark, data_dir)
     total = ev.select(F.count(F.lit(1))).scalar()
     counts = ev.groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= F.lit(share) * total).select(
-        "event_id", "n", (F.col("n") / total).cast("double").alias("share")
-    )
+    # The total appears once in the plan, so its subquery runs once.
+    with_share = counts.select("event_id", "n", (F.col("n") / total).cast("double").alias("share"))
+    return with_share.where(F.col("share") >= F.lit(share))
 
 
 def approx_top_keys(spark: SparkSession, data_dir: str) -> DataFrame:
