@@ -48,26 +48,42 @@ def is_valid_time(text: Column | str) -> Column:
     return parse_utc_time(text).isNotNull()
 
 
-_EPOCH_NTZ = "CAST('1970-01-01 00:00:00' AS TIMESTAMP_NTZ)"
-
-
 def micros(ts: Column | str, zone_free: bool = False) -> Column:
     """Microseconds since 1970-01-01 00:00, as a BIGINT.
 
     For a ``TIMESTAMP`` this is the instant since the UTC epoch.  For a
     ``TIMESTAMP_NTZ`` (``zone_free=True``) it is the wall-clock distance from
-    the zone-free epoch, so no session time zone is involved either way.
+    the zone-free epoch: the wall-clock fields are rebuilt as a UTC instant,
+    because ``timestamp_diff`` and casts would pass through the session zone
+    and shift wall times that fall in a daylight-saving gap there.
     """
+    c = _col(ts)
     if zone_free:
-        return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
-    return F.unix_micros(_col(ts))
+        as_utc = F.make_timestamp(
+            F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.date_part(F.lit("SECOND"), c), F.lit("UTC")
+        )
+        return F.unix_micros(as_utc)
+    return F.unix_micros(c)
 
 
 def from_micros(us: Column | str, zone_free: bool = False) -> Column:
-    """Inverse of :func:`micros`."""
-    if zone_free:
-        return F.timestamp_add("MICROSECOND", _col(us), F.expr(_EPOCH_NTZ))
-    return F.timestamp_micros(_col(us))
+    """Inverse of :func:`micros`; the zone-free form is built from its fields."""
+    u = _col(us)
+    if not zone_free:
+        return F.timestamp_micros(u)
+    day_us = 86_400 * MICROS_PER_SECOND
+    days = F.floor(u / F.lit(day_us))
+    rest = u - days * F.lit(day_us)
+    date = F.date_from_unix_date(days.cast("int"))
+    seconds = (F.pmod(rest, F.lit(60 * MICROS_PER_SECOND)) / F.lit(MICROS_PER_SECOND)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(
+        F.year(date),
+        F.month(date),
+        F.dayofmonth(date),
+        F.floor(rest / F.lit(3600 * MICROS_PER_SECOND)).cast("int"),
+        F.pmod(F.floor(rest / F.lit(60 * MICROS_PER_SECOND)), F.lit(60)).cast("int"),
+        seconds,
+    )
 
 
 def floor_to(ts: Column | str, seconds: int, zone_free: bool = False) -> Column:
