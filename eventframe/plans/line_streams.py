@@ -46,7 +46,7 @@ from eventframe.streaming.line_stream import (
 from eventframe.streaming.replay import PUBLISHED_SCHEMA, HourlyReplay, ReplayQuery, new_run_dir
 from eventframe.workspace import fresh_dir, shared_base
 
-REPLAY_LAYOUT_VERSION = "2"
+REPLAY_LAYOUT_VERSION = "3"
 SESSION_GAP = "60 seconds"
 SESSION_GAP_SECONDS = 60
 SESSION_WATERMARK = "20 minutes"
