@@ -51,7 +51,7 @@ def bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_session_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """60-second-gap sessions of all good lines, no watermark: the batch reference."""
+    """60-second-gap sessions of all good lines, no watermark: what the streaming job is checked against."""
     good = good_lines(spark, data_dir).select("session_id", "event_time")
     return sessionize(good, "session_id", "event_time", LINE_SESSION_GAP_SECONDS)
 
