@@ -259,7 +259,12 @@ def merge_changes_daily(
     for i, day in enumerate(pending):
         if stop_after is not None and i >= stop_after:
             break
-        merged = _apply(current, dated.where(F.col("_day") == F.lit(day)).drop("_day"))
+        # A range on changed_at (not the derived date) reaches the Parquet scan.
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        todays = changes.where(
+            (F.col("changed_at") >= F.lit(start)) & (F.col("changed_at") < F.lit(start + dt.timedelta(days=1)))
+        )
+        merged = _apply(current, todays)
         today = F.expr(UTC_TODAY)
         merged = merged.withColumn("hired_on", F.when(F.col("_reset_hired_on"), today).otherwise(F.col("hired_on")))
         path = f"{out_dir}/day={day.isoformat()}"
