@@ -158,3 +158,45 @@ def previous_event_gaps(
         .select(*ks, ((F.col("_lo") - F.col("_prev")) / F.lit(float(MICROS_PER_SECOND))).alias("gap_seconds"))
     )
     return inner.unionByName(across)
+
+
+def overlapping_session_pairs(sessions: DataFrame, key: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Pairs of sessions ``A``, ``B`` of one key with ``A.start < B.start < A.end``.
+
+    A range self-join on the key alone would pair every two sessions of a
+    key.  Instead each session is listed under every time bucket its span
+    touches and each candidate second session under the bucket of its start,
+    and the join is on key and bucket: only sessions that share a bucket meet.
+    Input columns: ``key``, ``window_start``, ``window_end`` (TIMESTAMP), ``n``.
+    Returns ``key``, ``first_start``, ``first_end``, ``first_n``,
+    ``second_start``, ``second_end``, ``second_n``.
+    """
+    width = bucket_seconds * MICROS_PER_SECOND
+    first = sessions.select(
+        F.col(key).alias("_k1"),
+        F.col("window_start").alias("first_start"),
+        F.col("window_end").alias("first_end"),
+        F.col("n").alias("first_n"),
+        F.explode(
+            F.sequence(
+                F.floor(micros("window_start") / F.lit(width)),
+                F.floor((micros("window_end") - F.lit(1)) / F.lit(width)),
+            )
+        ).alias("_b1"),
+    )
+    second = sessions.select(
+        F.col(key).alias("_k2"),
+        F.col("window_start").alias("second_start"),
+        F.col("window_end").alias("second_end"),
+        F.col("n").alias("second_n"),
+        F.floor(micros("window_start") / F.lit(width)).alias("_b2"),
+    )
+    cond = (
+        F.col("_k1").eqNullSafe(F.col("_k2"))
+        & (F.col("_b1") == F.col("_b2"))
+        & (F.col("first_start") < F.col("second_start"))
+        & (F.col("second_start") < F.col("first_end"))
+    )
+    return first.join(second, cond).select(
+        F.col("_k1").alias(key), "first_start", "first_end", "first_n", "second_start", "second_end", "second_n"
+    )

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventframe.functions.timeparse import micros
-from eventframe.operators.sessions import sessionize
+from eventframe.operators.sessions import overlapping_session_pairs, sessionize
 from eventframe.functions.lines import parse_line_columns
 from eventframe.plans.line_feed import line_session_counts_batch
 from eventframe.sources.event_log import read_line_feed
@@ -303,43 +303,14 @@ def watermark_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_session_overlaps(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+def late_session_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of emitted sessions of one key where the later one starts inside the earlier one.
 
-    A range self-join on the key alone would pair every two sessions of a
-    key.  Instead each session is listed under every hour bucket its span
-    touches and each candidate second session under the bucket of its start,
-    and the join is on key and bucket: only sessions that share an hour meet.
+    Such pairs arise when a line behind the watermark but not late opens a
+    new session overlapping one already emitted.  The pairs come from a join
+    on key and hour bucket, never from pairing all sessions of a key.
     """
-    s = line_sessions_stream(spark, data_dir)
-    width = bucket_seconds * 1_000_000
-    first = s.select(
-        "session_id",
-        F.col("window_start").alias("first_start"),
-        F.col("window_end").alias("first_end"),
-        F.col("n").alias("first_n"),
-        F.explode(
-            F.sequence(
-                F.floor(micros("window_start") / width), F.floor((micros("window_end") - F.lit(1)) / width)
-            )
-        ).alias("_b"),
-    )
-    second = s.select(
-        "session_id",
-        F.col("window_start").alias("second_start"),
-        F.col("window_end").alias("second_end"),
-        F.col("n").alias("second_n"),
-        F.floor(micros("window_start") / width).alias("_b"),
-    )
-    cond = (
-        first["session_id"].eqNullSafe(second["session_id"])
-        & (first["_b"] == second["_b"])
-        & (first["first_start"] < second["second_start"])
-        & (second["second_start"] < first["first_end"])
-    )
-    return first.join(second, cond).select(
-        first["session_id"], "first_start", "first_end", "first_n", "second_start", "second_end", "second_n"
-    )
+    return overlapping_session_pairs(line_sessions_stream(spark, data_dir), "session_id")
 
 
 def stream_vs_batch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
