@@ -14,6 +14,8 @@ MEMBER_TARGET = "rec_id BIGINT, member STRUCT<Name: STRING, ID: STRING> NOT NULL
 PROFILE_TYPE = "STRUCT<ID: STRING, NAME: STRING, address: STRUCT<ZIP: STRING>, tags: ARRAY<STRING>>"
 PROFILE_TARGET = f"rec_id BIGINT, profile {PROFILE_TYPE}"
 
+MEMBER_PROFILE_TARGET = f"{MEMBER_TARGET}, profile {PROFILE_TYPE}"
+
 POSITIONAL_NAMES = ["record_id", "member_id", "member_name", "member_profile"]
 
 
@@ -49,7 +51,8 @@ def positional_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def inbound_conform_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land conformed records in a member table whose load date defaults to today (UTC)."""
     inbound = read_inbound(spark, data_dir)
-    rows = conformed_member(inbound).join(conformed_profile(inbound), "rec_id")
+    # One projection conforms both nested columns: no join, one scan.
+    rows = conform(nest(inbound, "member", ["ID", "Name"], keep=["rec_id", "profile"]), MEMBER_PROFILE_TARGET)
     table = new_table(
         spark,
         "members",
