@@ -123,6 +123,50 @@ def sessionize(
     )
 
 
+def extend_sessions(
+    sessions: DataFrame | None,
+    events: DataFrame,
+    keys: str | Sequence[str],
+    ts: str,
+    gap_seconds: float,
+) -> DataFrame:
+    """Sessions of earlier events plus ``events``, as if all were sessionized at once.
+
+    ``sessions`` holds the keys, ``window_start``, ``window_end`` and ``n``
+    of the earlier events (``None`` for none).  The new events are first
+    sessionized on their own (skew-safe), then their sessions and the earlier
+    ones are chained per key: a session continues the chain when it starts
+    within ``gap`` of the latest end seen so far.  Per key the chain holds at
+    most one row per gap-length stretch of time, whatever the volume, so a
+    table of sessions can be kept up to date batch by batch.
+    """
+    ks = _keys(keys)
+    gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
+    gap = F.expr(f"INTERVAL {gap_us} MICROSECONDS")
+    fresh = sessionize(events, ks, ts, gap_seconds)
+    parts = [fresh] if sessions is None else [sessions.select(*ks, "window_start", "window_end", "n"), fresh]
+    frags = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    zf = _is_zone_free(frags, "window_start")
+    frags = frags.select(
+        *ks,
+        F.col("window_start").alias("_first"),
+        (F.col("window_end") - gap).alias("_last"),
+        micros("window_start", zf).alias("_first_us"),
+        (micros("window_end", zf) - F.lit(gap_us)).alias("_last_us"),
+        "n",
+    )
+    w = Window.partitionBy(*ks).orderBy("_first_us", "_last_us")
+    latest_end = F.max("_last_us").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(latest_end.isNull() | (F.col("_first_us") - latest_end > F.lit(gap_us)), 1).otherwise(0)
+    return (
+        frags.withColumn("_open", opens)
+        .withColumn("_s", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy(*ks, "_s")
+        .agg(F.min("_first").alias("window_start"), F.max("_last").alias("_end_event"), F.sum("n").alias("n"))
+        .select(*ks, "window_start", (F.col("_end_event") + gap).alias("window_end"), F.col("n").cast("long").alias("n"))
+    )
+
+
 def previous_event_gaps(
     df: DataFrame,
     keys: str | Sequence[str],

@@ -17,7 +17,7 @@ Streaming queries side by side, each with its own checkpoint and Parquet sink:
   session window ended at or before the watermark in force for their batch).
 
 After each hour the restated table of all sessions so far (no watermark) is
-rewritten from the landed good lines, and the hours after which the session
+brought up to date from that hour's landed good lines, and the hours after which the session
 sink committed each file are recorded; those give the per-batch session table.
 
 The replay's folders live under the shared checkpoint folder, keyed by a
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventframe.functions.timeparse import micros
-from eventframe.operators.sessions import overlapping_session_pairs, sessionize
+from eventframe.operators.sessions import extend_sessions, overlapping_session_pairs
 from eventframe.functions.lines import parse_line_columns
 from eventframe.plans.line_feed import line_session_counts_batch
 from eventframe.sources.event_log import read_line_feed
@@ -46,7 +46,7 @@ from eventframe.streaming.line_stream import (
 from eventframe.streaming.replay import PUBLISHED_SCHEMA, HourlyReplay, ReplayQuery, new_run_dir
 from eventframe.workspace import fresh_dir, shared_base
 
-REPLAY_LAYOUT_VERSION = "3"
+REPLAY_LAYOUT_VERSION = "4"
 SESSION_GAP = "60 seconds"
 SESSION_GAP_SECONDS = 60
 SESSION_WATERMARK = "20 minutes"
@@ -96,6 +96,8 @@ def _gridded_windows(published: DataFrame) -> DataFrame:
     return counts.withColumn("grid", F.when(on_ten, F.lit("10m")).otherwise(F.lit("5m")))
 
 
+SESSIONS_SCHEMA = "session_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT"
+
 WINDOWS_SCHEMA = "session_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, grid STRING"
 
 LANDED_SCHEMA = (
@@ -138,19 +140,27 @@ def run_line_replay(
     ]
 
     # The restatement after each hour runs on a background thread while the
-    # next hour streams; it reads only lines of batches up to its hour, so it
-    # states exactly the sessions as of that batch.  One worker keeps the
+    # next hour streams.  It is incremental: the hour's new lines (read by
+    # their batch, so later batches never leak in) are sessionized and chained
+    # onto the table restated after the previous hour.  The table alternates
+    # between two folders, read one and write the other; ``complete_latest``
+    # names the one holding the latest restatement.  One worker keeps the
     # rewrites in batch order.
     pool = ThreadPoolExecutor(max_workers=1)
     pending = []
 
-    def restate_through(hour) -> None:
-        good = _landed(spark, run_dir, "good").where(F.col("batch_start") <= F.lit(hour))
-        sessions = sessionize(good.select("session_id", "event_time"), "session_id", "event_time", SESSION_GAP_SECONDS)
-        sessions.write.mode("overwrite").parquet(f"{run_dir}/complete")
+    def restate_through(i: int, hour) -> None:
+        new = _landed(spark, run_dir, "good").where(F.col("batch_start") == F.lit(hour))
+        previous = spark.read.schema(SESSIONS_SCHEMA).parquet(f"{run_dir}/complete_{(i + 1) % 2}") if i else None
+        restated = extend_sessions(previous, new.select("session_id", "event_time"), "session_id", "event_time", 60)
+        target = f"{run_dir}/complete_{i % 2}"
+        restated.write.mode("overwrite").parquet(target)
+        spark.createDataFrame([(target,)], "folder string").write.mode("overwrite").parquet(
+            f"{run_dir}/complete_latest"
+        )
 
-    def restate(_i: int, hour) -> None:
-        pending.append(pool.submit(restate_through, hour))
+    def restate(i: int, hour) -> None:
+        pending.append(pool.submit(restate_through, i, hour))
 
     try:
         replay.run(queries, watermark_from="sessions", sink_of=("sessions", f"{run_dir}/sessions"), after_hour=restate)
@@ -255,9 +265,15 @@ def stream_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(spark, run, "bad").select("line_id", "received_at", "value", "reason")
 
 
+def restated_sessions(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The latest restated session table of a replay."""
+    folder = spark.read.parquet(f"{run_dir}/complete_latest").first()["folder"]
+    return spark.read.schema(SESSIONS_SCHEMA).parquet(folder)
+
+
 def stream_sessions_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restated table of all sessions after the last micro-batch."""
-    return spark.read.parquet(f"{line_replay(spark, data_dir)}/complete")
+    return restated_sessions(spark, line_replay(spark, data_dir))
 
 
 def session_batches_sink(spark: SparkSession, data_dir: str) -> DataFrame:

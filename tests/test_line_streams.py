@@ -91,7 +91,7 @@ def test_landed_lines_each_once(spark, replay):
 
 def test_restated_sessions_equal_batch(spark, replay):
     run, _raw, _hourly = replay
-    complete = sorted(spark_rows(spark.read.parquet(f"{run}/complete")), key=repr)
+    complete = sorted(spark_rows(LS.restated_sessions(spark, run)), key=repr)
     good = LS._landed(spark, run, "good")
     batch = sorted(spark_rows(sessionize(good, "session_id", "event_time", 60)), key=repr)
     assert complete == batch

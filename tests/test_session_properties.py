@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from eventframe.operators.sessions import overlapping_session_pairs, sessionize
+from eventframe.operators.sessions import extend_sessions, overlapping_session_pairs, sessionize
 
 BASE = dt.datetime(2025, 3, 3, 0, 0)
 GAP = 60
@@ -73,3 +73,16 @@ def test_overlapping_pairs_match_all_pairs(spark, spans, bucket):
         key=repr,
     )
     assert got == expected
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=events, cut=st.lists(st.booleans(), min_size=60, max_size=60))
+def test_extending_sessions_batch_by_batch_matches_all_at_once(spark, rows, cut):
+    times = [(k, s, us if us % 3 == 0 else 0) for k, s, us in rows]
+    data = [(k, BASE + dt.timedelta(seconds=s, microseconds=us)) for k, s, us in times]
+    first = [r for r, c in zip(data, cut) if c]
+    second = [r for r, c in zip(data, cut) if not c]
+    schema = "k string, t timestamp"
+    earlier = sessionize(spark.createDataFrame(first, schema), "k", "t", GAP) if first else None
+    got = extend_sessions(earlier, spark.createDataFrame(second, schema), "k", "t", GAP)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == brute_sessions(times)
