@@ -48,6 +48,7 @@ def session_fragments(
     gap_seconds: float,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     weight: str | None = None,
+    count_per_bucket: bool = True,
 ) -> DataFrame:
     """Sessions of each ``(key, bucket)`` taken on their own.
 
@@ -77,6 +78,8 @@ def session_fragments(
         F.max("_us").alias("_last_us"),
         F.sum("_w").alias("n"),
     )
+    if not count_per_bucket:
+        return frags
     return frags.withColumn("_frags", F.max("_f").over(Window.partitionBy(*ks, "_b")))
 
 
@@ -133,28 +136,35 @@ def extend_sessions(
     """Sessions of earlier events plus ``events``, as if all were sessionized at once.
 
     ``sessions`` holds the keys, ``window_start``, ``window_end`` and ``n``
-    of the earlier events (``None`` for none).  The new events are first
-    sessionized on their own (skew-safe), then their sessions and the earlier
-    ones are chained per key: a session continues the chain when it starts
-    within ``gap`` of the latest end seen so far.  Per key the chain holds at
+    of the earlier events (``None`` for none).  The new events are split into
+    per-(key, bucket) fragments as in :func:`sessionize`, then those fragments
+    and the earlier sessions are chained per key: a piece continues the chain
+    when it starts within ``gap`` of the latest end seen so far.  Per key the chain holds at
     most one row per gap-length stretch of time, whatever the volume, so a
     table of sessions can be kept up to date batch by batch.
     """
     ks = _keys(keys)
     gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
     gap = F.expr(f"INTERVAL {gap_us} MICROSECONDS")
-    fresh = sessionize(events, ks, ts, gap_seconds)
-    parts = [fresh] if sessions is None else [sessions.select(*ks, "window_start", "window_end", "n"), fresh]
-    frags = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    zf = _is_zone_free(frags, "window_start")
-    frags = frags.select(
-        *ks,
-        F.col("window_start").alias("_first"),
-        (F.col("window_end") - gap).alias("_last"),
-        micros("window_start", zf).alias("_first_us"),
-        (micros("window_end", zf) - F.lit(gap_us)).alias("_last_us"),
-        "n",
+    # The new events' per-(key, bucket) fragments are already bounded per key
+    # and bucket, so they join the chain directly: one shuffle for the
+    # fragments, one for the chain.
+    fresh = session_fragments(events, ks, ts, gap_seconds, count_per_bucket=False).select(
+        *ks, "_first", "_last", "_first_us", "_last_us", "n"
     )
+    if sessions is None:
+        frags = fresh
+    else:
+        zf = _is_zone_free(sessions, "window_start")
+        earlier = sessions.select(
+            *ks,
+            F.col("window_start").alias("_first"),
+            (F.col("window_end") - gap).alias("_last"),
+            micros("window_start", zf).alias("_first_us"),
+            (micros("window_end", zf) - F.lit(gap_us)).alias("_last_us"),
+            "n",
+        )
+        frags = earlier.unionByName(fresh)
     w = Window.partitionBy(*ks).orderBy("_first_us", "_last_us")
     latest_end = F.max("_last_us").over(w.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(latest_end.isNull() | (F.col("_first_us") - latest_end > F.lit(gap_us)), 1).otherwise(0)

@@ -46,7 +46,7 @@ from eventframe.streaming.line_stream import (
 from eventframe.streaming.replay import PUBLISHED_SCHEMA, HourlyReplay, ReplayQuery, new_run_dir
 from eventframe.workspace import fresh_dir, shared_base
 
-REPLAY_LAYOUT_VERSION = "4"
+REPLAY_LAYOUT_VERSION = "5"
 SESSION_GAP = "60 seconds"
 SESSION_GAP_SECONDS = 60
 SESSION_WATERMARK = "20 minutes"
@@ -143,8 +143,8 @@ def run_line_replay(
     # next hour streams.  It is incremental: the hour's new lines (read by
     # their batch, so later batches never leak in) are sessionized and chained
     # onto the table restated after the previous hour.  The table alternates
-    # between two folders, read one and write the other; ``complete_latest``
-    # names the one holding the latest restatement.  One worker keeps the
+    # between two folders, read one and write the other; at the end
+    # ``complete_latest`` names the one holding the last restatement.  One worker keeps the
     # rewrites in batch order.
     pool = ThreadPoolExecutor(max_workers=1)
     pending = []
@@ -153,11 +153,7 @@ def run_line_replay(
         new = _landed(spark, run_dir, "good").where(F.col("batch_start") == F.lit(hour))
         previous = spark.read.schema(SESSIONS_SCHEMA).parquet(f"{run_dir}/complete_{(i + 1) % 2}") if i else None
         restated = extend_sessions(previous, new.select("session_id", "event_time"), "session_id", "event_time", 60)
-        target = f"{run_dir}/complete_{i % 2}"
-        restated.write.mode("overwrite").parquet(target)
-        spark.createDataFrame([(target,)], "folder string").write.mode("overwrite").parquet(
-            f"{run_dir}/complete_latest"
-        )
+        restated.write.mode("overwrite").parquet(f"{run_dir}/complete_{i % 2}")
 
     def restate(i: int, hour) -> None:
         pending.append(pool.submit(restate_through, i, hour))
@@ -168,6 +164,9 @@ def run_line_replay(
         pool.shutdown(wait=True)
     for f in pending:
         f.result()
+    if pending:
+        latest = f"{run_dir}/complete_{(len(pending) - 1) % 2}"
+        spark.createDataFrame([(latest,)], "folder string").write.mode("overwrite").parquet(f"{run_dir}/complete_latest")
     replay.watermark_table().write.mode("overwrite").parquet(f"{run_dir}/watermarks")
     files = replay.sink_file_table()
     files.write.mode("overwrite").parquet(f"{run_dir}/sink_files")
