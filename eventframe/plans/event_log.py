@@ -80,12 +80,10 @@ def event_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("time_received").isNotNull() & t.isNull(), F.col("_m"))).alias("bad_times"),
         F.sum(F.when(t.isNotNull(), F.col("_m"))).alias("valid_rows"),
         (F.sum("_m") - F.count(F.lit(1))).alias("repeated_rows"),
+        # Distinct keys of the distinct rows: the same aggregate, one scan.
+        F.countDistinct("event_id").alias("distinct_keys"),
     )
-    keys = raw.where(F.col("event_id").isNotNull()).select(F.countDistinct("event_id").alias("distinct_keys"))
-    return summary.select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in summary.columns],
-        keys.scalar().cast("long").alias("distinct_keys"),
-    )
+    return summary.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in summary.columns])
 
 
 def tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
