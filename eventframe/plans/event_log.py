@@ -114,7 +114,10 @@ def window_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tags each row with its ``kind``.
     """
     out = out_dir or fresh_dir(spark, "window_report")
-    ev = _events(spark, data_dir)
+    # Parse once: the typed valid events are written, then all three counts
+    # read them instead of scanning and parsing the text log three times.
+    _events(spark, data_dir).write.mode("overwrite").parquet(f"{out}/_events")
+    ev = spark.read.schema("event_id STRING, event_time TIMESTAMP").parquet(f"{out}/_events")
     kinds = {
         "tumbling": _tumbling(ev, "event_id", "event_time", "10 minutes"),
         "sliding": _sliding(ev, "event_id", "event_time", "10 minutes", "5 minutes"),
