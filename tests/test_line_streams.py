@@ -104,3 +104,19 @@ def test_session_batches_tag_every_emitted_session_once(spark, replay):
     assert tagged.count() == sessions.count()
     assert tagged.select("session_id", "window_start").distinct().count() == sessions.count()
     assert tagged.exceptAll(tagged.select(*sessions.columns, "batch_start")).count() == 0
+
+
+def test_replay_of_odd_feed_matches_model(spark, data_root):
+    end = dt.datetime(2025, 3, 3, 14, tzinfo=dt.timezone.utc)
+    lines = read_line_feed(spark, f"{data_root}/odd/line_feed.parquet").where(F.col("received_at") < F.lit(end))
+    run = LS.run_line_replay(spark, lines, fresh_dir(spark, "test_replay_odd"), restart_every=4)
+    raw = [(r[0], r[1].replace(tzinfo=dt.timezone.utc), r[2]) for r in lines.collect()]
+    hourly = M.batches(raw)
+    assert _utc(spark_rows(spark.read.parquet(f"{run}/sessions"))) == sorted(M.sessions(hourly, GAP, SESSION_DELAY), key=repr)
+    assert _utc(spark_rows(spark.read.parquet(f"{run}/continuous"))) == sorted(
+        M.sessions(hourly, GAP, SESSION_DELAY, lag=1), key=repr
+    )
+    windows = spark.read.schema(LS.WINDOWS_SCHEMA).parquet(f"{run}/windows").drop("grid")
+    assert _utc(spark_rows(windows)) == sorted(
+        M.windows(hourly, dt.timedelta(minutes=10), dt.timedelta(minutes=5), WINDOW_DELAY), key=repr
+    )
