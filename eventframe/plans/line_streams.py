@@ -184,9 +184,10 @@ def _write_session_batches(spark: SparkSession, run_dir: str) -> None:
     sessions = spark.read.parquet(f"{run_dir}/sessions").select(
         "*", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file")
     )
-    # The file list has one row per committed sink file: at most a few per
-    # batch, so it is small enough to broadcast whatever the data volume.
-    tagged = sessions.join(F.broadcast(files), "file").drop("file")
+    # The file list grows with batches times state partitions, so no
+    # broadcast is forced: adaptive execution broadcasts it only when its
+    # measured size is under the broadcast threshold, and shuffles otherwise.
+    tagged = sessions.join(files, "file").drop("file")
     (
         tagged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
