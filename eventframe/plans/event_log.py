@@ -56,9 +56,10 @@ def event_log_normalize(spark: SparkSession, data_dir: str, out_dir: str | None
     good = typed.where(F.col("event_time").isNotNull()).select(
         "event_id", "event_time", utc_date("event_time").alias("event_date")
     )
-    # Cluster each date's rows into the same tasks so each date folder gets
-    # few files; the sort spreads one large date over several tasks.
-    good.repartitionByRange("event_date").write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/events")
+    # Range-partition on (date, time): each task writes a contiguous stretch
+    # of time, so a date folder gets few files and a busy date is still
+    # split over many tasks.
+    good.repartitionByRange("event_date", "event_time").write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/events")
     typed.where(F.col("event_time").isNull()).select("event_id", "time_received").write.mode("overwrite").parquet(
         f"{out}/rejects"
     )
