@@ -120,3 +120,16 @@ def test_replay_of_odd_feed_matches_model(spark, data_root):
     assert _utc(spark_rows(windows)) == sorted(
         M.windows(hourly, dt.timedelta(minutes=10), dt.timedelta(minutes=5), WINDOW_DELAY), key=repr
     )
+
+
+def test_live_run_emits_only_whole_sessions(spark, sf0001):
+    from eventframe.plans.line_feed import line_session_counts_batch
+
+    live = LS.line_sessions_live(spark, sf0001, trigger="1 second")
+    batch = line_session_counts_batch(spark, sf0001)
+    # Everything lands before the first trigger, so nothing is late: every
+    # emitted session is a batch session; only sessions still open are missing.
+    assert live.exceptAll(batch).count() == 0
+    missing = batch.exceptAll(live)
+    assert missing.count() <= batch.select("session_id").distinct().count()
+    assert live.count() > 0
