@@ -165,26 +165,25 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     return fit_model([texts[i] for i in order], good[order])
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) of every row of ``docs`` (``doc_id``, ``text``).
+def quality_score(text: str | Column, model: QualityModel) -> Column:
+    """The model's score of a text column, 0 to 1, higher for better texts.  A null text is an empty one."""
 
-    The text alone decides.  A null text is an empty one.  Null and repeated
-    ids are carried along, a row for each row.
-    """
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = np.array([model.score(f) for f in text_features(batch.column("text"))], dtype=np.float64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(features) for features in text_features(texts)], type=pa.float64())
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return score(text)
 
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality score of every document, from a model trained on the labels that are not held out."""
+    """Quality score of every document, from a model trained on the labels that are not held out.
+
+    Null and repeated ids are carried along, a row for each row.
+    """
     docs = read_table(spark, data_dir, "documents")
     model = train_on_labels(docs, read_table(spark, data_dir, "labels"))
-    return score_quality(docs, model).select(
+    scored = docs.select("doc_id", quality_score("text", model).alias("score"))
+    return scored.select(
         "doc_id",
         F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
         "score",

@@ -8,7 +8,7 @@ or asking what one rule alone would cost, reads the ledger, not the texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,12 @@ _SYMBOLS = b"#*$%&|<>"
 
 # Each rule fails a document when its condition on the measurements holds.  A rule keeps its bit for good.
 RULES = {
-    "too_short": (0, "n_words < 20"),
-    "repeats_itself": (1, "100 * n_repeat_words > 30 * n_words"),
-    "many_symbols": (2, "10 * n_symbols > 5 * n_words"),
-    "long_words": (3, "word_chars > 25 * n_words"),
-    "repeated_lines": (4, "2 * n_dup_lines > n_lines"),
-    "short_words": (5, "word_chars < 2 * n_words"),
+    "too_short": (0, lambda m: m["n_words"] < 20),
+    "repeats_itself": (1, lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"]),
+    "many_symbols": (2, lambda m: 2 * m["n_symbols"] > m["n_words"]),
+    "long_words": (3, lambda m: m["word_chars"] > 25 * m["n_words"]),
+    "repeated_lines": (4, lambda m: 2 * m["n_dup_lines"] > m["n_lines"]),
+    "short_words": (5, lambda m: m["word_chars"] < 2 * m["n_words"]),
 }
 BASE = ["too_short", "repeats_itself"]
 POLICIES = {1: BASE, 2: [*BASE, "many_symbols", "long_words", "repeated_lines", "short_words"]}
@@ -59,27 +59,37 @@ def repeated_words(words: np.ndarray, window: int = WINDOW) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, last, data, offsets in text_slices(batch.column("text")):
-            words, at = word_hashes(data, offsets)
-            whole = data.tobytes()
-            found = np.zeros((6, last - first), dtype=np.int64)
-            for i in range(last - first):
-                text = whole[offsets[i] : offsets[i + 1]]
-                lines = [line for line in text.split(b"\n") if line and not line.isspace()]
-                found[:, i] = (
-                    at[i + 1] - at[i],
-                    len(text.translate(None, _NOT_COUNTED)),
-                    len(text) - len(text.translate(None, _SYMBOLS)),
-                    len(lines) - len(set(lines)),
-                    repeated_words(words[at[i] : at[i + 1]]),
-                    len(lines),
-                )
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(first, last - first), *map(pa.array, found)],
-                names=["doc_id", *MEASURES, "n_lines"],
+def _measure(texts: pa.Array) -> pa.Array:
+    parts = [np.zeros((6, 0), dtype=np.int64)]
+    for first, last, data, offsets in text_slices(texts):
+        words, at = word_hashes(data, offsets)
+        whole = data.tobytes()
+        found = np.zeros((6, last - first), dtype=np.int64)
+        for i in range(last - first):
+            text = whole[offsets[i] : offsets[i + 1]]
+            lines = [line for line in text.split(b"\n") if line and not line.isspace()]
+            found[:, i] = (
+                at[i + 1] - at[i],
+                len(text.translate(None, _NOT_COUNTED)),
+                len(text) - len(text.translate(None, _SYMBOLS)),
+                len(lines) - len(set(lines)),
+                repeated_words(words[at[i] : at[i + 1]]),
+                len(lines),
             )
+        parts.append(found)
+    return pa.StructArray.from_arrays([pa.array(x) for x in np.concatenate(parts, axis=1)], names=[*MEASURES, "n_lines"])
+
+
+def measured(text: str | Column) -> Column:
+    """A struct of each text's measurements and its number of lines with a word.  A null text is an empty one."""
+    fields = ",".join(f"{name}:long" for name in [*MEASURES, "n_lines"])
+    return F.arrow_udf(_measure, f"struct<{fields}>")(text)
+
+
+def failed_rules(measurements: Column) -> Column:
+    """The bitmask of the rules that fail on these measurements."""
+    bits = [F.when(fails(measurements), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, fails in RULES.values()]
+    return reduce(Column.bitwiseOR, bits)
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
@@ -89,12 +99,8 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     a word) and ``failed``, a bitmask of :data:`RULES`.  A null text is an empty
     one.  Null and repeated ids are carried along, a row for each row.
     """
-    columns = ", ".join(f"{name} long" for name in ["doc_id", *MEASURES, "n_lines"])
-    bits = [F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, condition in RULES.values()]
-    failed = bits[0]
-    for bit in bits[1:]:
-        failed = failed.bitwiseOR(bit)
-    return docs.select("doc_id", "text").mapInArrow(_measure, columns).withColumn("failed", failed)
+    rows = docs.select("doc_id", measured("text").alias("measured"))
+    return rows.select("doc_id", "measured.*", failed_rules(F.col("measured")).alias("failed"))
 
 
 def stands(failed: Column, rules: list[str]) -> Column:
