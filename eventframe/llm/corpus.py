@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventframe.workspace import fresh_dir
 
@@ -22,3 +23,29 @@ def settle(frame: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def likely_in(rows: DataFrame, key: str, members: DataFrame, member: str, words: int = 1 << 17) -> DataFrame:
+    """Rows whose ``key`` may occur as ``member`` in ``members``, to shrink the large side before an exact join.
+
+    The members' hashes set bits in ``words`` 64-bit words, which are broadcast:
+    2 MB at most, however many members there are.  No matching row is lost.
+    Others pass more often the more members there are.
+    """
+
+    def bit(column: str):
+        return F.pmod(F.xxhash64(column), F.lit(64 * words))
+
+    def mask(column: str):
+        return F.expr(f"shiftleft(1L, cast(pmod(xxhash64({column}), 64) as int))")
+
+    filled = (
+        members.select(F.floor(bit(member) / 64).alias("_word"), mask(member).alias("_mask"))
+        .groupBy("_word")
+        .agg(F.bit_or("_mask").alias("_bits"))
+    )
+    return (
+        rows.join(F.broadcast(filled), F.floor(bit(key) / 64) == F.col("_word"))
+        .where(F.col("_bits").bitwiseAND(mask(key)) != 0)
+        .drop("_word", "_bits")
+    )

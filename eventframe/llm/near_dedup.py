@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventframe.llm.components import connected_components
-from eventframe.llm.corpus import read_table, settle
+from eventframe.llm.corpus import likely_in, read_table, settle
 from eventframe.llm.words import shingle_set, text_slices, word_hashes
 
 BAND_ROWS = 6  # signature values per band
@@ -211,9 +211,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         named.join(sets, ["set_a", "set_b"])
         .where("doc_id = node")
         .select("node", F.explode("bands").alias("bucket"))
-        .distinct()
     )
-    heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
+    heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head <> last")
     pointers = buckets.join(heads, "bucket").where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b"))
     groups = settle(connected_components(pointers), "groups")
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
@@ -241,7 +240,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         ).alias("cell"),
     )
     links = (
-        docs.select("doc_id", "text")
+        likely_in(docs.select("doc_id", "text"), "doc_id", groups, "node")
         .join(cells, F.col("doc_id") == F.col("node"))
         .select("doc_id", "text", "large", "cell.i", "cell.j")
         .groupBy("large", "i", "j")
