@@ -25,7 +25,7 @@ from eventframe.llm.corpus import read_table
 from eventframe.llm.words import text_slices
 
 WORD_END = "</w>"
-KNOWN_WORDS = 300_000  # words whose ids a task keeps; it starts anew beyond
+KNOWN_WORDS = 800_000  # chunks and words whose ids a Python worker keeps, about 200 MB; it starts anew beyond
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 WHITE_SPACE = regex.compile(r"[^\P{White_Space} ]")
 FINAL_SIGMA = str.maketrans("Σ", "σ")  # lower case here ignores a letter's place in its word
@@ -89,7 +89,11 @@ class WordBpe(dict):
         return [s for s in symbols if s >= 0]
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array([i for word in WORDS.findall(chunk) for i in self.merged(word)], dtype=np.int32).tobytes()
+        words = WORDS.findall(chunk)
+        if words == [chunk]:
+            ids = np.array(self.merged(chunk), dtype=np.int32).tobytes()
+        else:  # punctuation varies around the same words
+            ids = b"".join(map(self.__getitem__, words))
         if len(chunk) <= 64:
             if len(self) >= KNOWN_WORDS:
                 self.clear()
