@@ -60,7 +60,7 @@ def build_index(vectors: DataFrame, pivots: int = PIVOTS) -> DataFrame:
     good = good.where(F.size("vector") == width)
     chosen = np.array(
         [r.vector for r in good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()], dtype=np.float64
-    ).reshape(-1, width)
+    ).reshape(-1, max(1, width))
     chosen = chosen / np.linalg.norm(chosen, axis=1, keepdims=True)
     placed = good.mapInArrow(
         _pivot_places(chosen), good.schema.simpleString()[len("struct<") : -1] + ",places:binary"
