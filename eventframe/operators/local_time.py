@@ -12,7 +12,7 @@ from __future__ import annotations
 import zoneinfo
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from eventframe.functions.timeparse import micros
@@ -20,8 +20,9 @@ from eventframe.functions.timeparse import micros
 
 @lru_cache(maxsize=1)
 def known_zones() -> tuple[str, ...]:
-    """Region ids of the IANA time zone database (plus ``UTC``), exact case."""
-    return tuple(sorted(zoneinfo.available_timezones() | {"UTC"}))
+    """Region ids of the IANA time zone database that Java can convert too (plus ``UTC``), exact case."""
+    java = SparkSession.active().sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()
+    return tuple(sorted(zoneinfo.available_timezones() & set(java) | {"UTC"}))
 
 
 def wall_clock_to_instant(local_time: Column | str, zone: Column | str) -> Column:

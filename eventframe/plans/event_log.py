@@ -63,7 +63,8 @@ def event_log_normalize(spark: SparkSession, data_dir: str, out_dir: str | None
     typed.where(F.col("event_time").isNull()).select("event_id", "time_received").write.mode("overwrite").parquet(
         f"{out}/rejects"
     )
-    return spark.read.parquet(f"{out}/events").select("event_id", "event_time", "event_date")
+    columns = "event_id string, event_time timestamp, event_date date"  # nothing to infer them from if no row is valid
+    return spark.read.schema(columns).parquet(f"{out}/events")
 
 
 def event_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +186,24 @@ def session_pages(spark: SparkSession, data_dir: str, page: int = 3, page_size:
 GAP_BUCKETS = ["zero", "to_60", "to_300", "to_600", "to_3600", "over_3600"]
 
 
+def event_log_session_gaps_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key, the largest gap between events inside a session and the smallest that split two.
+
+    Shows how near a key's habits come to the 5-minute session gap.
+    """
+    events = _events(spark, data_dir)
+    gaps = previous_event_gaps(events, "event_id", "event_time")
+    gap = F.col("gap_seconds")
+    return (
+        events.select("event_id").distinct().unionByName(gaps, allowMissingColumns=True)  # keys with one event too
+        .groupBy("event_id")
+        .agg(
+            F.max(F.when(gap <= SESSION_GAP_SECONDS, gap)).alias("max_inside_seconds"),
+            F.min(F.when(gap > SESSION_GAP_SECONDS, gap)).alias("min_split_seconds"),
+        )
+    )
+
+
 def gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many gaps between a key's consecutive events fall in each size bucket."""
     g = previous_event_gaps(_events(spark, data_dir), "event_id", "event_time")

@@ -143,6 +143,17 @@ LEFT JOIN labelled l ON l.bucket = b.bucket
 GROUP BY b.bucket
 """
 
+SESSION_GAPS_BY_KEY = f"""
+WITH {VALID_EVENTS},
+gaps AS (
+  SELECT event_id,
+         (epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY event_id ORDER BY t))) / 1000000.0 AS g
+  FROM valid
+)
+SELECT event_id, max(g) FILTER (g <= 300) AS max_inside_seconds, min(g) FILTER (g > 300) AS min_split_seconds
+FROM gaps GROUP BY event_id
+"""
+
 HOURLY_ACTIVE_KEYS = f"""
 WITH {VALID_EVENTS}
 SELECT {_tz("date_trunc('hour', t)")} AS window_start, {_tz("date_trunc('hour', t) + INTERVAL 1 HOUR")} AS window_end,

@@ -1,354 +1,229 @@
-"""Streaming jobs over the line feed, run as one hourly replay.
-
-:func:`run_line_replay` replays ``line_feed`` one micro-batch per UTC hour of
-arrival (see :mod:`eventframe.streaming.replay`) and drives these Structured
-Streaming queries side by side, each with its own checkpoint and Parquet sink:
-
-* ``sessions`` - 60-second-gap sessions, 20-minute watermark, append mode,
-  stopped and restarted from its checkpoint every ``restart_every`` hours;
-* ``continuous`` - the same query with no-data micro-batches off, so the late
-  filter works with the watermark of the batch before the previous one;
-* ``windows`` - 10-minute windows starting every 5 minutes, 10-minute
-  watermark, in a sink partitioned by ``grid``: windows starting on a
-  10-minute mark (``grid=10m``) are exactly the tumbling windows, with the
-  same counts, lateness and emission, so one query serves both;
-* ``landed`` - every line typed, in a sink partitioned by ``kind``: ``good``
-  (the typed table), ``bad`` (the quarantine) and ``late`` (good lines whose
-  session window ended at or before the watermark in force for their batch).
-
-After each hour the restated table of all sessions so far (no watermark) is
-brought up to date from that hour's landed good lines, and the hours after which the session
-sink committed each file are recorded; those give the per-batch session table.
-
-The replay's folders live under the shared checkpoint folder, keyed by a
-checksum of the feed, so the jobs below that read the same replay share one
-run: a later call with the same input reads the finished sinks.
+"""Streaming jobs over the line feed.
+
+Jobs whose result depends on when lines arrive replay the stored feed, one
+micro-batch per UTC hour of arrival (see :mod:`eventframe.streaming.replay`).
+Each runs the one stream it needs, with a checkpoint and a Parquet sink of its
+own.  Jobs that only land lines take the feed in a few large batches.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventframe.functions.timeparse import micros
-from eventframe.operators.sessions import extend_sessions, overlapping_session_pairs
-from eventframe.functions.lines import parse_line_columns
+from eventframe.operators.sessions import overlapping_session_pairs
 from eventframe.plans.line_feed import line_session_counts_batch
 from eventframe.sources.event_log import read_line_feed
 from eventframe.streaming.line_stream import (
+    bad_line_stream,
+    good_line_stream,
     read_line_stream,
     session_count_stream,
     start_parquet_sink,
-    window_count_stream,
 )
-from eventframe.streaming.replay import PUBLISHED_SCHEMA, HourlyReplay, ReplayQuery, new_run_dir
-from eventframe.workspace import fresh_dir, shared_base
+from eventframe.streaming.replay import arrival_hour, arrival_hours, run_to_end, stage_hours, staged_events, valid_time
+from eventframe.workspace import fresh_dir
 
-REPLAY_LAYOUT_VERSION = "5"
 SESSION_GAP = "60 seconds"
-SESSION_GAP_SECONDS = 60
 SESSION_WATERMARK = "20 minutes"
 WINDOW_WATERMARK = "10 minutes"
-RESTART_EVERY_HOURS = 97
-
-
-def _published(spark: SparkSession, landing: str) -> DataFrame:
-    return spark.readStream.schema(PUBLISHED_SCHEMA).parquet(landing)
-
-
-def landed_line_stream(published: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Every published line, typed and tagged with where it lands.
-
-    ``kind`` is ``good`` for a line with a valid time, ``bad`` for a
-    malformed one, and a good line whose session window end (time plus gap)
-    is at or before the watermark in force for its batch is also landed as
-    ``late``.  Partitioning the sink by ``kind`` gives the typed table, the
-    quarantine and the late-line table from one query.
-    """
-    parts = parse_line_columns("value")
-    event_time = parts["event_time"]
-    late = event_time.isNotNull() & (
-        micros(event_time) + F.lit(gap_seconds * 1_000_000) <= micros("watermark_before")
-    )
-    kinds = (
-        F.when(parts["reason"].isNotNull(), F.array(F.lit("bad")))
-        .when(late, F.array(F.lit("good"), F.lit("late")))
-        .otherwise(F.array(F.lit("good")))
-    )
-    return published.select(
-        "line_id",
-        "received_at",
-        "value",
-        parts["session_id"].alias("session_id"),
-        event_time.alias("event_time"),
-        parts["reason"].alias("reason"),
-        "batch_start",
-        "watermark_before",
-        F.explode(kinds).alias("kind"),
-    )
+SESSION_COLUMNS = ["session_id", "window_start", "window_end", "n"]
+LIVE_PARTS = 4
 
 
-def _gridded_windows(published: DataFrame) -> DataFrame:
-    counts = window_count_stream(published, "10 minutes", "5 minutes", WINDOW_WATERMARK)
-    on_ten = F.pmod(micros("window_start"), F.lit(600 * 1_000_000)) == 0
-    return counts.withColumn("grid", F.when(on_ten, F.lit("10m")).otherwise(F.lit("5m")))
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_line_feed(spark, f"{data_dir}/line_feed.parquet")
 
 
-SESSIONS_SCHEMA = "session_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT"
+def _feed_files(data_dir: str) -> str:
+    """The feed's path for a stream.  As a pattern it may name a folder or a single file."""
+    return f"{data_dir}/line_feed.parque[t]"
 
-WINDOWS_SCHEMA = "session_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, grid STRING"
 
-LANDED_SCHEMA = (
-    "line_id BIGINT, received_at TIMESTAMP, value STRING, session_id STRING, event_time TIMESTAMP, "
-    "reason STRING, batch_start TIMESTAMP, watermark_before TIMESTAMP, kind STRING"
-)
-
-
-def _landed(spark: SparkSession, run_dir: str, kind: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(f"{run_dir}/landed").where(F.col("kind") == kind)
-
-
-def run_line_replay(
-    spark: SparkSession,
-    lines: DataFrame,
-    run_dir: str,
-    state_partitions: int | None = None,
-    restart_every: int = RESTART_EVERY_HOURS,
-    poll_ms: int = 100,
-) -> str:
-    """Replay ``lines`` hour by hour through all line-stream queries; return ``run_dir``."""
-    replay = HourlyReplay(spark, lines, run_dir, state_partitions, poll_ms)
-
-    def sink(name: str, build, partition_by: str | None = None):
-        def start(landing: str):
-            return start_parquet_sink(
-                build(_published(spark, landing)),
-                f"{run_dir}/{name}",
-                f"{run_dir}/ck/{name}",
-                partition_by=partition_by,
-            )
-
-        return start
-
-    queries = [
-        ReplayQuery("sessions", sink("sessions", session_count_stream), restart_every=restart_every),
-        ReplayQuery("continuous", sink("continuous", session_count_stream), no_data_batches=False),
-        ReplayQuery("windows", sink("windows", _gridded_windows, "grid")),
-        ReplayQuery("landed", sink("landed", landed_line_stream, "kind"), restart_every=restart_every),
-    ]
-
-    # The restatement after each hour runs on a background thread while the
-    # next hour streams.  It is incremental: the hour's new lines (read by
-    # their batch, so later batches never leak in) are sessionized and chained
-    # onto the table restated after the previous hour.  The table alternates
-    # between two folders, read one and write the other; at the end
-    # ``complete_latest`` names the one holding the last restatement.  One worker keeps the
-    # rewrites in batch order.
-    pool = ThreadPoolExecutor(max_workers=1)
-    pending = []
-
-    def restate_through(i: int, hour) -> None:
-        new = _landed(spark, run_dir, "good").where(F.col("batch_start") == F.lit(hour))
-        previous = spark.read.schema(SESSIONS_SCHEMA).parquet(f"{run_dir}/complete_{(i + 1) % 2}") if i else None
-        restated = extend_sessions(previous, new.select("session_id", "event_time"), "session_id", "event_time", 60)
-        restated.write.mode("overwrite").parquet(f"{run_dir}/complete_{i % 2}")
-
-    def restate(i: int, hour) -> None:
-        pending.append(pool.submit(restate_through, i, hour))
+def replay_sessions(lines: DataFrame, look_ahead: bool = True, stop_after: int | None = None) -> DataFrame:
+    """Closed sessions of an hourly replay of ``lines``, with ``last_hour``, the latest arrival hour of their lines.
 
-    try:
-        replay.run(queries, watermark_from="sessions", sink_of=("sessions", f"{run_dir}/sessions"), after_hour=restate)
-    finally:
-        pool.shutdown(wait=True)
-    for f in pending:
-        f.result()
-    if pending:
-        latest = f"{run_dir}/complete_{(len(pending) - 1) % 2}"
-        spark.createDataFrame([(latest,)], "folder string").write.mode("overwrite").parquet(f"{run_dir}/complete_latest")
-    replay.watermark_table().write.mode("overwrite").parquet(f"{run_dir}/watermarks")
-    files = replay.sink_file_table()
-    files.write.mode("overwrite").parquet(f"{run_dir}/sink_files")
-    _write_session_batches(spark, run_dir)
-    return run_dir
-
-
-def _write_session_batches(spark: SparkSession, run_dir: str) -> None:
-    """Tag each emitted session with the hour after which it was committed.
-
-    Written partitioned by ``batch_start`` with dynamic partition overwrite,
-    so writing a batch again replaces that batch's rows and nothing else.
+    With ``stop_after`` the stream ends after that many hours.  The other hours
+    arrive then, and the stream is started again from its checkpoint.
     """
-    files = spark.read.parquet(f"{run_dir}/sink_files")
-    sessions = spark.read.parquet(f"{run_dir}/sessions").select(
-        "*", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file")
-    )
-    # The file list grows with batches times state partitions, so no
-    # broadcast is forced: adaptive execution broadcasts it only when its
-    # measured size is under the broadcast threshold, and shuffles otherwise.
-    tagged = sessions.join(files, "file").drop("file")
-    (
-        tagged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_start")
-        .parquet(f"{run_dir}/session_batches")
+    spark = lines.sparkSession
+    root = fresh_dir(spark, "line_sessions")
+    hours = arrival_hours(lines, SESSION_WATERMARK)
+    legs = [hours]
+    if stop_after:
+        # Numbers go up by one, to leave room for the markers that come before a leg's first hour.
+        later = hours.where(F.col("batch") > stop_after).withColumn("batch", F.col("batch") + 1)
+        legs = [hours.where(F.col("batch") <= stop_after), later]
+    files = 0
+    for leg in legs:
+        files = stage_hours(lines, leg, f"{root}/hours", look_ahead, files)
+        sessions = (
+            staged_events(spark, f"{root}/hours", files, SESSION_WATERMARK)
+            .groupBy("session_id", F.session_window("event_time", SESSION_GAP).alias("w"))
+            .agg(F.count("*").alias("n"), F.max("batch_start").alias("last_hour"))
+            .selectExpr("session_id", "w.start window_start", "w.end window_end", "n", "last_hour")
+        )
+        closed = run_to_end(spark, sessions, root, files, look_ahead)
+    return closed
+
+
+def replay_windows(lines: DataFrame, size: str, slide: str | None = None) -> DataFrame:
+    """Final window counts per key of an hourly replay of ``lines``."""
+    spark = lines.sparkSession
+    root = fresh_dir(spark, "line_windows")
+    files = stage_hours(lines, arrival_hours(lines, WINDOW_WATERMARK), f"{root}/hours")
+    counts = (
+        staged_events(spark, f"{root}/hours", files, WINDOW_WATERMARK)
+        .groupBy("session_id", F.window("event_time", size, slide).alias("w"))
+        .agg(F.count("*").alias("n"))
+        .select("session_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
     )
-
-
-def _fingerprint(lines: DataFrame) -> str:
-    row = lines.agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("line_id", "received_at", "value")).alias("h")
-    ).first()
-    return f"{row['n']}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
-
-
-def line_replay(spark: SparkSession, data_dir: str) -> str:
-    """The folder of a finished replay of ``data_dir``'s line feed, running it if needed."""
-    lines = read_line_feed(spark, f"{data_dir}/line_feed.parquet")
-    key = f"{shared_base(spark)}/line_replay-v{REPLAY_LAYOUT_VERSION}-{_fingerprint(lines)}"
-    try:
-        done = spark.read.parquet(f"{key}/finished").first()
-    except Exception:
-        done = None
-    if done is not None:
-        return done["run_dir"]
-    run_dir = run_line_replay(spark, lines, new_run_dir(key))
-    spark.createDataFrame([(run_dir,)], "run_dir string").write.mode("append").parquet(f"{key}/finished")
-    return run_dir
+    return run_to_end(spark, counts, root, files)
 
 
 def line_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed 60-second-gap sessions of the hourly line stream, 20-minute watermark."""
-    return spark.read.parquet(f"{line_replay(spark, data_dir)}/sessions")
+    """60-second-gap sessions per key behind a 20-minute watermark, each written once when closed."""
+    return replay_sessions(_feed(spark, data_dir)).select(*SESSION_COLUMNS)
 
 
 def line_sessions_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions from the session query, stopped and restarted from its checkpoint during the replay.
-
-    The replay stops the session query every ``RESTART_EVERY_HOURS`` hours and
-    starts it again on the same checkpoint and output folder; the watermark
-    and open sessions carry over, and the file sink's log keeps each session
-    written once.
-    """
-    return spark.read.parquet(f"{line_replay(spark, data_dir)}/sessions")
+    """The same sessions from a run that is stopped midway and continued from its checkpoint."""
+    return replay_sessions(_feed(spark, data_dir), stop_after=100).select(*SESSION_COLUMNS)
 
 
 def line_sessions_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions from one uninterrupted run without no-data micro-batches."""
-    return spark.read.parquet(f"{line_replay(spark, data_dir)}/continuous")
-
-
-def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(WINDOWS_SCHEMA).parquet(f"{line_replay(spark, data_dir)}/windows")
+    """Sessions as a live stream closes them: each batch works with the watermark of the batch before it."""
+    return replay_sessions(_feed(spark, data_dir), look_ahead=False).select(*SESSION_COLUMNS)
 
 
 def stream_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final 10-minute tumbling counts per key from the line stream (the ``grid=10m`` windows)."""
-    return _windows(spark, data_dir).where(F.col("grid") == "10m").drop("grid")
+    """Final 10-minute tumbling counts per key from the line stream."""
+    return replay_windows(_feed(spark, data_dir), "10 minutes")
 
 
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final 10-minute-every-5 sliding counts per key from the line stream."""
-    return _windows(spark, data_dir).drop("grid")
+    """Final counts per key from the line stream, in 10-minute windows every 5 minutes."""
+    return replay_windows(_feed(spark, data_dir), "10 minutes", "5 minutes")
+
+
+def land_lines(spark: SparkSession, folder: str, root: str, bad: bool = False, files: int | None = None) -> DataFrame:
+    """Stream the line files of ``folder`` into a typed table below ``root``, or the malformed ones into a quarantine.
+
+    Takes what has arrived since the last call with the same ``root``, then
+    stops.  Each line is written once.
+    """
+    lines = read_line_stream(spark, folder, files)
+    stream = bad_line_stream(lines) if bad else good_line_stream(lines)
+    start_parquet_sink(stream, f"{root}/output", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.schema(stream.schema).parquet(f"{root}/output")
 
 
 def stream_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table the parsing stream landed: one row per good line."""
-    run = line_replay(spark, data_dir)
-    return _landed(spark, run, "good").select("line_id", "received_at", "session_id", "event_time")
+    """The feed landed as a typed table: one row per line with a key and a valid time."""
+    landed = land_lines(spark, _feed_files(data_dir), fresh_dir(spark, "line_parse"))
+    return landed.select("line_id", "received_at", "session_id", "event_time")
 
 
 def stream_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine the parsing stream landed: malformed lines with their reason."""
-    run = line_replay(spark, data_dir)
-    return _landed(spark, run, "bad").select("line_id", "received_at", "value", "reason")
+    """The quarantine of the parsing stream: malformed lines with their reason."""
+    return land_lines(spark, _feed_files(data_dir), fresh_dir(spark, "line_quarantine"), bad=True)
 
 
-def restated_sessions(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The latest restated session table of a replay."""
-    folder = spark.read.parquet(f"{run_dir}/complete_latest").first()["folder"]
-    return spark.read.schema(SESSIONS_SCHEMA).parquet(folder)
+def sessions_by_batch(lines: DataFrame) -> DataFrame:
+    """Closed sessions tagged with ``batch_start``, the arrival hour after which they were written.
 
-
-def stream_sessions_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The restated table of all sessions after the last micro-batch."""
-    return restated_sessions(spark, line_replay(spark, data_dir))
+    That is the first hour, from the one of the session's latest line on, whose
+    watermark reaches the session's end.  Stored partitioned by batch; writing a
+    batch again replaces it.
+    """
+    spark = lines.sparkSession
+    hours = arrival_hours(lines, SESSION_WATERMARK).select("batch_start", "watermark_after").collect()  # a row per hour
+    closing = F.array(
+        *(F.struct(F.lit(h.batch_start).alias("hour"), F.lit(h.watermark_after).alias("mark")) for h in hours)
+    )
+    first = F.filter(closing, lambda h: (h["mark"] >= F.col("window_end")) & (h["hour"] >= F.col("last_hour")))[0]["hour"]
+    path = fresh_dir(spark, "session_batches")
+    replay_sessions(lines).select(first.alias("batch_start"), *SESSION_COLUMNS).write.partitionBy("batch_start").option(
+        "partitionOverwriteMode", "dynamic"
+    ).mode("overwrite").parquet(path)
+    columns = "session_id string, window_start timestamp, window_end timestamp, n long, batch_start timestamp"
+    return spark.read.schema(columns).parquet(path).select("batch_start", *SESSION_COLUMNS)
 
 
 def session_batches_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed sessions tagged with the hour of the batch after which they were output."""
-    return spark.read.parquet(f"{line_replay(spark, data_dir)}/session_batches").select(
-        "batch_start", "session_id", "window_start", "window_end", "n"
+    """Closed sessions, stored by the batch after which they were written."""
+    return sessions_by_batch(_feed(spark, data_dir))
+
+
+def _late(lines: DataFrame, hours: DataFrame) -> DataFrame:
+    """Valid lines whose session would have ended by the watermark in force when they arrived."""
+    timed = lines.withColumns({"batch_start": arrival_hour(), "event_time": valid_time()})
+    return timed.join(hours.select("batch_start", "watermark_before"), "batch_start").where(
+        F.col("event_time") + F.expr(f"interval {SESSION_GAP}") <= F.col("watermark_before")
     )
 
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good lines dropped as late, with their batch and the watermark they missed."""
-    run = line_replay(spark, data_dir)
-    return _landed(spark, run, "late").select(
+    """Valid lines dropped as late, with their batch and the watermark they missed, landed by a stream."""
+    root = fresh_dir(spark, "late_lines")
+    hours = arrival_hours(_feed(spark, data_dir), SESSION_WATERMARK)
+    stream = _late(read_line_stream(spark, _feed_files(data_dir)), hours)
+    # The key needs no watermark here: each line is judged by the hour it came in.
+    keyed = stream.withColumn("session_id", F.substring_index("value", "  ", 1)).select(
         "line_id", "session_id", "event_time", "batch_start", F.col("watermark_before").alias("watermark")
     )
+    start_parquet_sink(keyed, f"{root}/output", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.schema(keyed.schema).parquet(f"{root}/output")
 
 
-def watermark_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per micro-batch: lines, bad and late lines, watermarks before and after, sessions emitted."""
-    run = line_replay(spark, data_dir)
-    published = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{run}/landing")
-    reason = parse_line_columns("value")["reason"]
-    counts = published.groupBy("batch_start").agg(
-        F.count(F.lit(1)).alias("lines"), F.count(F.when(reason.isNotNull(), 1)).alias("bad")
-    )
-    late = _landed(spark, run, "late").groupBy("batch_start").agg(F.count(F.lit(1)).alias("late"))
-    emitted = spark.read.parquet(f"{run}/session_batches").groupBy("batch_start").agg(F.count(F.lit(1)).alias("emitted"))
-    marks = spark.read.parquet(f"{run}/watermarks")
-    # All four inputs hold one row per hour.
+def report_watermarks(lines: DataFrame) -> DataFrame:
+    """Per micro-batch: lines, bad and late lines, watermarks before and after, sessions written."""
+    hours = arrival_hours(lines, SESSION_WATERMARK)
+    late = _late(lines, hours).groupBy("batch_start").agg(F.count("*").alias("late"))
+    emitted = sessions_by_batch(lines).groupBy("batch_start").agg(F.count("*").alias("emitted"))
     return (
-        counts.join(marks, "batch_start")
-        .join(late, "batch_start", "left")
+        hours.join(late, "batch_start", "left")
         .join(emitted, "batch_start", "left")
-        .select(
-            "batch_start",
-            "lines",
-            "bad",
-            F.coalesce("late", F.lit(0)).alias("late"),
-            "watermark_before",
-            "watermark_after",
-            F.coalesce("emitted", F.lit(0)).alias("emitted"),
-        )
+        .fillna(0, ["late", "emitted"])
+        .select("batch_start", "lines", "bad", "late", "watermark_before", "watermark_after", "emitted")
     )
 
 
+def watermark_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, late lines, watermarks and written sessions of every arrival hour."""
+    return report_watermarks(_feed(spark, data_dir))
+
+
 def late_session_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of emitted sessions of one key where the later one starts inside the earlier one.
+    """Pairs of written sessions of one key where the later one starts inside the earlier one.
 
-    Such pairs arise when a line behind the watermark but not late opens a
-    new session overlapping one already emitted.  The pairs come from a join
-    on key and hour bucket, never from pairing all sessions of a key.
+    Such pairs arise when a line behind the watermark but not late opens a new
+    session overlapping one already written.  The pairs come from a join on key
+    and hour bucket, never from pairing all sessions of a key.
     """
     return overlapping_session_pairs(line_sessions_stream(spark, data_dir), "session_id")
 
 
 def stream_vs_batch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that differ between the stream and the batch sessionization, with their side."""
-    cols = ["session_id", "window_start", "window_end", "n"]
-    stream = line_sessions_stream(spark, data_dir).select(*cols)
-    batch = line_session_counts_batch(spark, data_dir).select(*cols)
-    return batch.exceptAll(stream).select(F.lit("batch_only").alias("side"), *cols).unionByName(
-        stream.exceptAll(batch).select(F.lit("stream_only").alias("side"), *cols)
-    )
+    stream = line_sessions_stream(spark, data_dir).withColumn("side", F.lit("stream_only"))
+    batch = line_session_counts_batch(spark, data_dir).select(*SESSION_COLUMNS).withColumn("side", F.lit("batch_only"))
+    both = stream.unionByName(batch).groupBy(*SESSION_COLUMNS).agg(F.count("*").alias("sides"), F.first("side").alias("side"))
+    return both.where("sides = 1").select("side", *SESSION_COLUMNS)
 
 
 def line_sessions_live(spark: SparkSession, data_dir: str, trigger: str = "5 seconds") -> DataFrame:
-    """Sessionize lines as they arrive on a 5-second processing-time trigger.
+    """Sessionize lines as they arrive, on a 5-second processing-time trigger.
 
-    The feed is landed once into a folder the query watches; the query runs
-    until it has processed everything available, then stops.  Batches are
-    whatever each trigger finds, so sessions still open at the end are not
-    output.
+    The feed is landed in :data:`LIVE_PARTS` parts, in order of arrival, while the
+    query runs.  Sessions still open at the end are not written.
     """
     root = fresh_dir(spark, "line_sessions_live")
-    read_line_feed(spark, f"{data_dir}/line_feed.parquet").write.parquet(f"{root}/landing")
+    lines = _feed(spark, data_dir)
+    moments = F.percentile_approx(F.unix_micros("received_at"), [i / LIVE_PARTS for i in range(1, LIVE_PARTS)])
+    ends = lines.agg(moments).first()[0] or []
+    part = sum(((F.unix_micros("received_at") > end).cast("int") for end in ends), F.lit(0))
+    lines.limit(0).write.parquet(f"{root}/landing")
     query = start_parquet_sink(
         session_count_stream(read_line_stream(spark, f"{root}/landing"), SESSION_GAP, SESSION_WATERMARK),
         f"{root}/sessions",
@@ -356,8 +231,9 @@ def line_sessions_live(spark: SparkSession, data_dir: str, trigger: str = "5 sec
         processing_time=trigger,
     )
     try:
-        query.processAllAvailable()
+        for i in range(LIVE_PARTS):
+            lines.where(part == i).write.mode("append").parquet(f"{root}/landing")
+            query.processAllAvailable()
     finally:
         query.stop()
     return spark.read.parquet(f"{root}/sessions")
-

@@ -1,237 +1,137 @@
-"""Replaying the line feed as a stream, one micro-batch per UTC hour of arrival.
-
-The replay is how the streaming jobs are run on a stored table with results
-that can be checked: arrival hour ``k`` becomes micro-batch ``k`` of every
-query, in arrival order.
-
-* **Stage.** One distributed job writes the feed partitioned by arrival hour.
-* **Publish.** For each hour in order, that hour's lines are copied into the
-  landing folder the queries read, as one file, so a micro-batch never sees
-  part of an hour.  Each published line carries ``batch_start`` (its hour) and
-  ``watermark_before``, the event-time watermark the session query reported
-  after the previous hour; the late-line query filters on it.
-* **Process.** ``processAllAvailable`` on every query: each runs the hour's
-  data batch and, when the watermark moved, the no-data batch that closes
-  sessions, before the next hour is published.
-
-All queries run at once in their own threads, so their micro-batches overlap.
-The per-hour bookkeeping stays small: one watermark and the file names the
-session sink committed.  No data passes through the driver.
+"""Replay a stored line feed as a stream, one micro-batch per hour of arrival.
+
+:func:`stage_hours` writes the feed as files that a stream takes up hour by
+hour; Spark runs through them in a single streaming query.
+
+Spark learns the latest event time of a batch only after it has processed the
+batch.  A stored feed is known in full, so each hour's files can also carry a
+marker row with the latest event time of the hour after it.  The watermark
+then already covers an hour while that hour is processed, and its sessions close
+in the same batch.  A live stream has no such markers; its sessions close one
+batch later.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
-
-from eventframe.functions.timeparse import floor_to
-from eventframe.sources.event_log import LINE_FEED_SCHEMA
-
-EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-
-# What the replay publishes: the feed's columns plus the batch bookkeeping.
-PUBLISHED_SCHEMA = StructType(
-    LINE_FEED_SCHEMA.fields
-    + [
-        StructField("batch_start", TimestampType(), True),
-        StructField("watermark_before", TimestampType(), True),
-    ]
-)
-
-SINK_FILES_SCHEMA = StructType([StructField("file", StringType(), False), StructField("batch_start", TimestampType(), False)])
-WATERMARKS_SCHEMA = StructType(
-    [
-        StructField("batch_start", TimestampType(), False),
-        StructField("watermark_before", TimestampType(), False),
-        StructField("watermark_after", TimestampType(), False),
-    ]
-)
-
-
-@dataclass
-class ReplayQuery:
-    """One streaming query driven by the replay.
-
-    ``start(landing_folder)`` starts it; ``no_data_batches=False`` starts it
-    with no-data micro-batches turned off, so a batch only runs when a file
-    arrives.  With ``restart_every=k`` the query is stopped after every
-    ``k``-th hour and started again from its checkpoint.
-    """
 
-    name: str
-    start: Callable[[str], StreamingQuery]
-    no_data_batches: bool = True
-    restart_every: int | None = None
-
-
-# Rows of the busiest hour per state partition the replay aims for.  A
-# stream's shuffle partition count is fixed at its first start and adaptive
-# execution is off for streams, so it is sized once from the data.
-ROWS_PER_STATE_PARTITION = 200_000
-MAX_STATE_PARTITIONS = 4000
-
-
-def state_partitions_for(busiest_hour_rows: int) -> int:
-    """Shuffle partitions for the replay's stateful queries, from the busiest hour's rows."""
-    return max(1, min(MAX_STATE_PARTITIONS, -(-busiest_hour_rows // ROWS_PER_STATE_PARTITION)))
-
-
-def _parse_watermark(text: str | None) -> dt.datetime:
-    if not text:
-        return EPOCH
-    return dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
-
-
-class HourlyReplay:
-    """Drive streaming queries over ``lines`` one arrival hour at a time."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        lines: DataFrame,
-        root: str,
-        state_partitions: int | None = None,
-        poll_ms: int = 100,
-    ):
-        """``state_partitions=None`` sizes the stateful queries' shuffle from the busiest hour."""
-        self.spark = spark
-        self.lines = lines
-        self.root = root
-        self.stage_dir = f"{root}/stage"
-        self.landing = f"{root}/landing"
-        self.state_partitions = state_partitions
-        # How long an idle query waits before listing the landing folder
-        # again; Spark's default of 10 ms keeps every idle query listing.
-        self.poll_ms = poll_ms
-        self.watermarks: list[tuple[dt.datetime, dt.datetime, dt.datetime]] = []
-        self.sink_files: list[tuple[str, dt.datetime]] = []
-
-    def stage(self) -> list[int]:
-        """Write the feed partitioned by arrival hour; return the hours (epoch microseconds) in order.
-
-        The hour is stored as microseconds, not as a timestamp, so partition
-        folder names never depend on the session time zone.
-        """
-        hourly = self.lines.withColumn("batch_us", F.unix_micros(floor_to("received_at", 3600)))
-        # Range partitioning keeps each hour in few files and splits a busy
-        # hour over several tasks by line id.
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        hourly.repartitionByRange(n, "batch_us", "line_id").write.partitionBy("batch_us").parquet(self.stage_dir)
-        # One row per arrival hour: a few thousand at most for months of data.
-        per_hour = self._staged().groupBy("batch_us").agg(F.count(F.lit(1)).alias("n")).orderBy("batch_us").collect()
-        if self.state_partitions is None:
-            self.state_partitions = state_partitions_for(max((r["n"] for r in per_hour), default=0))
-        return [r["batch_us"] for r in per_hour]
-
-    def _staged(self) -> DataFrame:
-        schema = StructType(LINE_FEED_SCHEMA.fields + [StructField("batch_us", LongType())])
-        return self.spark.read.schema(schema).parquet(self.stage_dir)
-
-    def _publish(self, hour_us: int | None, watermark: dt.datetime) -> None:
-        if hour_us is None:
-            rows = self.spark.createDataFrame([], PUBLISHED_SCHEMA)
-        else:
-            # Read only this hour's folder: no listing of the other hours.
-            hour_dir = f"{self.stage_dir}/batch_us={hour_us}"
-            rows = self.spark.read.schema(LINE_FEED_SCHEMA).parquet(hour_dir).select(
-                *[f.name for f in LINE_FEED_SCHEMA.fields],
-                F.timestamp_micros(F.lit(hour_us)).alias("batch_start"),
-                F.lit(watermark).alias("watermark_before"),
-            )
-        rows.coalesce(1).write.mode("append").parquet(self.landing)
-
-    def _start(self, q: ReplayQuery) -> StreamingQuery:
-        conf = self.spark.conf
-        saved = {
-            "spark.sql.shuffle.partitions": conf.get("spark.sql.shuffle.partitions"),
-            "spark.sql.streaming.noDataMicroBatches.enabled": conf.get(
-                "spark.sql.streaming.noDataMicroBatches.enabled", "true"
-            ),
-            "spark.sql.streaming.pollingDelay": conf.get("spark.sql.streaming.pollingDelay", "10ms"),
-        }
-        try:
-            if self.state_partitions:
-                conf.set("spark.sql.shuffle.partitions", str(self.state_partitions))
-            conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true" if q.no_data_batches else "false")
-            conf.set("spark.sql.streaming.pollingDelay", f"{self.poll_ms}ms")
-            return q.start(self.landing)
-        finally:
-            for k, v in saved.items():
-                conf.set(k, v)
-
-    def run(
-        self,
-        queries: Sequence[ReplayQuery],
-        watermark_from: str,
-        sink_of: tuple[str, str] | None = None,
-        after_hour: Callable[[int, dt.datetime], None] | None = None,
-    ) -> None:
-        """Stage, then publish each hour and let every query process it.
-
-        ``watermark_from`` names the query whose reported watermark is
-        recorded per hour (and stamped on the next hour's lines).
-        ``sink_of=(query name, sink folder)`` records which sink files that
-        query committed after each hour.  ``after_hour(i, hour)`` runs after
-        each hour is processed.  A final empty file runs one more batch so
-        queries without no-data batches close what the last watermark allows.
-        """
-        hours = self.stage()
-        # The landing folder must exist, with the published schema, before the
-        # queries start.
-        self.spark.createDataFrame([], PUBLISHED_SCHEMA).limit(0).write.mode("append").parquet(self.landing)
-        running = {q.name: self._start(q) for q in queries}
-        seen: set[str] = set()
-        watermark = EPOCH
-        try:
-            for i, hour_us in enumerate(hours):
-                hour = EPOCH + dt.timedelta(microseconds=hour_us)
-                self._publish(hour_us, watermark)
-                for q in queries:
-                    running[q.name].processAllAvailable()
-                progress = running[watermark_from].lastProgress or {}
-                after = max(_parse_watermark(progress.get("eventTime", {}).get("watermark")), watermark)
-                self.watermarks.append((hour, watermark, after))
-                watermark = after
-                if sink_of is not None:
-                    files = {f.rsplit("/", 1)[-1] for f in self._committed_files(sink_of[1])}
-                    self.sink_files.extend((f, hour) for f in sorted(files - seen))
-                    seen |= files
-                if after_hour is not None:
-                    after_hour(i, hour)
-                for q in queries:
-                    if q.restart_every and (i + 1) % q.restart_every == 0 and i + 1 < len(hours):
-                        running[q.name].stop()
-                        running[q.name] = self._start(q)
-            self._publish(None, watermark)
-            for q in queries:
-                running[q.name].processAllAvailable()
-        finally:
-            for sq in running.values():
-                sq.stop()
-
-    def _committed_files(self, sink: str) -> set[str]:
-        """Data files the file sink at ``sink`` has committed so far (from its metadata log)."""
-        try:
-            return set(self.spark.read.schema("x INT").parquet(sink).inputFiles())
-        except Exception:
-            return set()
-
-    def watermark_table(self) -> DataFrame:
-        """``batch_start``, ``watermark_before``, ``watermark_after`` per hour (one row per batch)."""
-        return self.spark.createDataFrame(self.watermarks, WATERMARKS_SCHEMA)
-
-    def sink_file_table(self) -> DataFrame:
-        """``file`` (the data file's name) and the ``batch_start`` after which the sink committed it."""
-        return self.spark.createDataFrame(self.sink_files, SINK_FILES_SCHEMA)
-
-
-def new_run_dir(base: str) -> str:
-    return f"{base}/run-{uuid.uuid4().hex[:12]}"
+from eventframe.functions.lines import parse_line_columns
+
+STAGED_SCHEMA = "line_id long, received_at timestamp, value string, marker timestamp"
+LINES_PER_FILE = 1_000_000
+STATE_PARTITIONS_PER_FILE = 4
+
+
+def arrival_hour(received_at: str = "received_at"):
+    """The UTC hour in which a line arrived."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(received_at) / 3600) * 3600)
+
 
+def valid_time():
+    """A line's event time, null for a malformed line."""
+    parts = parse_line_columns("value")
+    return F.when(parts["reason"].isNull(), parts["event_time"])
+
+
+def arrival_hours(lines: DataFrame, delay: str) -> DataFrame:
+    """One row per arrival hour: its number from 1, lines, malformed lines, and the watermark before and after it."""
+    hours = lines.groupBy(arrival_hour().alias("batch_start")).agg(
+        F.count("*").alias("lines"), F.count_if(valid_time().isNull()).alias("bad"), F.max(valid_time()).alias("latest")
+    )
+    in_order = Window.orderBy("batch_start")  # a row per hour
+    so_far = F.date_trunc("millisecond", F.max("latest").over(in_order)) - F.expr(f"interval {delay}")
+    start = F.timestamp_seconds(F.lit(0))
+    return (
+        hours.withColumn("batch", F.row_number().over(in_order))
+        .withColumn("watermark_after", F.greatest(so_far, start))
+        .withColumn("watermark_before", F.coalesce(F.lag("watermark_after").over(in_order), start))
+    )
+
+
+def stage_hours(lines: DataFrame, hours: DataFrame, folder: str, look_ahead: bool = True, files_per_hour: int = 0) -> int:
+    """Write the feed below ``folder`` in files that a stream takes up in order of arrival hour.
+
+    Returns the number of files per hour, which grows with the busiest hour.
+    With ``look_ahead`` every hour's files hold the marker for the next one.
+    The folder must be on a file system that lets modification times be set,
+    as HDFS and local disks do, because a stream takes files in that order.
+    """
+    spark = lines.sparkSession
+    first, busiest = hours.agg(F.min("batch"), F.max("lines")).first()
+    files = files_per_hour or 1 + (busiest or 0) // LINES_PER_FILE
+    marker = F.col("latest") if look_ahead else F.lit(None).cast("timestamp")
+    later = hours.select((F.col("batch") - 1).alias("batch"), marker.alias("marker"))
+    markers = later.unionByName(hours.agg(F.max("batch").alias("batch")).selectExpr("batch", "cast(null as timestamp) marker"))
+    numbered = lines.withColumn("batch_start", arrival_hour()).join(hours.select("batch_start", "batch"), "batch_start")
+    rows = numbered.withColumn("part", F.pmod(F.xxhash64("line_id"), F.lit(files)).cast("int")).drop("batch_start")
+    markers = markers.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(files - 1))))
+    rows.unionByName(markers, allowMissingColumns=True).select(
+        "line_id", "received_at", "value", "marker", "batch", "part"
+    ).repartition("batch", "part").write.mode("append").partitionBy("batch", "part").parquet(folder)
+    _date_in_order(spark, folder, (first or 1) - 1)
+    return files
+
+
+def _date_in_order(spark: SparkSession, folder: str, first: int) -> None:
+    """Set the modification times of staged files, from batch ``first`` on, to follow the order of their hours."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, listed = [], system.listFiles(root, True)
+    while listed.hasNext():
+        path = listed.next().getPath()
+        if path.getName().endswith(".parquet"):
+            batch = int(path.getParent().getParent().getName().split("=")[1])
+            if batch >= first:
+                found.append((batch, path))
+    now = int(time.time() * 1000)
+    for batch, path in found:
+        system.setTimes(path, now + 10 * batch, -1)
+
+
+def staged_events(spark: SparkSession, folder: str, files_per_hour: int, delay: str) -> DataFrame:
+    """The staged feed as a stream of valid events, watermarked by event time and markers."""
+    lines = spark.readStream.schema(STAGED_SCHEMA).option("maxFilesPerTrigger", files_per_hour).parquet(folder)
+    events = lines.select(
+        "line_id",
+        arrival_hour().alias("batch_start"),
+        parse_line_columns("value")["session_id"].alias("session_id"),
+        F.coalesce(valid_time(), "marker").alias("event_time"),
+    ).withWatermark("event_time", delay)
+    # The condition names the event time so that Spark can't drop the markers before they reach the watermark.
+    return events.where("event_time is not null and (line_id is not null or event_time < timestamp '0001-01-02')")
+
+
+def run_to_end(
+    spark: SparkSession,
+    stream: DataFrame,
+    root: str,
+    files_per_hour: int,
+    look_ahead: bool = True,
+) -> DataFrame:
+    """Run a stream over the staged files not yet read into ``root``/output and return all it has written there.
+
+    The state has a fixed number of partitions per file of an hour, so it is
+    spread wider for a larger feed; a restart keeps the number of the first start.
+    """
+    # After a marker, an empty batch would close sessions before the next hour's lines are in.
+    settings = {
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(not look_ahead).lower(),
+        "spark.sql.shuffle.partitions": str(STATE_PARTITIONS_PER_FILE * files_per_hour),
+        # Add up a busy key's lines before they are shuffled.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        writer = stream.writeStream.format("parquet").option("path", f"{root}/output")
+        writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    return spark.read.schema(stream.schema).parquet(f"{root}/output")

@@ -40,6 +40,7 @@ CASES = [
     (E.daily_session_summary, ES.DAILY_SESSION_SUMMARY, EV),
     (E.session_pages, ES.SESSION_PAGES, EV),
     (E.gap_profile, ES.GAP_PROFILE, EV),
+    (E.event_log_session_gaps_by_key, ES.SESSION_GAPS_BY_KEY, EV),
     (E.hourly_active_keys, ES.HOURLY_ACTIVE_KEYS, EV),
     (E.top_keys_daily, ES.TOP_KEYS_DAILY, EV),
     (E.key_skew_report, ES.KEY_SKEW_REPORT, EV),

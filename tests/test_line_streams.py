@@ -1,8 +1,7 @@
-"""The hourly line-stream replay against a plain-Python model of its rules.
+"""Streams over the line feed against a plain-Python model of their rules.
 
-The replay runs on the first 18 arrival hours of the sf0.01 line feed (a
-slice the test takes, so it runs in a couple of minutes); every stream output
-is compared with :mod:`stream_model`.
+The replays take the first arrival hours of a small feed, a slice that the
+tests make; every result is compared with :mod:`stream_model`.
 """
 
 from __future__ import annotations
@@ -14,122 +13,87 @@ from pyspark.sql import functions as F
 
 import stream_model as M
 from compare import spark_rows
-from eventframe.operators.sessions import sessionize
 from eventframe.plans import line_streams as LS
+from eventframe.plans.line_feed import line_session_counts_batch
 from eventframe.sources.event_log import read_line_feed
 from eventframe.workspace import fresh_dir
 
 GAP = dt.timedelta(seconds=60)
 SESSION_DELAY = dt.timedelta(minutes=20)
-WINDOW_DELAY = dt.timedelta(minutes=10)
-SLICE_END = dt.datetime(2025, 3, 3, 18, tzinfo=dt.timezone.utc)
+TEN, FIVE = dt.timedelta(minutes=10), dt.timedelta(minutes=5)
 
 
 def _utc(rows):
-    out = []
-    for r in rows:
-        out.append(tuple(x.replace(tzinfo=dt.timezone.utc) if isinstance(x, dt.datetime) else x for x in r))
-    return sorted(out, key=repr)
+    return sorted(
+        (tuple(x.replace(tzinfo=dt.timezone.utc) if isinstance(x, dt.datetime) else x for x in r) for r in rows), key=repr
+    )
 
 
-@pytest.fixture(scope="module")
-def replay(spark, sf001):
-    lines = read_line_feed(spark, f"{sf001}/line_feed.parquet").where(F.col("received_at") < F.lit(SLICE_END))
-    run = LS.run_line_replay(spark, lines, fresh_dir(spark, "test_replay"), restart_every=5)
-    raw = [(r[0], r[1].replace(tzinfo=dt.timezone.utc), r[2]) for r in lines.collect()]
-    return run, raw, M.batches(raw)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def feed(request, spark, data_root):
+    end = dt.datetime(2025, 3, 3, 12, tzinfo=dt.timezone.utc)
+    lines = read_line_feed(spark, f"{data_root}/{request.param}/line_feed.parquet").where(F.col("received_at") < F.lit(end))
+    return lines, M.batches([(r[0], r[1].replace(tzinfo=dt.timezone.utc), r[2]) for r in lines.collect()])
 
 
-def test_sessions_match_model(spark, replay):
-    run, _raw, hourly = replay
-    got = _utc(spark_rows(spark.read.parquet(f"{run}/sessions")))
-    assert got == sorted(M.sessions(hourly, GAP, SESSION_DELAY), key=repr)
-    assert len(got) > 100
+def test_sessions_match_model_with_and_without_a_stop(spark, feed):
+    lines, hourly = feed
+    expected = sorted(M.sessions(hourly, GAP, SESSION_DELAY), key=repr)
+    assert len(expected) > 50
+    for stop_after in (None, 5):
+        got = LS.replay_sessions(lines, stop_after=stop_after).select(*LS.SESSION_COLUMNS)
+        assert _utc(spark_rows(got)) == expected
 
 
-def test_restarted_sessions_match_uninterrupted_run(spark, sf001, replay):
-    run, _raw, _hourly = replay
-    lines = read_line_feed(spark, f"{sf001}/line_feed.parquet").where(F.col("received_at") < F.lit(SLICE_END))
-    other = LS.run_line_replay(spark, lines, fresh_dir(spark, "test_replay_once"), restart_every=10_000)
-    a = sorted(spark_rows(spark.read.parquet(f"{run}/sessions")), key=repr)
-    b = sorted(spark_rows(spark.read.parquet(f"{other}/sessions")), key=repr)
-    assert a == b
+def test_continuous_run_lags_one_batch(spark, feed):
+    lines, hourly = feed
+    got = LS.replay_sessions(lines, look_ahead=False).select(*LS.SESSION_COLUMNS)
+    assert _utc(spark_rows(got)) == sorted(M.sessions(hourly, GAP, SESSION_DELAY, lag=1), key=repr)
 
 
-def test_continuous_run_lags_one_batch(spark, replay):
-    run, _raw, hourly = replay
-    got = _utc(spark_rows(spark.read.parquet(f"{run}/continuous")))
-    assert got == sorted(M.sessions(hourly, GAP, SESSION_DELAY, lag=1), key=repr)
+@pytest.mark.parametrize("slide", [None, "5 minutes"])
+def test_windows_match_model(spark, feed, slide):
+    lines, hourly = feed
+    got = LS.replay_windows(lines, "10 minutes", slide)
+    assert _utc(spark_rows(got)) == sorted(M.windows(hourly, TEN, FIVE if slide else TEN, TEN), key=repr)
 
 
-def test_windows_match_model(spark, replay):
-    run, _raw, hourly = replay
-    w = spark.read.schema(LS.WINDOWS_SCHEMA).parquet(f"{run}/windows")
-    sliding = _utc(spark_rows(w.drop("grid")))
-    tumbling = _utc(spark_rows(w.where("grid = '10m'").drop("grid")))
-    assert sliding == sorted(M.windows(hourly, dt.timedelta(minutes=10), dt.timedelta(minutes=5), WINDOW_DELAY), key=repr)
-    assert tumbling == sorted(M.windows(hourly, dt.timedelta(minutes=10), dt.timedelta(minutes=10), WINDOW_DELAY), key=repr)
+def test_each_session_is_stored_under_the_batch_that_closed_it(spark, feed):
+    lines, hourly = feed
+    hours = [hour for hour, _ in hourly]
+    expected, before = [], set()
+    for i in range(1, len(hourly) + 1):  # what a longer replay adds was written after its last hour
+        closed = set(M.sessions(hourly[:i], GAP, SESSION_DELAY))
+        expected += [(hours[i - 1], *row) for row in closed - before]
+        before = closed
+    report = LS.report_watermarks(lines)
+    assert _utc(spark_rows(LS.sessions_by_batch(lines))) == sorted(expected, key=repr)
+    marks = M.watermarks(hourly, SESSION_DELAY)
+    late = M.late_lines(hourly, GAP, SESSION_DELAY)
+    got = _utc(spark_rows(report.select("batch_start", "watermark_before", "watermark_after", "late", "emitted")))
+    assert sorted(got) == [
+        (hour, marks[i], marks[i + 1], sum(row[3] == hour for row in late), sum(row[0] == hour for row in expected))
+        for i, hour in enumerate(hours)
+    ]
 
 
-def test_watermarks_and_late_lines(spark, replay):
-    run, _raw, hourly = replay
-    marks = M.watermarks(hourly, SESSION_DELAY)
-    got = sorted(spark_rows(spark.read.parquet(f"{run}/watermarks")))
-    assert [(r[1], r[2]) for r in got] == [(a.replace(tzinfo=None), b.replace(tzinfo=None)) for a, b in zip(marks, marks[1:])]
-    late = _utc(spark_rows(LS._landed(spark, run, "late").select("line_id", "session_id", "event_time", "batch_start", "watermark_before")))
-    assert late == sorted(M.late_lines(hourly, GAP, SESSION_DELAY), key=repr)
-
-
-def test_landed_lines_each_once(spark, replay):
-    run, raw, _hourly = replay
-    good = spark_rows(LS._landed(spark, run, "good").select("line_id"))
-    bad = spark_rows(LS._landed(spark, run, "bad").select("line_id"))
-    expected_good = {i for i, _t, v in raw if M.parse_line(v)[1] is not None}
-    assert sorted(r[0] for r in good) == sorted(expected_good)
-    assert sorted(r[0] for r in bad) == sorted({i for i, _t, _v in raw} - expected_good)
-
-
-def test_restated_sessions_equal_batch(spark, replay):
-    run, _raw, _hourly = replay
-    complete = sorted(spark_rows(LS.restated_sessions(spark, run)), key=repr)
-    good = LS._landed(spark, run, "good")
-    batch = sorted(spark_rows(sessionize(good, "session_id", "event_time", 60)), key=repr)
-    assert complete == batch
-
-
-def test_session_batches_tag_every_emitted_session_once(spark, replay):
-    run, _raw, _hourly = replay
-    tagged = spark.read.parquet(f"{run}/session_batches")
-    sessions = spark.read.parquet(f"{run}/sessions")
-    assert tagged.count() == sessions.count()
-    assert tagged.select("session_id", "window_start").distinct().count() == sessions.count()
-    assert tagged.exceptAll(tagged.select(*sessions.columns, "batch_start")).count() == 0
-
-
-def test_replay_of_odd_feed_matches_model(spark, data_root):
-    end = dt.datetime(2025, 3, 3, 14, tzinfo=dt.timezone.utc)
-    lines = read_line_feed(spark, f"{data_root}/odd/line_feed.parquet").where(F.col("received_at") < F.lit(end))
-    run = LS.run_line_replay(spark, lines, fresh_dir(spark, "test_replay_odd"), restart_every=4)
-    raw = [(r[0], r[1].replace(tzinfo=dt.timezone.utc), r[2]) for r in lines.collect()]
-    hourly = M.batches(raw)
-    assert _utc(spark_rows(spark.read.parquet(f"{run}/sessions"))) == sorted(M.sessions(hourly, GAP, SESSION_DELAY), key=repr)
-    assert _utc(spark_rows(spark.read.parquet(f"{run}/continuous"))) == sorted(
-        M.sessions(hourly, GAP, SESSION_DELAY, lag=1), key=repr
-    )
-    windows = spark.read.schema(LS.WINDOWS_SCHEMA).parquet(f"{run}/windows").drop("grid")
-    assert _utc(spark_rows(windows)) == sorted(
-        M.windows(hourly, dt.timedelta(minutes=10), dt.timedelta(minutes=5), WINDOW_DELAY), key=repr
-    )
+def test_landing_goes_on_where_it_stopped(spark, sf0001):
+    lines = read_line_feed(spark, f"{sf0001}/line_feed.parquet")
+    root, folder = fresh_dir(spark, "landed"), fresh_dir(spark, "arriving")
+    for half in (0, 1):
+        lines.where(F.col("line_id") % 2 == half).write.mode("append").parquet(folder)
+        landed = LS.land_lines(spark, folder, root)
+    expected = [r[0] for r in lines.collect() if M.parse_line(r[2])[1] is not None]
+    assert sorted(r[0] for r in landed.collect()) == sorted(expected)
+
 
+def test_late_lines_match_model(spark, sf0001):
+    lines = read_line_feed(spark, f"{sf0001}/line_feed.parquet").collect()
+    hourly = M.batches([(r[0], r[1].replace(tzinfo=dt.timezone.utc), r[2]) for r in lines])
+    assert _utc(spark_rows(LS.late_lines(spark, sf0001))) == sorted(M.late_lines(hourly, GAP, SESSION_DELAY), key=repr)
 
-def test_live_run_emits_only_whole_sessions(spark, sf0001):
-    from eventframe.plans.line_feed import line_session_counts_batch
 
+def test_live_run_writes_sessions_while_lines_arrive(spark, sf0001):
     live = LS.line_sessions_live(spark, sf0001, trigger="1 second")
-    batch = line_session_counts_batch(spark, sf0001)
-    # Everything lands before the first trigger, so nothing is late: every
-    # emitted session is a batch session; only sessions still open are missing.
-    assert live.exceptAll(batch).count() == 0
-    missing = batch.exceptAll(live)
-    assert missing.count() <= batch.select("session_id").distinct().count()
-    assert live.count() > 0
+    lines = line_session_counts_batch(spark, sf0001).agg(F.sum("n")).first()[0]
+    assert 0 < live.agg(F.sum("n")).first()[0] <= lines

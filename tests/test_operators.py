@@ -23,26 +23,21 @@ from eventframe.plans import staff as S
 from eventframe.sources.event_log import valid_events
 from eventframe.sources.tables import UTC_TODAY, ColumnSpec, insert, new_table
 
-# The small event log of the original demo: four keys, times on 2019-01-02.
-DEMO_TIMES = {
-    "12": ["15:30:00", "15:30:30", "15:31:00", "15:31:50", "15:31:55"],
-    "16": ["15:33:00", "15:35:20", "15:37:00"],
-    "20": [
-        "15:30:30", "15:31:00", "15:31:50", "15:31:55", "15:33:00", "15:35:20", "15:37:00", "15:40:00",
-        "15:45:00", "15:46:00", "15:47:30", "15:48:00", "15:48:10", "15:48:20", "15:48:30", "15:50:00",
-        "15:53:00", "15:54:30", "15:55:00",
-    ],
-    "22": ["15:50:30", "15:52:00", "15:50:30", "15:52:00", "15:50:30", "15:52:00"],
+# Made up for the tests: window edges, gaps of exactly and just over 5 minutes, disorder and repeats.
+TIMES = {
+    "edge": ["09:00:00", "09:09:59", "09:10:00", "09:20:00"],
+    "gap": ["11:02:00", "11:07:00", "11:12:01"],
+    "twice": ["13:41:00", "13:38:00", "13:41:00"],
 }
 
 
 def _t(hms: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(f"2019-01-02 {hms}")
+    return dt.datetime.fromisoformat(f"2024-05-06 {hms}")
 
 
 @pytest.fixture(scope="module")
-def demo(spark):
-    rows = [(k, f"2019-01-02 {t}") for k, ts in DEMO_TIMES.items() for t in ts]
+def small_log(spark):
+    rows = [(k, f"2024-05-06 {t}") for k, ts in TIMES.items() for t in ts]
     df = spark.createDataFrame(rows, "event_id string, time_received string")
     return valid_events(df).select("event_id", "event_time")
 
@@ -51,34 +46,36 @@ def _counts(df):
     return sorted((r["event_id"], r["window_start"], r["n"]) for r in df.collect())
 
 
-def test_demo_tumbling(demo):
-    got = _counts(tumbling_counts(demo, "event_id", "event_time"))
-    assert got == [
-        ("12", _t("15:30:00"), 5), ("16", _t("15:30:00"), 3), ("20", _t("15:30:00"), 7),
-        ("20", _t("15:40:00"), 8), ("20", _t("15:50:00"), 4), ("22", _t("15:50:00"), 6),
-    ]
+def _expected(by_key):
+    return sorted((k, _t(start), n) for k, windows in by_key.items() for start, n in windows)
 
 
-def test_demo_sliding(demo):
-    got = _counts(sliding_counts(demo, "event_id", "event_time"))
-    expected = {
-        "12": [("15:25:00", 5), ("15:30:00", 5)],
-        "16": [("15:25:00", 1), ("15:30:00", 3), ("15:35:00", 2)],
-        "20": [("15:25:00", 5), ("15:30:00", 7), ("15:35:00", 3), ("15:40:00", 8), ("15:45:00", 10),
-               ("15:50:00", 4), ("15:55:00", 1)],
-        "22": [("15:45:00", 6), ("15:50:00", 6)],
-    }
-    assert got == sorted((k, _t(s), n) for k, v in expected.items() for s, n in v)
-    assert sum(n for *_x, n in got) == 66
+def test_tumbling_windows_on_edges(small_log):
+    assert _counts(tumbling_counts(small_log, "event_id", "event_time")) == _expected({
+        "edge": [("09:00:00", 2), ("09:10:00", 1), ("09:20:00", 1)],
+        "gap": [("11:00:00", 2), ("11:10:00", 1)],
+        "twice": [("13:30:00", 1), ("13:40:00", 2)],
+    })
+
+
+def test_sliding_windows_on_edges(small_log):
+    assert _counts(sliding_counts(small_log, "event_id", "event_time")) == _expected({
+        "edge": [("08:55:00", 1), ("09:00:00", 2), ("09:05:00", 2), ("09:10:00", 1), ("09:15:00", 1), ("09:20:00", 1)],
+        "gap": [("10:55:00", 1), ("11:00:00", 2), ("11:05:00", 2), ("11:10:00", 1)],
+        "twice": [("13:30:00", 1), ("13:35:00", 3), ("13:40:00", 2)],
+    })
 
 
-def test_demo_sessions_merge_exact_gap(demo):
-    got = sorted((r["event_id"], r["window_start"], r["window_end"], r["n"]) for r in sessionize(demo, "event_id", "event_time", 300).collect())
+def test_sessions_merge_exact_gap(small_log):
+    found = sessionize(small_log, "event_id", "event_time", 300).collect()
+    got = sorted((r["event_id"], r["window_start"], r["window_end"], r["n"]) for r in found)
     assert got == [
-        ("12", _t("15:30:00"), _t("15:36:55"), 5),
-        ("16", _t("15:33:00"), _t("15:42:00"), 3),
-        ("20", _t("15:30:30"), _t("16:00:00"), 19),
-        ("22", _t("15:50:30"), _t("15:57:00"), 6),
+        ("edge", _t("09:00:00"), _t("09:05:00"), 1),
+        ("edge", _t("09:09:59"), _t("09:15:00"), 2),
+        ("edge", _t("09:20:00"), _t("09:25:00"), 1),
+        ("gap", _t("11:02:00"), _t("11:12:00"), 2),
+        ("gap", _t("11:12:01"), _t("11:17:01"), 1),
+        ("twice", _t("13:38:00"), _t("13:46:00"), 3),
     ]
 
 
