@@ -1,55 +1,11 @@
-"""Approximate heavy keys in one pass with bounded memory (Misra-Gries).
-
-Each Spark task keeps a Misra-Gries summary of at most ``capacity`` counters
-over its rows, fed one Arrow batch at a time.  A summary undercounts a key by
-at most ``rows / (capacity + 1)`` and never overcounts.  Summing the task
-summaries per key (a small shuffle of at most ``tasks * capacity`` rows) keeps
-both properties for the whole input: for every key with true count ``c`` the
-estimate ``e`` satisfies ``c - T / (capacity + 1) <= e <= c``.
-
-This is the mergeable-summary form of the algorithm (Agarwal et al., 2012).
-"""
+"""Keys that hold a large share of the rows, in one pass and bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-
-def _summarize(key: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf[key].value_counts(dropna=True)
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({key: summary.index.astype(object), "_c": summary.to_numpy(dtype="int64")})
-
-    return run
-
-
-def misra_gries(df: DataFrame, key: str, capacity: int = 999) -> DataFrame:
-    """Lower-bound counts of the frequent non-NULL values of ``key``.
-
-    Returns ``key`` and ``n_lower`` for every value that survived in some
-    task's summary.  With ``T`` rows in all, each estimate is at most
-    ``T / (capacity + 1)`` below the true count.
-    """
-    schema = StructType([df.schema[key], StructField("_c", LongType(), False)])
-    return (
-        df.select(key)
-        .where(F.col(key).isNotNull())
-        .mapInPandas(_summarize(key, capacity), schema)
-        .groupBy(key)
-        .agg(F.sum("_c").alias("n_lower"))
-    )
 
 
 def heavy_keys(df: DataFrame, key: str, share: float = 0.01, tolerance: float = 0.002) -> DataFrame:
@@ -59,14 +15,19 @@ def heavy_keys(df: DataFrame, key: str, share: float = 0.01, tolerance: float =
     than ``share / 2 * T`` is, and estimates are within ``tolerance * T``.
     ``T`` counts all rows of ``df``, NULL keys included, though NULL is never
     reported.  Returns ``key`` and ``n_est``.
+
+    Each task keeps a frequent-items sketch of fixed size; the sketches are
+    merged and the rows counted in the same aggregate.
     """
-    capacity = max(int(2.0 / min(tolerance, share / 4.0)), 16)
-    total = df.select(F.count(F.lit(1))).scalar()
-    # Estimates are at most T / (capacity + 1) low; report from the midpoint of
-    # the band between share / 2 and share so both bounds hold.
+    # Estimates may be off by the tolerance: report from the middle between share / 2 and share.
     cutoff = 0.75 * share
+    reported = math.ceil(1 / cutoff) + 1
+    tracked = max(reported, math.ceil(20 / min(tolerance, share / 4)))
+    found = df.agg(
+        F.count("*").alias("total"), F.call_function("approx_top_k", F.col(key), F.lit(reported), F.lit(tracked)).alias("top")
+    )
     return (
-        misra_gries(df, key, capacity)
-        .where(F.col("n_lower") >= F.lit(cutoff) * total)
-        .select(key, F.col("n_lower").alias("n_est"))
+        found.select("total", F.explode("top").alias("top"))
+        .where(F.col("top.item").isNotNull() & (F.col("top.count") >= cutoff * F.col("total")))
+        .select(F.col("top.item").alias(key), F.col("top.count").alias("n_est"))
     )

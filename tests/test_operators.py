@@ -202,15 +202,6 @@ def test_heavy_keys_bounds(spark, sf001):
         assert abs(e - exact[key]) <= 0.002 * total
 
 
-def test_heavy_keys_with_tiny_summaries_stay_within_bounds(spark, sf001):
-    from eventframe.operators.heavy_hitters import misra_gries
-
-    ev = E._events(spark, sf001).repartition(16)
-    total = ev.count()
-    exact = {r[0]: r[1] for r in ev.groupBy("event_id").count().collect() if r[0] is not None}
-    for row in misra_gries(ev, "event_id", capacity=20).collect():
-        assert exact[row[0]] - total / 21 <= row[1] <= exact[row[0]]
-
 
 def test_approx_hourly_keys_error(spark, sf001):
     approx = {r[0]: (r[2], r[3]) for r in E.approx_hourly_active_keys(spark, sf001).collect()}
