@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventframe.functions.lines import parse_line_columns
 from eventframe.operators.sessions import overlapping_session_pairs
 from eventframe.plans.line_feed import line_session_counts_batch
 from eventframe.sources.event_log import read_line_feed
@@ -18,6 +19,7 @@ from eventframe.streaming.line_stream import (
     bad_line_stream,
     good_line_stream,
     read_line_stream,
+    read_text_stream,
     session_count_stream,
     start_parquet_sink,
 )
@@ -155,6 +157,24 @@ def session_batches_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions_by_batch(_feed(spark, data_dir))
 
 
+def last_seen_from_text(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Each key's latest event time and number of events, from the plain text log files of ``folder``.
+
+    Takes the files that have arrived since the last call with the same
+    ``root``.  The stream lands each valid line there once, and the table is
+    summed up from all of them, so neither the order of files nor a restart
+    changes it.  Malformed lines are ignored.
+    """
+    events = read_text_stream(spark, folder).select(
+        parse_line_columns("value")["session_id"].alias("session_id"), valid_time().alias("event_time")
+    )
+    start_parquet_sink(
+        events.where("event_time is not null"), f"{root}/output", f"{root}/checkpoint", available_now=True
+    ).awaitTermination()
+    landed = spark.read.schema("session_id string, event_time timestamp").parquet(f"{root}/output")
+    return landed.groupBy("session_id").agg(F.max("event_time").alias("last_seen"), F.count("*").alias("n"))
+
+
 def _late(lines: DataFrame, hours: DataFrame) -> DataFrame:
     """Valid lines whose session would have ended by the watermark in force when they arrived."""
     timed = lines.withColumns({"batch_start": arrival_hour(), "event_time": valid_time()})

@@ -28,6 +28,11 @@ def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return reader.parquet(folder)
 
 
+def read_text_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the lines of plain text files arriving in ``folder``: ``value`` alone."""
+    return spark.readStream.text(folder)
+
+
 def parse_line_stream(lines: DataFrame) -> DataFrame:
     """Every line with ``session_id``, ``event_time`` and ``reason`` (NULL when good)."""
     parts = parse_line_columns("value")

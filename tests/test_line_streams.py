@@ -97,3 +97,14 @@ def test_live_run_writes_sessions_while_lines_arrive(spark, sf0001):
     live = LS.line_sessions_live(spark, sf0001, trigger="1 second")
     lines = line_session_counts_batch(spark, sf0001).agg(F.sum("n")).first()[0]
     assert 0 < live.agg(F.sum("n")).first()[0] <= lines
+
+
+def test_last_seen_from_text_files_arriving_in_turn(spark):
+    # Lines made up for the test: two good keys, a repeat, and three malformed lines.
+    files = [["a  2024-01-01 10:00:00", "b  2024-01-01 09:00:00.5", "no separator"], ["a  2024-01-01 08:00:00", "a  x", "", "b  2024-01-01T09:00:00.5"]]
+    folder, root = fresh_dir(spark, "text_files"), fresh_dir(spark, "last_seen")
+    for lines in files:
+        spark.createDataFrame([(line,) for line in lines], "value string").write.mode("append").text(folder)
+        got = LS.last_seen_from_text(spark, folder, root)
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    assert _utc(spark_rows(got)) == [("a", day.replace(hour=10), 2), ("b", day.replace(hour=9, microsecond=500_000), 2)]
