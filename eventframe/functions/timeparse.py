@@ -43,11 +43,6 @@ def parse_utc_time(text: Column | str) -> Column:
     return F.concat(core, F.lit("Z")).try_cast("timestamp")
 
 
-def is_valid_time(text: Column | str) -> Column:
-    """True where :func:`parse_utc_time` gives a time, never NULL."""
-    return parse_utc_time(text).isNotNull()
-
-
 def micros(ts: Column | str, zone_free: bool = False) -> Column:
     """Microseconds since 1970-01-01 00:00, as a BIGINT.
 

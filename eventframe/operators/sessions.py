@@ -4,20 +4,17 @@ A session is a maximal run of a key's events, in time order, in which each
 event follows the previous one by at most ``gap``; it spans its first event to
 its last event plus ``gap``.  Events exactly ``gap`` apart stay together.
 
-Spark's ``session_window`` shuffles on the key alone, so one key holding a
-third of the rows would land in one task.  :func:`sessionize` works in two
-levels instead:
-
-1. Events are shuffled on ``(key, time bucket)`` (an hour by default) and each
-   bucket is split into *fragments* with ``lag`` and a running sum, the usual
-   window-function sessionization.  A hot key is spread over its buckets.
-2. Only a bucket's first and last fragment can continue across the bucket's
-   edges.  Those boundary fragments, at most two per key and bucket, are
-   chained per key the same way; interior fragments are already whole
-   sessions and pass through in partitions of their own.
-
-The second shuffle carries at most ``2 * buckets`` rows per key however many
-events the key has, so no task ever holds an unbounded group.
+Spark's ``session_window`` shuffles and sorts every event by key, so one key
+holding a third of the rows would land in one task.  :func:`sessionize` works
+in two levels instead:
+
+1. Events are summed up per key and slice of time as long as the gap.  Events
+   of one slice always share a session, so a slice needs only its first and
+   last event and their number.  The sums start before the shuffle.
+2. The slices of a key are joined where they follow each other closely enough.
+
+The second level holds at most one row per key and slice, however many events
+the key has.
 """
 
 from __future__ import annotations
@@ -41,89 +38,56 @@ def _is_zone_free(df: DataFrame, ts: str) -> bool:
     return isinstance(df.schema[ts].dataType, TimestampNTZType)
 
 
-def session_fragments(
-    df: DataFrame,
-    keys: str | Sequence[str],
-    ts: str,
-    gap_seconds: float,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    weight: str | None = None,
-    count_per_bucket: bool = True,
-) -> DataFrame:
-    """Sessions of each ``(key, bucket)`` taken on their own.
+def time_slices(df: DataFrame, keys: str | Sequence[str], ts: str, seconds: float) -> DataFrame:
+    """Events summed up per key and slice of ``seconds``, aligned to 1970-01-01 00:00.
 
-    Returns the keys, ``_b`` (bucket), ``_f`` (fragment number within the
-    bucket, from 1), ``_first``/``_last`` (first and last event time, native
-    type), ``_first_us``/``_last_us`` (the same in microseconds), ``n`` and
-    ``_frags`` (fragments in the bucket).  ``weight`` names a column holding
-    how many events a row stands for; by default each row is one event.
+    Returns the keys, ``_slice`` (its start in microseconds), ``_first`` and
+    ``_last`` (first and last event time, in the type of ``ts``) and ``n``.
+    Rows with a NULL time are left out.
     """
-    ks = _keys(keys)
-    zf = _is_zone_free(df, ts)
-    gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
-    bucket_us = int(bucket_seconds) * MICROS_PER_SECOND
-    cols = [F.col(k) for k in ks] + [F.col(ts).alias("_ts"), micros(ts, zf).alias("_us")]
-    cols.append((F.col(weight) if weight else F.lit(1)).cast("long").alias("_w"))
-    ev = df.where(F.col(ts).isNotNull()).select(*cols).withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_us)))
-    w = Window.partitionBy(*ks, "_b").orderBy("_us")
-    prev = F.lag("_us").over(w)
-    opens = F.when(prev.isNull() | (F.col("_us") - prev > F.lit(gap_us)), 1).otherwise(0)
-    ev = ev.withColumn("_open", opens).withColumn(
-        "_f", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    us = micros(ts, _is_zone_free(df, ts))
+    width = F.lit(max(1, round(seconds * MICROS_PER_SECOND)))
+    return (
+        df.where(F.col(ts).isNotNull())
+        .groupBy(*_keys(keys), (us - F.pmod(us, width)).alias("_slice"))
+        .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("n"))
     )
-    frags = ev.groupBy(*ks, "_b", "_f").agg(
-        F.min("_ts").alias("_first"),
-        F.max("_ts").alias("_last"),
-        F.min("_us").alias("_first_us"),
-        F.max("_us").alias("_last_us"),
-        F.sum("_w").alias("n"),
+
+
+def join_slices(pieces: DataFrame, keys: str | Sequence[str], gap_seconds: float) -> DataFrame:
+    """Sessions made of pieces (keys, ``_first``, ``_last``, ``n``), each of which lies in one session.
+
+    A piece continues a session when it starts within the gap of the latest
+    event so far.  Returns the keys, ``window_start``, ``window_end`` and ``n``.
+    """
+    ks = _keys(keys)
+    gap_us = round(gap_seconds * MICROS_PER_SECOND)
+    zone_free = _is_zone_free(pieces, "_first")
+    in_order = Window.partitionBy(*ks).orderBy("_first_us", "_last_us")
+    latest = F.max("_last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = latest.isNull() | (F.col("_first_us") - latest > F.lit(gap_us))
+    return (
+        pieces.select(
+            *ks, "_first", "_last", "n", micros("_first", zone_free).alias("_first_us"), micros("_last", zone_free).alias("_last_us")
+        )
+        .withColumn("_opens", opens.cast("int"))
+        .withColumn("_s", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy(*ks, "_s")
+        .agg(F.min("_first").alias("window_start"), F.max("_last").alias("_end"), F.sum("n").alias("n"))
+        .select(*ks, "window_start", (F.col("_end") + F.expr(f"INTERVAL {gap_us} MICROSECONDS")).alias("window_end"), "n")
     )
-    if not count_per_bucket:
-        return frags
-    return frags.withColumn("_frags", F.max("_f").over(Window.partitionBy(*ks, "_b")))
 
 
-def sessionize(
-    df: DataFrame,
-    keys: str | Sequence[str],
-    ts: str,
-    gap_seconds: float,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    weight: str | None = None,
-) -> DataFrame:
+def sessionize(df: DataFrame, keys: str | Sequence[str], ts: str, gap_seconds: float) -> DataFrame:
     """Split each key's events into gap-separated sessions and count them.
 
     ``ts`` may be ``TIMESTAMP`` (instants) or ``TIMESTAMP_NTZ`` (wall clock);
     bounds keep that type.  NULL keys form one key of their own and rows with
-    a NULL time are left out.  ``bucket_seconds`` only sets how the work is
-    spread: the result does not depend on it.
+    a NULL time are left out.
 
     Returns the keys, ``window_start``, ``window_end`` and ``n``.
     """
-    ks = _keys(keys)
-    gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
-    gap = F.expr(f"INTERVAL {gap_us} MICROSECONDS")
-    frags = session_fragments(df, ks, ts, gap_seconds, bucket_seconds, weight)
-
-    # Interior fragments keep a window partition of their own, (bucket,
-    # fragment); boundary fragments of a key share the NULL partition and are
-    # chained there.  One pass, one shuffle on (key, partition), no union.
-    boundary = (F.col("_f") == 1) | (F.col("_f") == F.col("_frags"))
-    chained = frags.withColumn("_cb", F.when(~boundary, F.col("_b"))).withColumn(
-        "_cf", F.when(~boundary, F.col("_f"))
-    )
-    w = Window.partitionBy(*ks, "_cb", "_cf").orderBy("_first_us")
-    prev_last = F.lag("_last_us").over(w)
-    opens = F.when(prev_last.isNull() | (F.col("_first_us") - prev_last > F.lit(gap_us)), 1).otherwise(0)
-    sessions = (
-        chained.withColumn("_open", opens)
-        .withColumn("_s", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy(*ks, "_cb", "_cf", "_s")
-        .agg(F.min("_first").alias("window_start"), F.max("_last").alias("_end_event"), F.sum("n").alias("n"))
-    )
-    return sessions.select(
-        *ks, "window_start", (F.col("_end_event") + gap).alias("window_end"), F.col("n").cast("long").alias("n")
-    )
+    return join_slices(time_slices(df, keys, ts, gap_seconds), keys, gap_seconds)
 
 
 def extend_sessions(
@@ -136,45 +100,17 @@ def extend_sessions(
     """Sessions of earlier events plus ``events``, as if all were sessionized at once.
 
     ``sessions`` holds the keys, ``window_start``, ``window_end`` and ``n``
-    of the earlier events (``None`` for none).  The new events are split into
-    per-(key, bucket) fragments as in :func:`sessionize`, then those fragments
-    and the earlier sessions are chained per key: a piece continues the chain
-    when it starts within ``gap`` of the latest end seen so far.  Per key the chain holds at
-    most one row per gap-length stretch of time, whatever the volume, so a
-    table of sessions can be kept up to date batch by batch.
+    of the earlier events (``None`` for none), so a table of sessions can be
+    kept up to date batch by batch.
     """
-    ks = _keys(keys)
-    gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
-    gap = F.expr(f"INTERVAL {gap_us} MICROSECONDS")
-    # The new events' per-(key, bucket) fragments are already bounded per key
-    # and bucket, so they join the chain directly: one shuffle for the
-    # fragments, one for the chain.
-    fresh = session_fragments(events, ks, ts, gap_seconds, count_per_bucket=False).select(
-        *ks, "_first", "_last", "_first_us", "_last_us", "n"
-    )
-    if sessions is None:
-        frags = fresh
-    else:
-        zf = _is_zone_free(sessions, "window_start")
+    pieces = time_slices(events, keys, ts, gap_seconds).drop("_slice")
+    if sessions is not None:
+        gap = F.expr(f"INTERVAL {round(gap_seconds * MICROS_PER_SECOND)} MICROSECONDS")
         earlier = sessions.select(
-            *ks,
-            F.col("window_start").alias("_first"),
-            (F.col("window_end") - gap).alias("_last"),
-            micros("window_start", zf).alias("_first_us"),
-            (micros("window_end", zf) - F.lit(gap_us)).alias("_last_us"),
-            "n",
+            *_keys(keys), F.col("window_start").alias("_first"), (F.col("window_end") - gap).alias("_last"), "n"
         )
-        frags = earlier.unionByName(fresh)
-    w = Window.partitionBy(*ks).orderBy("_first_us", "_last_us")
-    latest_end = F.max("_last_us").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(latest_end.isNull() | (F.col("_first_us") - latest_end > F.lit(gap_us)), 1).otherwise(0)
-    return (
-        frags.withColumn("_open", opens)
-        .withColumn("_s", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy(*ks, "_s")
-        .agg(F.min("_first").alias("window_start"), F.max("_last").alias("_end_event"), F.sum("n").alias("n"))
-        .select(*ks, "window_start", (F.col("_end_event") + gap).alias("window_end"), F.col("n").cast("long").alias("n"))
-    )
+        pieces = earlier.unionByName(pieces)
+    return join_slices(pieces, keys, gap_seconds)
 
 
 def previous_event_gaps(
@@ -186,32 +122,23 @@ def previous_event_gaps(
     """Seconds from each event to the key's previous event, skew-safe.
 
     One row per event after the first of its key, with column ``gap_seconds``
-    (DOUBLE).  Gaps inside a ``(key, bucket)`` come from ``lag``; the gap
-    before a bucket's first event comes from the last event of the key's
-    previous non-empty bucket, found by chaining the per-bucket summaries.
+    (DOUBLE).  Gaps inside a ``(key, bucket)`` come from ``lag``.  The gap
+    before a bucket's first event is found among the first and last events of
+    the key's buckets, taken from the same shuffled rows.
     """
     ks = _keys(keys)
-    zf = _is_zone_free(df, ts)
-    bucket_us = int(bucket_seconds) * MICROS_PER_SECOND
-    ev = (
-        df.where(F.col(ts).isNotNull())
-        .select(*[F.col(k) for k in ks], micros(ts, zf).alias("_us"))
-        .withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_us)))
-    )
+    us = micros(ts, _is_zone_free(df, ts))
+    width = F.lit(int(bucket_seconds) * MICROS_PER_SECOND)
+    ev = df.where(F.col(ts).isNotNull()).select(*ks, us.alias("_us"), (us - F.pmod(us, width)).alias("_b"))
     w = Window.partitionBy(*ks, "_b").orderBy("_us")
-    inner = (
-        ev.withColumn("_prev", F.lag("_us").over(w))
-        .where(F.col("_prev").isNotNull())
-        .select(*ks, ((F.col("_us") - F.col("_prev")) / F.lit(float(MICROS_PER_SECOND))).alias("gap_seconds"))
-    )
-    buckets = ev.groupBy(*ks, "_b").agg(F.min("_us").alias("_lo"), F.max("_us").alias("_hi"))
-    wb = Window.partitionBy(*ks).orderBy("_b")
-    across = (
-        buckets.withColumn("_prev", F.lag("_hi").over(wb))
-        .where(F.col("_prev").isNotNull())
-        .select(*ks, ((F.col("_lo") - F.col("_prev")) / F.lit(float(MICROS_PER_SECOND))).alias("gap_seconds"))
+    marked = ev.withColumn("_prev", F.lag("_us").over(w)).withColumn("_next", F.lead("_us").over(w))
+    edges = marked.where("_prev is null or _next is null")
+    # Of equal times, a bucket's first event comes first.
+    across = edges.withColumn("_before", F.lag("_us").over(Window.partitionBy(*ks).orderBy("_us", F.col("_prev").asc_nulls_first())))
+    gaps = marked.where("_prev is not null").unionByName(
+        across.where("_prev is null and _before is not null").withColumn("_prev", F.col("_before")).drop("_before")
     )
-    return inner.unionByName(across)
+    return gaps.select(*ks, ((F.col("_us") - F.col("_prev")) / F.lit(float(MICROS_PER_SECOND))).alias("gap_seconds"))
 
 
 def overlapping_session_pairs(sessions: DataFrame, key: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

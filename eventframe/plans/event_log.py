@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventframe.functions.timeparse import floor_to, parse_utc_time, seconds_between, utc_date
+from eventframe.functions.timeparse import MICROS_PER_SECOND, floor_to, parse_utc_time, seconds_between, utc_date
 from eventframe.operators.heavy_hitters import heavy_keys
-from eventframe.operators.sessions import previous_event_gaps, sessionize
+from eventframe.operators.sessions import join_slices, previous_event_gaps, sessionize, time_slices
 from eventframe.operators.windows import sliding_counts as _sliding
 from eventframe.operators.windows import tumbling_counts as _tumbling
 from eventframe.sources.event_log import read_event_log, valid_events, with_event_time
@@ -48,21 +48,17 @@ def event_log_normalize(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write valid rows as a table partitioned by UTC event date; set bad rows aside.
 
     The typed table goes to ``out_dir/events`` (partitioned by ``event_date``)
-    and the rows with a NULL or invalid time to ``out_dir/rejects``.  Returns
-    the typed table as read back.
+    and the rows with a NULL or invalid time to ``out_dir/rejects``.  Neither
+    folder may exist.  Returns the typed table as read back.
     """
     out = out_dir or fresh_dir(spark, "event_log_normalize")
     typed = with_event_time(read_event_log(spark, f"{data_dir}/event_log.parquet"))
     good = typed.where(F.col("event_time").isNotNull()).select(
         "event_id", "event_time", utc_date("event_time").alias("event_date")
     )
-    # Range-partition on (date, time): each task writes a contiguous stretch
-    # of time, so a date folder gets few files and a busy date is still
-    # split over many tasks.
-    good.repartitionByRange("event_date", "event_time").write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/events")
-    typed.where(F.col("event_time").isNull()).select("event_id", "time_received").write.mode("overwrite").parquet(
-        f"{out}/rejects"
-    )
+    # Rebalancing gives a date folder few files and still splits a busy date over several tasks.
+    good.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(f"{out}/events")
+    typed.where(F.col("event_time").isNull()).select("event_id", "time_received").write.parquet(f"{out}/rejects")
     columns = "event_id string, event_time timestamp, event_date date"  # nothing to infer them from if no row is valid
     return spark.read.schema(columns).parquet(f"{out}/events")
 
@@ -108,31 +104,36 @@ def session_counts_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_sessions(spark, data_dir, distinct_rows=True)
 
 
-def window_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def window_report(spark: SparkSession, data_dir: str, name: str = "window_report") -> DataFrame:
     """Tumbling, sliding and session counts, written as three tables and read back.
 
-    Each kind is written to its own folder under ``out_dir`` with overwrite,
-    so a rerun into the same folder replaces the earlier output.  The result
-    tags each row with its ``kind``.
+    The tables are the catalog views ``<name>_tumbling``, ``<name>_sliding`` and
+    ``<name>_session``.  Every run writes files of its own and then points the
+    views to them, so a rerun replaces what readers see and never leaves them
+    without a table.  The result tags each row with its ``kind``.
     """
-    out = out_dir or fresh_dir(spark, "window_report")
-    # Parse once: the typed valid events are written, then all three counts
-    # read them instead of scanning and parsing the text log three times.
-    _events(spark, data_dir).write.mode("overwrite").parquet(f"{out}/_events")
-    ev = spark.read.schema("event_id STRING, event_time TIMESTAMP").parquet(f"{out}/_events")
+    out = fresh_dir(spark, name)
+    # The log is read once, into sums per key and 5 minutes.  All three counts add those up.
+    five = SESSION_GAP_SECONDS * MICROS_PER_SECOND
+    time_slices(_events(spark, data_dir), "event_id", "event_time", SESSION_GAP_SECONDS).write.parquet(f"{out}/slices")
+    slices = spark.read.parquet(f"{out}/slices")
+
+    def ten_minutes(starts: F.Column) -> DataFrame:
+        counts = slices.select("event_id", F.explode(starts).alias("start"), "n").groupBy("event_id", "start").agg(F.sum("n").alias("n"))
+        end = F.timestamp_micros(F.col("start") + 2 * five)
+        return counts.select("event_id", F.timestamp_micros("start").alias("window_start"), end.alias("window_end"), "n")
+
+    start = F.col("_slice")
     kinds = {
-        "tumbling": _tumbling(ev, "event_id", "event_time", "10 minutes"),
-        "sliding": _sliding(ev, "event_id", "event_time", "10 minutes", "5 minutes"),
-        "session": sessionize(ev, "event_id", "event_time", SESSION_GAP_SECONDS),
+        "tumbling": ten_minutes(F.array(start - F.pmod(start, F.lit(2 * five)))),
+        "sliding": ten_minutes(F.array(start - five, start)),
+        "session": join_slices(slices, "event_id", SESSION_GAP_SECONDS),
     }
     parts = []
-    for kind, df in kinds.items():
-        df.write.mode("overwrite").parquet(f"{out}/{kind}")
-        parts.append(
-            spark.read.parquet(f"{out}/{kind}").select(
-                F.lit(kind).alias("kind"), "event_id", "window_start", "window_end", "n"
-            )
-        )
+    for kind, counts in kinds.items():
+        counts.write.parquet(f"{out}/{kind}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name}_{kind} AS SELECT * FROM parquet.`{out}/{kind}`")
+        parts.append(spark.read.schema(counts.schema).parquet(f"{out}/{kind}").select(F.lit(kind).alias("kind"), "*"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -293,10 +294,8 @@ def top_keys_daily(spark: SparkSession, data_dir: str, k: int = 10, spread: int
 
 def key_skew_report(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of all valid events, with their share."""
-    ev = _events(spark, data_dir)
-    total = ev.select(F.count(F.lit(1))).scalar()
-    counts = ev.groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
-    # The total appears once in the plan, so its subquery runs once.
+    counts = _events(spark, data_dir).groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.select(F.sum("n")).scalar()  # reuses the shuffled counts
     with_share = counts.select("event_id", "n", (F.col("n") / total).cast("double").alias("share"))
     return with_share.where(F.col("share") >= F.lit(share))
 

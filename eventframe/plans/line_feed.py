@@ -31,14 +31,14 @@ def good_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_event_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every line, writing parsed and rejected lines as two tables.
 
-    ``out_dir/parsed`` holds good lines and ``out_dir/rejected`` the lines
-    with a reason; the result is both read back, one row per line.
+    ``out_dir`` must not exist.  Its folder ``rejected=false`` holds good lines
+    and ``rejected=true`` the lines with a reason, both written in one pass.
+    The result is both read back, one row per line.
     """
     out = out_dir or fresh_dir(spark, "parse_event_lines")
     lines = parsed_lines(spark, data_dir).select("line_id", "session_id", "time_text", "event_time", "reason")
-    lines.where(F.col("reason").isNull()).write.mode("overwrite").parquet(f"{out}/parsed")
-    lines.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected")
-    return spark.read.parquet(f"{out}/parsed").unionByName(spark.read.parquet(f"{out}/rejected"))
+    lines.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(out)
+    return spark.read.schema(lines.schema).parquet(out).select(lines.columns)
 
 
 def bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +88,15 @@ def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first arrival per text is a partial-then-final ``min`` over
     ``(received_at, line_id)``, so one very common text (say the empty line)
-    collapses on the map side; the join back is many-to-one, which adaptive
-    execution splits if one text is hot.
+    collapses on the map side.  Only texts that came more than once are joined
+    back; adaptive execution splits that join if one text is hot.
     """
     lines = read_line_feed(spark, f"{data_dir}/line_feed.parquet")
-    firsts = lines.groupBy("value").agg(F.min(F.struct("received_at", "line_id")).alias("_first"))
+    firsts = (
+        lines.groupBy("value")
+        .agg(F.min(F.struct("received_at", "line_id")).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+        .where("_copies > 1")
+    )
     return (
         lines.join(firsts, "value")
         .where(F.col("line_id") != F.col("_first.line_id"))

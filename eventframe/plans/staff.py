@@ -9,7 +9,9 @@ into a new table, at once or one day at a time with resumption.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -222,6 +224,9 @@ def _write_merged(spark: SparkSession, merged: DataFrame, base_name: str) -> str
 
     Rows flagged for a reset receive the ``DEFAULT`` keyword for ``hired_on``.
     """
+    path = fresh_dir(spark, base_name)
+    merged.write.parquet(path)  # merged once, for both inserts
+    merged = spark.read.schema(merged.schema).parquet(path)
     table = new_table(spark, base_name, MERGED_STAFF_COLUMNS)
     reset = F.col("_reset_hired_on")
     insert(spark, table, merged.where(~reset))
@@ -240,22 +245,25 @@ def merge_changes_daily(
 ) -> DataFrame:
     """Apply ``changes`` one UTC day at a time, each day merged into the previous day's table.
 
-    Day ``d``'s table is written to ``out_dir/day=<d>`` and ``d`` appended to
-    the progress log ``out_dir/_progress`` only after that write succeeds.  A
-    rerun on the same ``out_dir`` resumes after the last finished day; so does
-    a run after a stop requested with ``stop_after`` (days to apply in this
-    call).  Returns the table of the last finished day.
+    Every day's table is written to a new folder below ``out_dir``.  The day and
+    its folder are added to the log ``out_dir/_progress`` only after that write
+    succeeds.  A rerun on the same ``out_dir`` resumes after the last finished
+    day; so does a run after a stop requested with ``stop_after`` (days to apply
+    in this call).  Returns the table of the last finished day.
     """
     progress = f"{out_dir}/_progress"
     try:
-        done = spark.read.parquet(progress).agg(F.max("day")).first()[0]
-    except Exception:
-        done = None
+        last = spark.read.schema("day date, path string").parquet(progress).orderBy(F.desc("day")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    done = last and last.day
     dated = changes.withColumn("_day", utc_date("changed_at"))
     # The distinct change days: one small row per day reaches the driver.
     days = [r[0] for r in dated.select("_day").distinct().orderBy("_day").collect()]
     pending = [d for d in days if done is None or d > done]
-    current = spark.read.parquet(f"{out_dir}/day={done.isoformat()}") if done else staff
+    current = spark.read.parquet(last.path) if last else staff
     for i, day in enumerate(pending):
         if stop_after is not None and i >= stop_after:
             break
@@ -267,9 +275,9 @@ def merge_changes_daily(
         merged = _apply(current, todays)
         today = F.expr(UTC_TODAY)
         merged = merged.withColumn("hired_on", F.when(F.col("_reset_hired_on"), today).otherwise(F.col("hired_on")))
-        path = f"{out_dir}/day={day.isoformat()}"
-        merged.drop("_reset_hired_on").write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress)
+        path = f"{out_dir}/{day.isoformat()}-{uuid.uuid4().hex[:12]}"
+        merged.drop("_reset_hired_on").write.parquet(path)
+        spark.createDataFrame([(day, path)], "day date, path string").write.mode("append").parquet(progress)
         # Reading the written table back cuts the lineage for the next day.
         current = spark.read.parquet(path)
     return current

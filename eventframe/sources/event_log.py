@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from eventframe.functions.lines import parse_line_columns
+from eventframe.functions.lines import SEPARATOR, parse_line_columns
 from eventframe.functions.timeparse import parse_utc_time
 
 # The raw event log: an entity key and its event time, both as received text.
@@ -52,7 +52,14 @@ def read_line_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return spark.read.schema(LINE_FEED_SCHEMA).format(fmt).load(path)
 
 
-def parse_lines(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``session_id``, ``time_text``, ``event_time`` and ``reason`` to each line."""
+def parse_lines(df: DataFrame, value: str = "value", strict: bool = False) -> DataFrame:
+    """Add ``session_id``, ``time_text``, ``event_time`` and ``reason`` to each line.
+
+    With ``strict``, a line without a second field stops the job instead of
+    getting a reason.
+    """
+    if strict:
+        complaint = F.concat(F.lit("line without a second field: "), F.coalesce(value, F.lit("NULL")))
+        df = df.withColumn(value, F.when(F.instr(value, SEPARATOR) > 0, F.col(value)).otherwise(F.raise_error(complaint)))
     parts = parse_line_columns(value)
     return df.select("*", *[c.alias(n) for n, c in parts.items()])

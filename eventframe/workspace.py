@@ -27,16 +27,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def shared_base(spark: SparkSession) -> str:
-    """The configured shared folder itself, the same for every application.
-
-    Results kept for reuse across applications (keyed by a checksum of their
-    input) live here; :func:`shared_root` adds a per-application subfolder.
-    """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    return root.rstrip("/") if root else shared_root(spark)
-
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under :func:`shared_root` for ``name``."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", name)

@@ -20,7 +20,7 @@ from eventframe.operators.sessions import previous_event_gaps, sessionize
 from eventframe.operators.windows import sliding_counts, tumbling_counts
 from eventframe.plans import event_log as E
 from eventframe.plans import staff as S
-from eventframe.sources.event_log import valid_events
+from eventframe.sources.event_log import parse_lines, valid_events
 from eventframe.sources.tables import UTC_TODAY, ColumnSpec, insert, new_table
 
 # Made up for the tests: window edges, gaps of exactly and just over 5 minutes, disorder and repeats.
@@ -90,17 +90,35 @@ def test_session_boundary_one_microsecond(spark):
     ]
 
 
-@pytest.mark.parametrize("bucket_seconds", [60, 3600, 86400])
-def test_sessionize_equals_session_window(spark, sf001, bucket_seconds):
+@pytest.mark.parametrize("gap_seconds", [60, 300, 7200])
+def test_sessionize_equals_session_window(spark, sf001, gap_seconds):
     ev = E._events(spark, sf001)
-    ours = sessionize(ev, "event_id", "event_time", 300, bucket_seconds=bucket_seconds)
-    builtin = ev.groupBy("event_id", F.session_window("event_time", "5 minutes").alias("w")).agg(
+    ours = sessionize(ev, "event_id", "event_time", gap_seconds)
+    builtin = ev.groupBy("event_id", F.session_window("event_time", f"{gap_seconds} seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("n")
     ).select("event_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
     assert ours.exceptAll(builtin).count() == 0 and builtin.exceptAll(ours).count() == 0
     assert ours.agg(F.sum("n")).first()[0] == ev.count()
 
 
+def test_a_busy_key_is_summed_up_before_the_shuffle(spark, capsys):
+    seconds = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % 3000)  # one key, most rows within an hour
+    events = spark.range(200_000).select(F.when(F.col("id") % 100 > 0, "busy").otherwise("calm").alias("k"), seconds.alias("t"))
+    sessions = sessionize(events, "k", "t", 60)
+    assert {(r.k, r.n) for r in sessions.collect() if r.k == "busy"} == {("busy", 198_000)}
+    sessions.explain()
+    plan = capsys.readouterr().out
+    before_last_sort = plan[plan.rindex("Exchange hashpartitioning") :]
+    assert "partial_count" in before_last_sort and "Sort" not in before_last_sort
+
+
+def test_window_report_replaces_the_one_before(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        report = E.window_report(spark, f"{data_root}/{folder}", name="rerun_report")
+        for kind in ("tumbling", "sliding", "session"):
+            assert spark_rows(spark.table(f"rerun_report_{kind}")) == spark_rows(report.where(F.col("kind") == kind).drop("kind"))
+
+
 def test_sessions_of_a_key_never_overlap(spark, sf001):
     s = E.session_counts(spark, sf001).alias("a")
     b = E.session_counts(spark, sf001).alias("b")
@@ -162,6 +180,14 @@ def test_line_splitting(spark):
     assert {r["v"]: (r["k"], r["t"], r["r"]) for r in df.collect()} == cases
 
 
+def test_strict_parsing_stops_at_a_line_without_a_second_field(spark):
+    lines = spark.createDataFrame([("u1  2025-03-03 00:00:00",), ("u1  later",)], "value string")  # made up for the test
+    assert parse_lines(lines, strict=True).collect() == parse_lines(lines).collect()
+    for broken in ("u1", None):
+        with pytest.raises(Exception, match="line without a second field"):
+            parse_lines(lines.union(spark.createDataFrame([(broken,)], "value string")), strict=True).collect()
+
+
 def test_explicit_null_is_not_replaced_by_default(spark):
     table = new_table(spark, "null_vs_default", [ColumnSpec("k", "BIGINT"), ColumnSpec("d", "DATE", UTC_TODAY)])
     insert(spark, table, spark.createDataFrame([(1, None)], "k bigint, d date"))

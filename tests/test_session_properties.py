@@ -23,7 +23,7 @@ events = st.lists(
 )
 
 
-def brute_sessions(rows):
+def brute_sessions(rows, gap=GAP):
     by_key = {}
     for k, s, us in rows:
         by_key.setdefault(k, []).append(BASE + dt.timedelta(seconds=s, microseconds=us))
@@ -33,26 +33,26 @@ def brute_sessions(rows):
         start = last = ts[0]
         n = 1
         for t in ts[1:]:
-            if t - last <= dt.timedelta(seconds=GAP):
+            if t - last <= dt.timedelta(seconds=gap):
                 last, n = t, n + 1
             else:
-                out.append((k, start, last + dt.timedelta(seconds=GAP), n))
+                out.append((k, start, last + dt.timedelta(seconds=gap), n))
                 start = last = t
                 n = 1
-        out.append((k, start, last + dt.timedelta(seconds=GAP), n))
+        out.append((k, start, last + dt.timedelta(seconds=gap), n))
     return sorted(out, key=repr)
 
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=events, bucket=st.sampled_from([7, 60, 90, 3600]))
-def test_sessionize_matches_brute_force(spark, rows, bucket):
+@given(rows=events, gap=st.sampled_from([0, 7, 60, 90, 3600]))
+def test_sessionize_matches_brute_force(spark, rows, gap):
     # Whole seconds plus a microsecond part put events on and just past the gap.
     times = [(k, s, us if us % 3 == 0 else 0) for k, s, us in rows]
     df = spark.createDataFrame(
         [(k, BASE + dt.timedelta(seconds=s, microseconds=us)) for k, s, us in times], "k string, t timestamp"
     )
-    got = sorted((tuple(r) for r in sessionize(df, "k", "t", GAP, bucket_seconds=bucket).collect()), key=repr)
-    assert got == brute_sessions(times)
+    got = sorted((tuple(r) for r in sessionize(df, "k", "t", gap).collect()), key=repr)
+    assert got == brute_sessions(times, gap)
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
