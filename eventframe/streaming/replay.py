@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from eventframe.functions.lines import parse_line_columns
 
 STAGED_SCHEMA = "line_id long, received_at timestamp, value string, marker timestamp"
-LINES_PER_FILE = 1_000_000
-STATE_PARTITIONS_PER_FILE = 4
+LINES_PER_FILE = 250_000
 
 
 def arrival_hour(received_at: str = "received_at"):
@@ -114,13 +113,13 @@ def run_to_end(
 ) -> DataFrame:
     """Run a stream over the staged files not yet read into ``root``/output and return all it has written there.
 
-    The state has a fixed number of partitions per file of an hour, so it is
-    spread wider for a larger feed; a restart keeps the number of the first start.
+    The state has as many partitions as an hour has files, so it is spread wider
+    for a larger feed; a restart keeps the number of the first start.
     """
     # After a marker, an empty batch would close sessions before the next hour's lines are in.
     settings = {
         "spark.sql.streaming.noDataMicroBatches.enabled": str(not look_ahead).lower(),
-        "spark.sql.shuffle.partitions": str(STATE_PARTITIONS_PER_FILE * files_per_hour),
+        "spark.sql.shuffle.partitions": str(files_per_hour),
         # Add up a busy key's lines before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
