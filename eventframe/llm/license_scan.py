@@ -1,11 +1,11 @@
 """Licence notices in texts, found through their rarest words.
 
 The index has a posting (notice, position) for every indexed word of every known
-notice.  A text is looked up by its rarest licence words, rare over all texts.
-Each word found says where in the text the notice would start.  These starts are
-intersected over the words of the notice's mandatory phrase, rarest first, so
-what remains is the phrase in its place.  The notice's other words are then
-looked for around it.
+notice.  Every notice is looked up in a text by the rarest word of its mandatory
+phrase, rare over all texts.  Each place of the word says where in the text the
+notice would start.  These starts are intersected over the words of the phrase,
+rarest first, so what remains is the phrase in its place.  The notice's other
+words are then looked for around it.
 """
 
 from __future__ import annotations
@@ -36,7 +36,6 @@ NOTICES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "binary forms"),
     ("mpl-2.0", "subject to the terms of the mozilla public license", "mozilla public license"),
 ]
-LOOKED_UP = 16  # rarest licence words of a text that are looked up
 LEAST_FOUND = 0.6  # share of a notice's indexed words that must stand in their places
 PHRASE_SCORE = 0.5  # score of a text with a phrase but no notice
 
@@ -93,7 +92,6 @@ def scan_licences(docs: DataFrame) -> DataFrame:
         .collect()
     }
     rarest = sorted(_vocabulary(), key=lambda w: (seen_in.get(w, 0), w))
-    looked_up = F.slice(F.array_intersect(F.array(*map(F.lit, rarest)), F.col("hits.word")), 1, LOOKED_UP)
 
     places = {p: _all_of([_starts(w, i) for i, w in enumerate(p.split())]) for p in PHRASES}
     notices = []
@@ -104,9 +102,9 @@ def scan_licences(docs: DataFrame) -> DataFrame:
         starts = _all_of([_starts(w, i) for i, w in key])
         others = [F.arrays_overlap(starts, _starts(w, i)).cast("int") for i, w in indexed if (i, w) not in key]
         share = sum(others, F.lit(len(key))) / F.lit(float(len(indexed)))
-        found = F.when(F.array_contains("looked_up", key[0][1]), F.when(F.size(starts) > 0, share))
+        found = F.when(F.array_contains("hits.word", key[0][1]), F.when(F.size(starts) > 0, share))
         notices.append(F.struct(F.lit(label).alias("label"), found.alias("share")))
-    labelled = scanned.withColumn("looked_up", looked_up).select(
+    labelled = scanned.select(
         "doc_id",
         "n_words",
         F.array(*(F.struct(F.lit(PHRASES[p]).alias("label"), places[p].alias("at")) for p in PHRASES)).alias("phrases"),

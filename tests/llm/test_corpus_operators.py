@@ -161,6 +161,16 @@ def test_licence_phrases_and_notices(docs, rows):
     assert labels == {"mit", "cc-by,cc-by-nc,reserved"}
 
 
+def test_text_quoting_every_notice_gets_every_label(spark):
+    # A third-party notices file, made up for the test, among texts that make the words of one notice common.
+    text = "\n\n".join(notice for _, notice, _ in license_scan.NOTICES)
+    texts = [(0, text), *((i, license_scan.NOTICES[0][1]) for i in range(1, 4))]
+    scanned = license_scan.scan_licences(spark.createDataFrame(texts, "doc_id long, text string"))
+    got = scanned.where("doc_id = 0").first()
+    expected = {label for label, _, _ in license_scan.NOTICES} | set(got.base_labels.split(","))
+    assert (set(got.labels.split(",")), got.base_labels, got.score) == (expected, "cc-by,gpl", 1.0)
+
+
 def test_rule_measurements_and_ablations(docs, rows):
     expected = []
     for i, text in rows:
