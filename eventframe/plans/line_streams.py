@@ -56,16 +56,15 @@ def replay_sessions(lines: DataFrame, look_ahead: bool = True, stop_after: int |
         # Numbers go up by one, to leave room for the markers that come before a leg's first hour.
         later = hours.where(F.col("batch") > stop_after).withColumn("batch", F.col("batch") + 1)
         legs = [hours.where(F.col("batch") <= stop_after), later]
-    files = 0
     for leg in legs:
-        files = stage_hours(lines, leg, f"{root}/hours", look_ahead, files)
+        files = stage_hours(lines, leg, f"{root}/hours", look_ahead)
         sessions = (
             staged_events(spark, f"{root}/hours", files, SESSION_WATERMARK)
             .groupBy("session_id", F.session_window("event_time", SESSION_GAP).alias("w"))
             .agg(F.count("*").alias("n"), F.max("batch_start").alias("last_hour"))
             .selectExpr("session_id", "w.start window_start", "w.end window_end", "n", "last_hour")
         )
-        closed = run_to_end(spark, sessions, root, files, look_ahead)
+        closed = run_to_end(spark, sessions, root, look_ahead)
     return closed
 
 
@@ -80,7 +79,7 @@ def replay_windows(lines: DataFrame, size: str, slide: str | None = None) -> Dat
         .agg(F.count("*").alias("n"))
         .select("session_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
     )
-    return run_to_end(spark, counts, root, files)
+    return run_to_end(spark, counts, root)
 
 
 def line_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

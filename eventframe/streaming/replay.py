@@ -50,7 +50,7 @@ def arrival_hours(lines: DataFrame, delay: str) -> DataFrame:
     )
 
 
-def stage_hours(lines: DataFrame, hours: DataFrame, folder: str, look_ahead: bool = True, files_per_hour: int = 0) -> int:
+def stage_hours(lines: DataFrame, hours: DataFrame, folder: str, look_ahead: bool = True) -> int:
     """Write the feed below ``folder`` in files that a stream takes up in order of arrival hour.
 
     Returns the number of files per hour, which grows with the busiest hour.
@@ -60,7 +60,7 @@ def stage_hours(lines: DataFrame, hours: DataFrame, folder: str, look_ahead: boo
     """
     spark = lines.sparkSession
     first, busiest = hours.agg(F.min("batch"), F.max("lines")).first()
-    files = files_per_hour or 1 + (busiest or 0) // LINES_PER_FILE
+    files = 1 + (busiest or 0) // LINES_PER_FILE
     marker = F.col("latest") if look_ahead else F.lit(None).cast("timestamp")
     later = hours.select((F.col("batch") - 1).alias("batch"), marker.alias("marker"))
     markers = later.unionByName(hours.agg(F.max("batch").alias("batch")).selectExpr("batch", "cast(null as timestamp) marker"))
@@ -104,22 +104,15 @@ def staged_events(spark: SparkSession, folder: str, files_per_hour: int, delay:
     return events.where("event_time is not null and (line_id is not null or event_time < timestamp '0001-01-02')")
 
 
-def run_to_end(
-    spark: SparkSession,
-    stream: DataFrame,
-    root: str,
-    files_per_hour: int,
-    look_ahead: bool = True,
-) -> DataFrame:
+def run_to_end(spark: SparkSession, stream: DataFrame, root: str, look_ahead: bool = True) -> DataFrame:
     """Run a stream over the staged files not yet read into ``root``/output and return all it has written there.
 
-    The state has as many partitions as an hour has files, so it is spread wider
-    for a larger feed; a restart keeps the number of the first start.
+    The state has as many partitions as ``spark.sql.shuffle.partitions`` says at
+    the first start; a restart keeps that number.
     """
     # After a marker, an empty batch would close sessions before the next hour's lines are in.
     settings = {
         "spark.sql.streaming.noDataMicroBatches.enabled": str(not look_ahead).lower(),
-        "spark.sql.shuffle.partitions": str(files_per_hour),
         # Add up a busy key's lines before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }

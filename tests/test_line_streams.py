@@ -7,6 +7,7 @@ tests make; every result is compared with :mod:`stream_model`.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from compare import spark_rows
 from eventframe.plans import line_streams as LS
 from eventframe.plans.line_feed import line_session_counts_batch
 from eventframe.sources.event_log import read_line_feed
+from eventframe.streaming import replay
 from eventframe.workspace import fresh_dir
 
 GAP = dt.timedelta(seconds=60)
@@ -45,6 +47,20 @@ def test_sessions_match_model_with_and_without_a_stop(spark, feed):
         assert _utc(spark_rows(got)) == expected
 
 
+def test_state_is_spread_as_the_session_says(spark, feed, monkeypatch):
+    lines, hourly = feed
+    monkeypatch.setattr(replay, "LINES_PER_FILE", 20)  # the hours after the stop may have another number of files
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        closed = LS.replay_sessions(lines, stop_after=5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert _utc(spark_rows(closed.select(*LS.SESSION_COLUMNS))) == sorted(M.sessions(hourly, GAP, SESSION_DELAY), key=repr)
+    root = closed.inputFiles()[0].removeprefix("file://").split("/output/")[0]
+    assert sorted(p.name for p in Path(root, "checkpoint/state/0").iterdir() if p.name.isdigit()) == ["0", "1", "2"]
+
+
 def test_continuous_run_lags_one_batch(spark, feed):
     lines, hourly = feed
     got = LS.replay_sessions(lines, look_ahead=False).select(*LS.SESSION_COLUMNS)
