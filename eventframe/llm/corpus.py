@@ -49,3 +49,14 @@ def likely_in(rows: DataFrame, key: str, members: DataFrame, member: str, words:
         .where(F.col("_bits").bitwiseAND(mask(key)) != 0)
         .drop("_word", "_bits")
     )
+
+
+def one_per_id(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with one row per id: of rows that share one, the smallest, compared column by column.
+
+    Rows without an id all stay.  Only rows with repeated ids are moved.
+    """
+    repeated = settle(rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key), "repeated_ids")
+    others = [c for c in rows.columns if c != key]
+    least = rows.join(repeated, key, "left_semi").groupBy(key).agg(F.min(F.struct(*others)).alias("_least"))
+    return rows.join(repeated, key, "left_anti").unionByName(least.select(key, "_least.*"))
