@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -54,30 +54,45 @@ def time_slices(df: DataFrame, keys: str | Sequence[str], ts: str, seconds: floa
     )
 
 
-def join_slices(pieces: DataFrame, keys: str | Sequence[str], gap_seconds: float) -> DataFrame:
-    """Sessions made of pieces (keys, ``_first``, ``_last``, ``n``), each of which lies in one session.
-
-    A piece continues a session when it starts within the gap of the latest
-    event so far.  Returns the keys, ``window_start``, ``window_end`` and ``n``.
-    """
-    ks = _keys(keys)
+def _in_sessions(pieces: DataFrame, keys: Sequence[str], gap_seconds: float) -> DataFrame:
+    """``pieces`` with ``_s``, the place of their session among those of the key, from 1."""
     gap_us = round(gap_seconds * MICROS_PER_SECOND)
     zone_free = _is_zone_free(pieces, "_first")
-    in_order = Window.partitionBy(*ks).orderBy("_first_us", "_last_us")
+    in_order = Window.partitionBy(*keys).orderBy("_first_us", "_last_us")
     latest = F.max("_last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = latest.isNull() | (F.col("_first_us") - latest > F.lit(gap_us))
     return (
-        pieces.select(
-            *ks, "_first", "_last", "n", micros("_first", zone_free).alias("_first_us"), micros("_last", zone_free).alias("_last_us")
-        )
+        pieces.select("*", micros("_first", zone_free).alias("_first_us"), micros("_last", zone_free).alias("_last_us"))
         .withColumn("_opens", opens.cast("int"))
         .withColumn("_s", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy(*ks, "_s")
-        .agg(F.min("_first").alias("window_start"), F.max("_last").alias("_end"), F.sum("n").alias("n"))
-        .select(*ks, "window_start", (F.col("_end") + F.expr(f"INTERVAL {gap_us} MICROSECONDS")).alias("window_end"), "n")
+        .drop("_opens", "_first_us", "_last_us")
     )
 
 
+def _interval(gap_seconds: float) -> Column:
+    return F.expr(f"INTERVAL {round(gap_seconds * MICROS_PER_SECOND)} MICROSECONDS")
+
+
+def _summed(placed: DataFrame, keys: Sequence[str], gap_seconds: float, counts: Sequence[str] = ("n",)) -> DataFrame:
+    """One row per session of the pieces that :func:`_in_sessions` has placed."""
+    bounds = F.min("_first").alias("window_start"), F.max("_last").alias("_end")
+    sums = placed.groupBy(*keys, "_s").agg(*bounds, *(F.sum(c).alias(c) for c in counts))
+    return sums.select(*keys, "window_start", (F.col("_end") + _interval(gap_seconds)).alias("window_end"), *counts)
+
+
+def join_slices(
+    pieces: DataFrame, keys: str | Sequence[str], gap_seconds: float, counts: Sequence[str] = ("n",)
+) -> DataFrame:
+    """Sessions made of pieces (keys, ``_first``, ``_last``, ``counts``), each of which lies in one session.
+
+    A piece continues a session when it starts within the gap of the latest
+    event so far.  Returns the keys, ``window_start``, ``window_end`` and the
+    sum of each of ``counts``.
+    """
+    ks = _keys(keys)
+    return _summed(_in_sessions(pieces.select(*ks, "_first", "_last", *counts), ks, gap_seconds), ks, gap_seconds, counts)
+
+
 def sessionize(df: DataFrame, keys: str | Sequence[str], ts: str, gap_seconds: float) -> DataFrame:
     """Split each key's events into gap-separated sessions and count them.
 
@@ -90,6 +105,11 @@ def sessionize(df: DataFrame, keys: str | Sequence[str], ts: str, gap_seconds: f
     return join_slices(time_slices(df, keys, ts, gap_seconds), keys, gap_seconds)
 
 
+def _as_pieces(sessions: DataFrame, keys: Sequence[str], gap_seconds: float) -> DataFrame:
+    last = F.col("window_end") - _interval(gap_seconds)
+    return sessions.select(*keys, F.col("window_start").alias("_first"), last.alias("_last"), "n")
+
+
 def extend_sessions(
     sessions: DataFrame | None,
     events: DataFrame,
@@ -105,14 +125,74 @@ def extend_sessions(
     """
     pieces = time_slices(events, keys, ts, gap_seconds).drop("_slice")
     if sessions is not None:
-        gap = F.expr(f"INTERVAL {round(gap_seconds * MICROS_PER_SECOND)} MICROSECONDS")
-        earlier = sessions.select(
-            *_keys(keys), F.col("window_start").alias("_first"), (F.col("window_end") - gap).alias("_last"), "n"
-        )
-        pieces = earlier.unionByName(pieces)
+        pieces = _as_pieces(sessions, _keys(keys), gap_seconds).unionByName(pieces)
     return join_slices(pieces, keys, gap_seconds)
 
 
+def session_changes(
+    sessions: DataFrame | None,
+    events: DataFrame,
+    keys: str | Sequence[str],
+    ts: str,
+    gap_seconds: float,
+) -> DataFrame:
+    """What changes in ``sessions`` when ``events`` are added: far fewer rows than all sessions.
+
+    ``action`` is ``withdraw`` for a session that no longer holds and ``add`` for
+    one that is new.  A session changes exactly when an event falls into it or
+    within the gap of it, because then at least its count grows.  Only keys with
+    new events are looked at.
+    """
+    ks = _keys(keys)
+    pieces = time_slices(events, ks, ts, gap_seconds).drop("_slice").withColumn("_new", F.lit(True))
+    if sessions is not None:
+        active = pieces.select(F.struct(*ks).alias("_active")).distinct()
+        earlier = _as_pieces(sessions, ks, gap_seconds).withColumn("_new", F.lit(False))
+        pieces = pieces.unionByName(earlier.join(active, F.struct(*ks) == F.col("_active"), "left_semi"))
+    touched = F.max("_new").over(Window.partitionBy(*ks, "_s"))
+    placed = _in_sessions(pieces, ks, gap_seconds).withColumn("_touched", touched).where("_touched")
+    end = (F.col("_last") + _interval(gap_seconds)).alias("window_end")
+    withdrawn = placed.where("not _new").select(*ks, F.col("_first").alias("window_start"), end, "n")
+    return (
+        _summed(placed, ks, gap_seconds)
+        .withColumn("action", F.lit("add"))
+        .unionByName(withdrawn.withColumn("action", F.lit("withdraw")))
+    )
+
+
+def label_events(df: DataFrame, keys: str | Sequence[str], ts: str, gap_seconds: float) -> DataFrame:
+    """Every event with its session and its place there, however many events a key has.
+
+    Returns the keys, ``ts``, ``window_start`` (the session's first event),
+    ``session_no`` (the session's place among those of the key) and ``position``
+    (the event's place in the session), both from 1.  Events at the same time
+    take consecutive places.  Rows with a NULL time are left out.
+
+    Events are numbered within slices of time as long as the gap.  The numbers of
+    events in earlier slices of the session are added to that.
+    """
+    ks = _keys(keys)
+    us = micros(ts, _is_zone_free(df, ts))
+    width = F.lit(max(1, round(gap_seconds * MICROS_PER_SECOND)))
+    # Keys are compared as a struct, in which NULLs are equal.
+    own = df.where(F.col(ts).isNotNull()).select(F.struct(*ks).alias("_key"), ts, (us - F.pmod(us, width)).alias("_slice"))
+    session = Window.partitionBy(*ks, "_s")
+    earlier = session.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = _in_sessions(time_slices(df, ks, ts, gap_seconds), ks, gap_seconds).select(
+        F.struct(*ks).alias("_key"),
+        "_slice",
+        F.col("_s").alias("session_no"),
+        F.min("_first").over(session).alias("window_start"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"),
+    )
+    place = F.row_number().over(Window.partitionBy("_key", "_slice").orderBy(ts))
+    return (
+        own.withColumn("_place", place)
+        .join(slices, ["_key", "_slice"])
+        .select("_key.*", ts, "window_start", "session_no", (F.col("_before") + F.col("_place")).alias("position"))
+    )
+
+
 def previous_event_gaps(
     df: DataFrame,
     keys: str | Sequence[str],

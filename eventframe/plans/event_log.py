@@ -25,7 +25,7 @@ from eventframe.workspace import fresh_dir
 SESSION_GAP_SECONDS = 300
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows of the event log with their parsed ``event_time``."""
     return valid_events(read_event_log(spark, f"{data_dir}/event_log.parquet")).select("event_id", "event_time")
 
@@ -86,12 +86,12 @@ def event_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per key in 10-minute tumbling windows."""
-    return _tumbling(_events(spark, data_dir), "event_id", "event_time", "10 minutes")
+    return _tumbling(log_events(spark, data_dir), "event_id", "event_time", "10 minutes")
 
 
 def sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per key in 10-minute windows starting every 5 minutes."""
-    return _sliding(_events(spark, data_dir), "event_id", "event_time", "10 minutes", "5 minutes")
+    return _sliding(log_events(spark, data_dir), "event_id", "event_time", "10 minutes", "5 minutes")
 
 
 def session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def window_report(spark: SparkSession, data_dir: str, name: str = "window_report
     out = fresh_dir(spark, name)
     # The log is read once, into sums per key and 5 minutes.  All three counts add those up.
     five = SESSION_GAP_SECONDS * MICROS_PER_SECOND
-    time_slices(_events(spark, data_dir), "event_id", "event_time", SESSION_GAP_SECONDS).write.parquet(f"{out}/slices")
+    time_slices(log_events(spark, data_dir), "event_id", "event_time", SESSION_GAP_SECONDS).write.parquet(f"{out}/slices")
     slices = spark.read.parquet(f"{out}/slices")
 
     def ten_minutes(starts: F.Column) -> DataFrame:
@@ -192,7 +192,7 @@ def event_log_session_gaps_by_key(spark: SparkSession, data_dir: str) -> DataFra
 
     Shows how near a key's habits come to the 5-minute session gap.
     """
-    events = _events(spark, data_dir)
+    events = log_events(spark, data_dir)
     gaps = previous_event_gaps(events, "event_id", "event_time")
     gap = F.col("gap_seconds")
     return (
@@ -207,7 +207,7 @@ def event_log_session_gaps_by_key(spark: SparkSession, data_dir: str) -> DataFra
 
 def gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many gaps between a key's consecutive events fall in each size bucket."""
-    g = previous_event_gaps(_events(spark, data_dir), "event_id", "event_time")
+    g = previous_event_gaps(log_events(spark, data_dir), "event_id", "event_time")
     s = F.col("gap_seconds")
     bucket = (
         F.when(s == 0, "zero")
@@ -236,7 +236,7 @@ def _hourly(ev: DataFrame) -> DataFrame:
 
 def hourly_active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct non-NULL keys and rows per UTC hour."""
-    ev = _hourly(_events(spark, data_dir))
+    ev = _hourly(log_events(spark, data_dir))
     # Pre-count each (hour, key) pair: the shuffle carries at most one row per
     # pair and task, and the second step counts pairs per hour.
     pairs = ev.groupBy("window_start", "event_id").agg(F.count(F.lit(1)).alias("_m"))
@@ -249,7 +249,7 @@ def hourly_active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hourly_active_keys(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct keys per UTC hour estimated with HyperLogLog++; rows counted exactly."""
-    ev = _hourly(_events(spark, data_dir))
+    ev = _hourly(log_events(spark, data_dir))
     return ev.groupBy("window_start").agg(
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         F.approx_count_distinct("event_id", rsd).cast("long").alias("approx_keys"),
@@ -276,7 +276,7 @@ def top_keys_daily(spark: SparkSession, data_dir: str, k: int = 10, spread: int
     inside each of ``spread`` hash slices of a day's keys, then the top ``k``
     of those at most ``k * spread`` candidates.
     """
-    ev = _events(spark, data_dir).where(F.col("event_id").isNotNull())
+    ev = log_events(spark, data_dir).where(F.col("event_id").isNotNull())
     counts = ev.groupBy(utc_date("event_time").alias("day"), "event_id").agg(F.count(F.lit(1)).alias("n"))
     order = [F.col("n").desc(), F.col("event_id").asc()]
     slice_ = F.pmod(F.xxhash64("event_id"), F.lit(spread))
@@ -294,7 +294,7 @@ def top_keys_daily(spark: SparkSession, data_dir: str, k: int = 10, spread: int
 
 def key_skew_report(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of all valid events, with their share."""
-    counts = _events(spark, data_dir).groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = log_events(spark, data_dir).groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
     total = counts.select(F.sum("n")).scalar()  # reuses the shuffled counts
     with_share = counts.select("event_id", "n", (F.col("n") / total).cast("double").alias("share"))
     return with_share.where(F.col("share") >= F.lit(share))
@@ -302,7 +302,7 @@ def key_skew_report(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 
 def approx_top_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy keys (about 1% of valid events or more) found in one bounded-memory pass."""
-    return heavy_keys(_events(spark, data_dir), "event_id", share=0.01, tolerance=0.002)
+    return heavy_keys(log_events(spark, data_dir), "event_id", share=0.01, tolerance=0.002)
 
 
 PARAMETERIZED_WINDOW_COUNTS_QUERY = """
@@ -325,7 +325,7 @@ def window_counts_for_key(
     def utc(t: dt.datetime) -> dt.datetime:
         return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t
 
-    ev = _events(spark, data_dir)
+    ev = log_events(spark, data_dir)
     return spark.sql(
         PARAMETERIZED_WINDOW_COUNTS_QUERY,
         args={"p_key": key, "p_from": utc(start), "p_to": utc(end)},
