@@ -41,6 +41,13 @@ def line_time_text(value: Column | str) -> Column:
     return F.when(pos > 0, F.substring_index(rest, SEPARATOR, 1))
 
 
+def lacks_second_field(value: Column | str) -> Column:
+    """Whether a line has no separator, or nothing but further separators after the first."""
+    v = _col(value)
+    rest = F.substr(v, F.instr(v, SEPARATOR) + F.lit(len(SEPARATOR)))
+    return (F.instr(v, SEPARATOR) == 0) | (F.replace(rest, F.lit(SEPARATOR), F.lit("")) == "")
+
+
 def parse_line_columns(value: Column | str = "value") -> dict[str, Column]:
     """Expressions for ``session_id``, ``time_text``, ``event_time`` and ``reason``.
 

@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventframe.functions.timeparse import utc_date
+
 VALID_OPS = ("insert", "update", "delete")
 
 
@@ -86,3 +88,23 @@ def merge_changes(
     for col, flag in reset_flags.items():
         out.append((changed & F.coalesce(F.col(f"c.{flag}"), F.lit(False))).alias(f"_reset_{col}"))
     return joined.where(~changed | (F.col("c.op") != "delete")).select(*out)
+
+
+def change_versions(changes: DataFrame, key: str, at: str = "changed_at", change_id: str = "change_id") -> DataFrame:
+    """Every valid change that counts, op normalized, with ``next_at``, the time of the key's next one (NULL if none).
+
+    Of a key's changes at the same time only the one with the largest id counts.
+    Changes are put in order within each UTC day of a key and then day by day,
+    so a key with very many changes is spread over its days.
+    """
+    rest = [c for c in changes.columns if c not in (key, at, change_id)]
+    valid = changes.where(is_valid_op("op")).withColumn("op", normalized_op("op"))
+    counting = valid.groupBy(key, at).agg(F.max(F.struct(change_id, *rest)).alias("_c")).select(key, at, "_c.*", utc_date(at).alias("_day"))
+    later_that_day = F.lead(at).over(Window.partitionBy(key, "_day").orderBy(at))
+    days = counting.groupBy(key, "_day").agg(F.min(at).alias("_first"))
+    days = days.withColumn("_next_day", F.lead("_first").over(Window.partitionBy(key).orderBy("_day"))).drop("_first")
+    return (
+        counting.withColumn("_next", later_that_day)
+        .join(days, [key, "_day"])
+        .select(*changes.columns, F.coalesce("_next", "_next_day").alias("next_at"))
+    )

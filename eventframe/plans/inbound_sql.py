@@ -25,3 +25,15 @@ SELECT rec_id, struct_pack("Name" := "Name", "ID" := "ID") AS member, {_PROFILE}
        CAST(timezone('UTC', current_timestamp) AS DATE) AS loaded_on
 FROM inbound_records
 """
+
+MEMBER_MASTER = r"""
+WITH records AS (
+  SELECT *, coalesce(try_cast(nullif(regexp_extract(ID, '^\s*(?:ID-)?([0-9]+)\s*$', 1), '') AS BIGINT), profile.id) AS member_id
+  FROM inbound_records
+)
+SELECT member_id, arg_max(Name, rec_id) FILTER (WHERE Name IS NOT NULL) AS name,
+       arg_max(profile.address, rec_id) FILTER (WHERE profile.address IS NOT NULL) AS address,
+       list_sort(list_distinct(coalesce(flatten(list(profile.tags) FILTER (WHERE profile.tags IS NOT NULL)), []))) AS tags,
+       count(*) AS records
+FROM records WHERE member_id IS NOT NULL GROUP BY member_id
+"""

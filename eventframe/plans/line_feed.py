@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventframe.functions.lines import lacks_second_field
 from eventframe.functions.timeparse import floor_to, seconds_between
 from eventframe.operators.sessions import sessionize
 from eventframe.sources.event_log import parse_lines, read_line_feed
@@ -16,6 +17,7 @@ from eventframe.workspace import fresh_dir
 
 LINE_SESSION_GAP_SECONDS = 60
 LONG_KEY_CHARS = 100
+BATCH_SECONDS = 5
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +125,33 @@ def line_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.when(F.col("_lag") > 1200, 1)).alias("over_20m"),
         )
     )
+
+
+def admit_batches(lines: DataFrame, seconds: int = BATCH_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Split ``lines`` into those of good batches and a report on refused ones.
+
+    A batch is what arrived within ``seconds``.  One line without a second field
+    refuses all of it, so no batch is loaded in part.  The lines come with their
+    ``batch_start``.  The report has a row per refused batch: ``batch_start``,
+    ``bad_lines``, and ``line_id`` and ``value`` of the first line that refused it.
+    """
+    dated = lines.withColumn("batch_start", floor_to("received_at", seconds))
+    cause = F.min(F.struct("line_id", "value")).alias("_cause")
+    refused = dated.where(lacks_second_field("value")).groupBy("batch_start").agg(F.count("*").alias("bad_lines"), cause)
+    report = refused.select("batch_start", "bad_lines", "_cause.line_id", "_cause.value")
+    return dated.join(refused.select("batch_start"), "batch_start", "left_anti"), report
+
+
+def strict_line_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load lines under strict parsing, in whole 5-second batches or not at all.
+
+    ``out_dir`` must not exist.  Its folder ``loaded`` holds the lines of good
+    batches and ``refused`` the report on the others.  Returns the loaded lines.
+    An invalid time refuses nothing and is NULL.
+    """
+    out = out_dir or fresh_dir(spark, "strict_line_batches")
+    admitted, report = admit_batches(read_line_feed(spark, f"{data_dir}/line_feed.parquet"))
+    report.write.parquet(f"{out}/refused")
+    loaded = parse_lines(admitted).select("line_id", "batch_start", "session_id", "event_time")
+    loaded.write.parquet(f"{out}/loaded")
+    return spark.read.schema(loaded.schema).parquet(f"{out}/loaded")

@@ -86,3 +86,14 @@ SELECT batch_start, count(*) AS n, avg(lag) AS mean_lag_seconds, max(lag) AS max
        count(*) FILTER (WHERE lag > 1200) AS over_20m
 FROM lagged GROUP BY batch_start
 """
+
+STRICT_LINE_BATCHES = f"""
+WITH {PARSED_LINES},
+batched AS (
+  SELECT *, time_bucket(INTERVAL 5 SECOND, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS batch_start,
+         strpos(value, '  ') = 0 OR regexp_full_match(substr(value, strpos(value, '  ')), '(  )+') AS bad
+  FROM lines
+)
+SELECT line_id, batch_start, session_id, event_time
+FROM batched WHERE batch_start NOT IN (SELECT batch_start FROM batched WHERE bad)
+"""

@@ -8,7 +8,8 @@ own.  Jobs that only land lines take the feed in a few large batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventframe.functions.lines import parse_line_columns
@@ -16,15 +17,23 @@ from eventframe.operators.sessions import overlapping_session_pairs
 from eventframe.plans.line_feed import line_session_counts_batch
 from eventframe.sources.event_log import read_line_feed
 from eventframe.streaming.line_stream import (
-    bad_line_stream,
-    good_line_stream,
+    parse_line_stream,
     read_line_stream,
     read_text_stream,
     session_count_stream,
     start_parquet_sink,
 )
-from eventframe.streaming.replay import arrival_hour, arrival_hours, run_to_end, stage_hours, staged_events, valid_time
-from eventframe.workspace import fresh_dir
+from eventframe.streaming.replay import (
+    arrival_hour,
+    arrival_hours,
+    first_reaching,
+    run_to_end,
+    stage_hours,
+    staged_events,
+    used_watermarks,
+    valid_time,
+)
+from eventframe.workspace import fresh_dir, read_written
 
 SESSION_GAP = "60 seconds"
 SESSION_WATERMARK = "20 minutes"
@@ -42,14 +51,18 @@ def _feed_files(data_dir: str) -> str:
     return f"{data_dir}/line_feed.parque[t]"
 
 
-def replay_sessions(lines: DataFrame, look_ahead: bool = True, stop_after: int | None = None) -> DataFrame:
+def replay_sessions(
+    lines: DataFrame, look_ahead: bool = True, stop_after: int | None = None, by_batch: bool = False, root: str | None = None
+) -> DataFrame:
     """Closed sessions of an hourly replay of ``lines``, with ``last_hour``, the latest arrival hour of their lines.
 
     With ``stop_after`` the stream ends after that many hours.  The other hours
-    arrive then, and the stream is started again from its checkpoint.
+    arrive then, and the stream is started again from its checkpoint.  With
+    ``by_batch`` the stream stores each session under ``batch_start``, the hour
+    whose micro-batch closes it.  ``root`` is a new folder for the run.
     """
     spark = lines.sparkSession
-    root = fresh_dir(spark, "line_sessions")
+    root = root or fresh_dir(spark, "line_sessions")
     hours = arrival_hours(lines, SESSION_WATERMARK)
     legs = [hours]
     if stop_after:
@@ -64,10 +77,20 @@ def replay_sessions(lines: DataFrame, look_ahead: bool = True, stop_after: int |
             .agg(F.count("*").alias("n"), F.max("batch_start").alias("last_hour"))
             .selectExpr("session_id", "w.start window_start", "w.end window_end", "n", "last_hour")
         )
-        closed = run_to_end(spark, sessions, root, look_ahead)
+        if by_batch:
+            sessions = sessions.withColumn("batch_start", _closing_hour(hours))
+        closed = run_to_end(spark, sessions, root, look_ahead, "batch_start" if by_batch else None)
     return closed
 
 
+def _closing_hour(hours: DataFrame) -> Column:
+    """The first hour, from the one of a session's latest line on, whose watermark reaches the session's end."""
+    marks = hours.orderBy("batch_start").select(F.unix_micros("batch_start"), F.unix_micros("watermark_after")).collect()  # a row per hour
+    starts, after = np.array(marks, dtype=np.int64).reshape(-1, 2).T
+    reached = F.get(F.lit(starts), first_reaching(after, F.unix_micros("window_end")))
+    return F.greatest(F.timestamp_micros(reached), "last_hour")
+
+
 def replay_windows(lines: DataFrame, size: str, slide: str | None = None) -> DataFrame:
     """Final window counts per key of an hourly replay of ``lines``."""
     spark = lines.sparkSession
@@ -89,7 +112,9 @@ def line_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_sessions_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same sessions from a run that is stopped midway and continued from its checkpoint."""
-    return replay_sessions(_feed(spark, data_dir), stop_after=100).select(*SESSION_COLUMNS)
+    lines = _feed(spark, data_dir)
+    hours = lines.select(arrival_hour()).distinct().count()
+    return replay_sessions(lines, stop_after=hours // 2).select(*SESSION_COLUMNS)
 
 
 def line_sessions_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,48 +132,41 @@ def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_windows(_feed(spark, data_dir), "10 minutes", "5 minutes")
 
 
-def land_lines(spark: SparkSession, folder: str, root: str, bad: bool = False, files: int | None = None) -> DataFrame:
-    """Stream the line files of ``folder`` into a typed table below ``root``, or the malformed ones into a quarantine.
+def land_lines(spark: SparkSession, folder: str, root: str, files: int | None = None) -> DataFrame:
+    """Stream the line files of ``folder`` into a table below ``root``, good lines and malformed ones apart.
 
     Takes what has arrived since the last call with the same ``root``, then
-    stops.  Each line is written once.
+    stops.  Each line is written once, under ``rejected=false`` with its key and
+    time, or under ``rejected=true`` with the reason.
     """
-    lines = read_line_stream(spark, folder, files)
-    stream = bad_line_stream(lines) if bad else good_line_stream(lines)
-    start_parquet_sink(stream, f"{root}/output", f"{root}/checkpoint", available_now=True).awaitTermination()
-    return spark.read.schema(stream.schema).parquet(f"{root}/output")
+    stream = parse_line_stream(read_line_stream(spark, folder, files)).withColumn("rejected", F.col("reason").isNotNull())
+    start_parquet_sink(
+        stream, f"{root}/output", f"{root}/checkpoint", available_now=True, partition_by="rejected"
+    ).awaitTermination()
+    return read_written(spark, stream.schema, f"{root}/output")
 
 
 def stream_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed landed as a typed table: one row per line with a key and a valid time."""
+    """The feed landed as a typed table: one row per line with a key and a valid time.
+
+    The same stream sets malformed lines aside, see :func:`quarantined_lines`.
+    """
     landed = land_lines(spark, _feed_files(data_dir), fresh_dir(spark, "line_parse"))
-    return landed.select("line_id", "received_at", "session_id", "event_time")
+    return landed.where("not rejected").select("line_id", "received_at", "session_id", "event_time")
 
 
-def stream_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of the parsing stream: malformed lines with their reason."""
-    return land_lines(spark, _feed_files(data_dir), fresh_dir(spark, "line_quarantine"), bad=True)
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of the parsing stream: malformed lines as received, with their reason."""
+    landed = land_lines(spark, _feed_files(data_dir), fresh_dir(spark, "line_parse"))
+    return landed.where("rejected").select("line_id", "received_at", "value", "reason")
 
 
-def sessions_by_batch(lines: DataFrame) -> DataFrame:
+def sessions_by_batch(lines: DataFrame, root: str | None = None) -> DataFrame:
     """Closed sessions tagged with ``batch_start``, the arrival hour after which they were written.
 
-    That is the first hour, from the one of the session's latest line on, whose
-    watermark reaches the session's end.  Stored partitioned by batch; writing a
-    batch again replaces it.
+    The stream writes each micro-batch as a partition of its own while it runs.
     """
-    spark = lines.sparkSession
-    hours = arrival_hours(lines, SESSION_WATERMARK).select("batch_start", "watermark_after").collect()  # a row per hour
-    closing = F.array(
-        *(F.struct(F.lit(h.batch_start).alias("hour"), F.lit(h.watermark_after).alias("mark")) for h in hours)
-    )
-    first = F.filter(closing, lambda h: (h["mark"] >= F.col("window_end")) & (h["hour"] >= F.col("last_hour")))[0]["hour"]
-    path = fresh_dir(spark, "session_batches")
-    replay_sessions(lines).select(first.alias("batch_start"), *SESSION_COLUMNS).write.partitionBy("batch_start").option(
-        "partitionOverwriteMode", "dynamic"
-    ).mode("overwrite").parquet(path)
-    columns = "session_id string, window_start timestamp, window_end timestamp, n long, batch_start timestamp"
-    return spark.read.schema(columns).parquet(path).select("batch_start", *SESSION_COLUMNS)
+    return replay_sessions(lines, by_batch=True, root=root).select("batch_start", *SESSION_COLUMNS)
 
 
 def session_batches_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,12 +214,22 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_watermarks(lines: DataFrame) -> DataFrame:
-    """Per micro-batch: lines, bad and late lines, watermarks before and after, sessions written."""
+    """Per micro-batch: lines, bad and late lines, watermarks before and after, sessions written.
+
+    The watermarks are those that Spark reports to have used.
+    """
+    spark = lines.sparkSession
+    root = fresh_dir(spark, "line_sessions")
     hours = arrival_hours(lines, SESSION_WATERMARK)
+    emitted = sessions_by_batch(lines, root).groupBy("batch_start").agg(F.count("*").alias("emitted"))
     late = _late(lines, hours).groupBy("batch_start").agg(F.count("*").alias("late"))
-    emitted = sessions_by_batch(lines).groupBy("batch_start").agg(F.count("*").alias("emitted"))
+    # Batch 0 holds only the marker of the first hour.
+    before = F.lag("watermark").over(Window.orderBy("batch")).alias("watermark_before")
+    used = used_watermarks(spark, root).select("batch", before, F.col("watermark").alias("watermark_after"))
     return (
-        hours.join(late, "batch_start", "left")
+        hours.drop("watermark_before", "watermark_after")
+        .join(used, "batch")
+        .join(late, "batch_start", "left")
         .join(emitted, "batch_start", "left")
         .fillna(0, ["late", "emitted"])
         .select("batch_start", "lines", "bad", "late", "watermark_before", "watermark_after", "emitted")
@@ -231,6 +259,13 @@ def stream_vs_batch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.where("sides = 1").select("side", *SESSION_COLUMNS)
 
 
+def arrival_part(lines: DataFrame, parts: int) -> Column:
+    """Which of ``parts`` about equal spans of arrival a line belongs to, from 0."""
+    moments = F.percentile_approx(F.unix_micros("received_at"), [i / parts for i in range(1, parts)])
+    ends = lines.agg(moments).first()[0] or []
+    return sum(((F.unix_micros("received_at") > end).cast("int") for end in ends), F.lit(0))
+
+
 def line_sessions_live(spark: SparkSession, data_dir: str, trigger: str = "5 seconds") -> DataFrame:
     """Sessionize lines as they arrive, on a 5-second processing-time trigger.
 
@@ -239,9 +274,7 @@ def line_sessions_live(spark: SparkSession, data_dir: str, trigger: str = "5 sec
     """
     root = fresh_dir(spark, "line_sessions_live")
     lines = _feed(spark, data_dir)
-    moments = F.percentile_approx(F.unix_micros("received_at"), [i / LIVE_PARTS for i in range(1, LIVE_PARTS)])
-    ends = lines.agg(moments).first()[0] or []
-    part = sum(((F.unix_micros("received_at") > end).cast("int") for end in ends), F.lit(0))
+    part = arrival_part(lines, LIVE_PARTS)
     lines.limit(0).write.parquet(f"{root}/landing")
     query = start_parquet_sink(
         session_count_stream(read_line_stream(spark, f"{root}/landing"), SESSION_GAP, SESSION_WATERMARK),
@@ -255,4 +288,4 @@ def line_sessions_live(spark: SparkSession, data_dir: str, trigger: str = "5 sec
             query.processAllAvailable()
     finally:
         query.stop()
-    return spark.read.parquet(f"{root}/sessions")
+    return read_written(spark, "session_id string, window_start timestamp, window_end timestamp, n long", f"{root}/sessions")

@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from eventframe.functions.timeparse import utc_date
 from eventframe.operators.sessions import session_changes
 from eventframe.plans.line_feed import LINE_SESSION_GAP_SECONDS
 from eventframe.sources.event_log import parse_lines, read_line_feed
-from eventframe.workspace import fresh_dir
+from eventframe.workspace import fresh_dir, read_written
 
 SESSION = "session_id string, window_start timestamp, window_end timestamp, n long"
 CORRECTION = f"published_on date, action string, {SESSION}"
@@ -32,12 +31,7 @@ PROGRESS = "published_on date, run string, ended_on date"
 
 def _progress(spark: SparkSession, root: str) -> tuple[set[str], dict[dt.date, str], dt.date | None]:
     """Finished runs, the run that holds each date's sessions, and the last finished day."""
-    try:
-        rows = spark.read.schema(PROGRESS).parquet(f"{root}/_progress").orderBy("published_on").collect()  # a few a day
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        rows = []
+    rows = read_written(spark, PROGRESS, f"{root}/_progress").orderBy("published_on").collect()  # a few a day
     held = {r.ended_on: r.run for r in rows if r.ended_on}
     return {r.run for r in rows}, held, rows[-1].published_on if rows else None
 

@@ -55,11 +55,6 @@ def good_line_stream(lines: DataFrame) -> DataFrame:
     )
 
 
-def bad_line_stream(lines: DataFrame) -> DataFrame:
-    """Malformed lines as received, with the reason."""
-    return parse_line_stream(lines).where(F.col("reason").isNotNull()).select("line_id", "received_at", "value", "reason")
-
-
 def session_count_stream(lines: DataFrame, gap: str = "60 seconds", watermark: str = "20 minutes") -> DataFrame:
     """Events per gap session and key; in append mode each session comes out once, when closed.
 

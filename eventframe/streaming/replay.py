@@ -15,13 +15,16 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventframe.functions.lines import parse_line_columns
+from eventframe.workspace import read_written
 
 STAGED_SCHEMA = "line_id long, received_at timestamp, value string, marker timestamp"
 LINES_PER_FILE = 250_000
+MOST_BATCHES = 100_000  # whose progress is kept during a run, about eleven years of hours
 
 
 def arrival_hour(received_at: str = "received_at"):
@@ -63,7 +66,8 @@ def stage_hours(lines: DataFrame, hours: DataFrame, folder: str, look_ahead: boo
     files = 1 + (busiest or 0) // LINES_PER_FILE
     marker = F.col("latest") if look_ahead else F.lit(None).cast("timestamp")
     later = hours.select((F.col("batch") - 1).alias("batch"), marker.alias("marker"))
-    markers = later.unionByName(hours.agg(F.max("batch").alias("batch")).selectExpr("batch", "cast(null as timestamp) marker"))
+    last = hours.agg(F.max("batch").alias("batch")).where("batch is not null").selectExpr("batch", "cast(null as timestamp) marker")
+    markers = later.unionByName(last)
     numbered = lines.withColumn("batch_start", arrival_hour()).join(hours.select("batch_start", "batch"), "batch_start")
     rows = numbered.withColumn("part", F.pmod(F.xxhash64("line_id"), F.lit(files)).cast("int")).drop("batch_start")
     markers = markers.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(files - 1))))
@@ -89,6 +93,8 @@ def _date_in_order(spark: SparkSession, folder: str, first: int) -> None:
     now = int(time.time() * 1000)
     for batch, path in found:
         system.setTimes(path, now + 10 * batch, -1)
+    if found and system.getFileStatus(path).getModificationTime() != now + 10 * batch:
+        raise RuntimeError(f"{folder}: the file system does not keep modification times, so hours would be read out of order")
 
 
 def staged_events(spark: SparkSession, folder: str, files_per_hour: int, delay: str) -> DataFrame:
@@ -104,17 +110,23 @@ def staged_events(spark: SparkSession, folder: str, files_per_hour: int, delay:
     return events.where("event_time is not null and (line_id is not null or event_time < timestamp '0001-01-02')")
 
 
-def run_to_end(spark: SparkSession, stream: DataFrame, root: str, look_ahead: bool = True) -> DataFrame:
+def run_to_end(
+    spark: SparkSession, stream: DataFrame, root: str, look_ahead: bool = True, partition_by: str | None = None
+) -> DataFrame:
     """Run a stream over the staged files not yet read into ``root``/output and return all it has written there.
 
-    The state has as many partitions as ``spark.sql.shuffle.partitions`` says at
-    the first start; a restart keeps that number.
+    Every micro-batch is committed by itself, so one that is run again after a
+    failure replaces its own rows.  The watermark that Spark used in each is
+    added to ``root``/watermarks (see :func:`used_watermarks`).  The state has as
+    many partitions as ``spark.sql.shuffle.partitions`` says at the first start; a
+    restart keeps that number.
     """
     # After a marker, an empty batch would close sessions before the next hour's lines are in.
     settings = {
         "spark.sql.streaming.noDataMicroBatches.enabled": str(not look_ahead).lower(),
         # Add up a busy key's lines before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        "spark.sql.streaming.numRecentProgressUpdates": str(MOST_BATCHES),
     }
     before = {key: spark.conf.get(key) for key in settings}
 
@@ -122,8 +134,33 @@ def run_to_end(spark: SparkSession, stream: DataFrame, root: str, look_ahead: bo
         for key, value in settings.items():
             spark.conf.set(key, value)
         writer = stream.writeStream.format("parquet").option("path", f"{root}/output")
-        writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        query = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
-    return spark.read.schema(stream.schema).parquet(f"{root}/output")
+    marks = [(p["batchId"], p["eventTime"]["watermark"], p["numInputRows"]) for p in query.recentProgress if "watermark" in p["eventTime"]]
+    used = spark.createDataFrame(marks, "batch long, watermark string, rows long").withColumn("watermark", F.col("watermark").cast("timestamp"))
+    used.coalesce(1).write.mode("append").parquet(f"{root}/watermarks")
+    return read_written(spark, stream.schema, f"{root}/output")
+
+
+def used_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    """``batch``, ``watermark`` and ``rows`` of every micro-batch run into ``root``, as Spark reported them.
+
+    Batches have the numbers of :func:`arrival_hours`; batch 0 comes before the first hour.
+    """
+    return spark.read.parquet(f"{root}/watermarks")
+
+
+def first_reaching(marks: np.ndarray, value: Column) -> Column:
+    """Index of the first of the rising ``marks`` that is at least ``value``, by binary search."""
+    steps = [1 << i for i in reversed(range(len(marks).bit_length()))]
+    array = F.lit(marks)
+
+    def narrowed(at: Column, step: Column) -> Column:
+        return F.when(F.get(array, at + step - 1) < value, at + step).otherwise(at)
+
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), narrowed)

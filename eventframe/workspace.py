@@ -11,7 +11,9 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,3 +39,13 @@ def fresh_table_name(name: str) -> str:
     """A catalog table name that no earlier run has used."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", name)
     return f"{safe}_{uuid.uuid4().hex[:10]}"
+
+
+def read_written(spark: SparkSession, schema: str | StructType, path: str) -> DataFrame:
+    """The Parquet rows written to ``path`` so far; none if nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

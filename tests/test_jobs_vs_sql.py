@@ -9,6 +9,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_matches_sql
+from eventframe.plans import event_activity as A
+from eventframe.plans import event_activity_sql as AS
 from eventframe.plans import event_log as E
 from eventframe.plans import event_log_sql as ES
 from eventframe.plans import inbound as I
@@ -17,7 +19,11 @@ from eventframe.plans import line_feed as L
 from eventframe.plans import line_feed_sql as LS
 from eventframe.plans import local_times as T
 from eventframe.plans import local_times_sql as TS
+from eventframe.plans import session_table as D
+from eventframe.plans import session_table_sql as DS
 from eventframe.plans import staff as S
+from eventframe.plans import staff_history as H
+from eventframe.plans import staff_history_sql as HS
 from eventframe.plans import staff_sql as SS
 
 EV = ["event_log"]
@@ -45,12 +51,22 @@ CASES = [
     (E.top_keys_daily, ES.TOP_KEYS_DAILY, EV),
     (E.key_skew_report, ES.KEY_SKEW_REPORT, EV),
     (E.parameterized_window_counts, ES.PARAMETERIZED_WINDOW_COUNTS, EV),
+    (A.events_with_session, AS.EVENTS_WITH_SESSION, EV),
+    (A.peak_open_sessions, AS.PEAK_OPEN_SESSIONS, EV),
+    (A.key_retention, AS.KEY_RETENTION, EV),
+    (A.session_page_index, AS.SESSION_PAGE_INDEX, EV),
+    (A.cross_source_sessions, AS.CROSS_SOURCE_SESSIONS, ["event_log", "line_feed", "local_times"]),
+    (A.local_clock_activity, AS.LOCAL_CLOCK_ACTIVITY, ["event_log", "local_times"]),
     (L.parse_event_lines, LS.PARSE_EVENT_LINES, LF),
     (L.bad_lines, LS.BAD_LINES, LF),
     (L.line_feed_quality, LS.LINE_FEED_QUALITY, LF),
     (L.resent_lines, LS.RESENT_LINES, LF),
     (L.line_arrival_lag, LS.LINE_ARRIVAL_LAG, LF),
     (L.line_session_counts_batch, LS.LINE_SESSION_COUNTS_BATCH, LF),
+    (L.strict_line_batches, LS.STRICT_LINE_BATCHES, LF),
+    (D.session_daily_corrections, DS.SESSION_DAILY_CORRECTIONS, LF),
+    (H.staff_history, HS.STAFF_HISTORY, SC),
+    (H.payroll_by_day, HS.PAYROLL_BY_DAY, SC),
     (S.staff_table_roundtrip, SS.STAFF_TABLE_ROUNDTRIP, ST),
     (S.paginate_second_row, SS.PAGINATE, ST),
     (S.parameterized_page, SS.PARAMETERIZED_PAGE, ST),
@@ -68,6 +84,7 @@ CASES = [
     (I.conform_prune_cast, IS.CONFORM_PRUNE_CAST, IN),
     (I.positional_names, IS.POSITIONAL_NAMES, IN),
     (I.inbound_conform_append, IS.INBOUND_CONFORM_APPEND, IN),
+    (I.member_master, IS.MEMBER_MASTER, IN),
     (T.local_time_sessions, TS.LOCAL_TIME_SESSIONS, LT),
     (T.local_hour_counts, TS.LOCAL_HOUR_COUNTS, LT),
     (T.ntz_roundtrip, TS.NTZ_ROUNDTRIP, LT),

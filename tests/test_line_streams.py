@@ -9,13 +9,13 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import stream_model as M
 from compare import spark_rows
 from eventframe.plans import line_streams as LS
-from eventframe.plans.line_feed import line_session_counts_batch
 from eventframe.sources.event_log import read_line_feed
 from eventframe.streaming import replay
 from eventframe.workspace import fresh_dir
@@ -93,14 +93,53 @@ def test_each_session_is_stored_under_the_batch_that_closed_it(spark, feed):
     ]
 
 
+def test_each_batch_is_written_by_itself_with_the_watermark_spark_used(spark, feed):
+    lines, hourly = feed
+    root = fresh_dir(spark, "by_batch")
+    stored = LS.sessions_by_batch(lines, root)
+    folders = {file.split("/")[-2] for file in stored.inputFiles()}
+    assert len(folders) == stored.select("batch_start").distinct().count() > 5
+    used = [r.watermark.replace(tzinfo=dt.timezone.utc) for r in replay.used_watermarks(spark, root).orderBy("batch").collect()]
+    assert used == M.watermarks(hourly, SESSION_DELAY)
+
+
+def test_short_and_empty_feeds(spark, feed):
+    lines, hourly = feed
+    first = lines.where(F.col("received_at") < F.lit(hourly[0][0] + dt.timedelta(hours=1)))
+    for stop_after in (None, 0, 1):
+        got = LS.replay_sessions(first, stop_after=stop_after).select(*LS.SESSION_COLUMNS)
+        assert _utc(spark_rows(got)) == sorted(M.sessions(hourly[:1], GAP, SESSION_DELAY), key=repr)
+    folder = fresh_dir(spark, "empty_feed")
+    lines.limit(0).write.parquet(f"{folder}/line_feed.parquet")
+    for job in (
+        LS.line_sessions_stream,
+        LS.line_sessions_restart,
+        LS.line_sessions_continuous,
+        LS.line_sessions_live,
+        LS.stream_tumbling_counts,
+        LS.session_batches_sink,
+        LS.watermark_report,
+        LS.late_lines,
+        LS.stream_line_parse,
+        LS.quarantined_lines,
+    ):
+        assert job(spark, folder).collect() == []
+
+
+@pytest.mark.parametrize("value", [-5, 3, 4, 10, 11, 40])
+def test_binary_search_finds_the_first_mark_reached(spark, value):
+    marks = np.array([3, 3, 4, 10, 10, 10, 12, 40])
+    assert spark.range(1).select(replay.first_reaching(marks, F.lit(value))).first()[0] == np.searchsorted(marks, value)
+
+
 def test_landing_goes_on_where_it_stopped(spark, sf0001):
     lines = read_line_feed(spark, f"{sf0001}/line_feed.parquet")
     root, folder = fresh_dir(spark, "landed"), fresh_dir(spark, "arriving")
     for half in (0, 1):
         lines.where(F.col("line_id") % 2 == half).write.mode("append").parquet(folder)
         landed = LS.land_lines(spark, folder, root)
-    expected = [r[0] for r in lines.collect() if M.parse_line(r[2])[1] is not None]
-    assert sorted(r[0] for r in landed.collect()) == sorted(expected)
+    expected = [(r[0], M.parse_line(r[2])[1] is None) for r in lines.collect()]
+    assert sorted((r.line_id, r.rejected) for r in landed.collect()) == sorted(expected)
 
 
 def test_late_lines_match_model(spark, sf0001):
@@ -109,10 +148,16 @@ def test_late_lines_match_model(spark, sf0001):
     assert _utc(spark_rows(LS.late_lines(spark, sf0001))) == sorted(M.late_lines(hourly, GAP, SESSION_DELAY), key=repr)
 
 
-def test_live_run_writes_sessions_while_lines_arrive(spark, sf0001):
+def test_live_run_closes_sessions_as_the_watermark_passes(spark, sf0001):
+    lines = read_line_feed(spark, f"{sf0001}/line_feed.parquet")
+    parts: list[list] = [[] for _ in range(LS.LIVE_PARTS)]
+    for row in lines.withColumn("part", LS.arrival_part(lines, LS.LIVE_PARTS)).collect():
+        key, time = M.parse_line(row.value)
+        if time is not None:
+            parts[row.part].append((row.line_id, key, time))
     live = LS.line_sessions_live(spark, sf0001, trigger="1 second")
-    lines = line_session_counts_batch(spark, sf0001).agg(F.sum("n")).first()[0]
-    assert 0 < live.agg(F.sum("n")).first()[0] <= lines
+    expected = M.sessions([(None, part) for part in parts], GAP, SESSION_DELAY)
+    assert len(expected) > 50 and _utc(spark_rows(live)) == sorted(expected, key=repr)
 
 
 def test_last_seen_from_text_files_arriving_in_turn(spark):

@@ -92,7 +92,7 @@ def test_session_boundary_one_microsecond(spark):
 
 @pytest.mark.parametrize("gap_seconds", [60, 300, 7200])
 def test_sessionize_equals_session_window(spark, sf001, gap_seconds):
-    ev = E._events(spark, sf001)
+    ev = E.log_events(spark, sf001)
     ours = sessionize(ev, "event_id", "event_time", gap_seconds)
     builtin = ev.groupBy("event_id", F.session_window("event_time", f"{gap_seconds} seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("n")
@@ -132,7 +132,7 @@ def test_sessions_of_a_key_never_overlap(spark, sf001):
 
 
 def test_gap_profile_law(spark, sf001):
-    ev = E._events(spark, sf001)
+    ev = E.log_events(spark, sf001)
     keys = ev.select("event_id").distinct().count()
     assert previous_event_gaps(ev, "event_id", "event_time").count() == ev.count() - keys
     assert E.gap_profile(spark, sf001).agg(F.sum("n")).first()[0] == ev.count() - keys
@@ -215,7 +215,7 @@ def test_conform_is_idempotent(spark, sf001):
 
 
 def test_heavy_keys_bounds(spark, sf001):
-    ev = E._events(spark, sf001)
+    ev = E.log_events(spark, sf001)
     total = ev.count()
     exact = {r[0]: r[1] for r in ev.groupBy("event_id").count().collect() if r[0] is not None}
     est = {r[0]: r[1] for r in heavy_keys(ev, "event_id").collect()}
