@@ -9,10 +9,11 @@ which prove the child to be part of the tree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventframe.llm.corpus import settle
+from eventframe.operators.numbering import number_rows
 
 FANOUT = 16
 ADDED = ["subroot", "root", "siblings"]
@@ -29,22 +30,8 @@ def leaf_digest(*values: Column | str) -> Column:
 
 
 def _placed(leaves: DataFrame, *order: str) -> DataFrame:
-    """``leaves`` with ``at``, their place in their tree from 0, and ``width``, the leaves of that tree.
-
-    Rows are dealt by ranges of tree and order, so a large tree is spread over
-    many tasks.  Each range numbers its own rows and adds those of the ranges
-    before it.
-    """
-    ranged = leaves.repartitionByRange("tree", *order).withColumn("range", F.spark_partition_id())
-    ranged = settle(ranged, "ordered_leaves")
-    tree = Window.partitionBy("tree")
-    ranges = (
-        ranged.groupBy("tree", "range")
-        .agg(F.count("*").alias("n"))
-        .select("tree", "range", (F.sum("n").over(tree.orderBy("range")) - F.col("n")).alias("before"), F.sum("n").over(tree).alias("width"))
-    )
-    place = F.row_number().over(Window.partitionBy("range", "tree").orderBy(*order)) - 1
-    return ranged.withColumn("place", place).join(ranges, ["tree", "range"]).withColumn("at", F.col("before") + F.col("place"))
+    """``leaves`` as nodes: ``at``, their place in their tree from 0, and ``width``, the leaves of that tree."""
+    return number_rows(leaves, order, ["tree"]).withColumnsRenamed({"place": "at", "total": "width"})
 
 
 def _grown(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:

@@ -4,7 +4,10 @@ Each partition packs its pieces best-fit decreasing and computes a lower bound
 on the sequences that any packing needs, from dual-feasible functions.  A
 partition that meets its bound is settled, but for its emptiest sequence.  The
 others keep their fullest sequences and give up the rest.  The pieces given up
-meet in fewer partitions and are packed again.
+meet in fewer partitions and are packed again.  What ends up in one partition is
+packed in other orders too, until it meets its bound or the tries are used up.
+
+Only lengths are packed.  The pieces themselves join their places at the end.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ LENGTH = 2048
 SEPARATOR = 0  # the id after each document
 LANE = 20_000  # pieces packed together
 ROUNDS = 5
+TRIES = 500
+PLACED = 400_000  # pieces placed in all tries together
 
 # How the byte-level vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,6 +54,22 @@ def _encoder(path: str):
     return tiktoken.Encoding("stored", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _library(path: str):
+    """The tokenizers library on the same vocabulary: slower, but without a limit on runs of white space."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The token ids of a text by the vocabulary file ``path``."""
+    try:
+        return _encoder(path).encode(text, allowed_special="all")
+    except ValueError:  # a million white-space characters in a row are too many for its pattern
+        return _library(path).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, length: int = LENGTH) -> DataFrame:
     """The token ids of every row of ``docs`` (``doc_id``, ``text``) and a separator, cut into pieces.
 
@@ -61,14 +82,14 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, length: int = L
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
         for batch in batches:
             column = batch.column("text")
             for first, last, _, _ in text_slices(column):
                 rows: list[tuple[int, int, int, int]] = []
                 ids: list[bytes] = []
                 for row, text in enumerate(column.slice(first, last - first).to_pylist(), first):
-                    tokens = np.array([*encoder.encode(text or "", allowed_special="all"), SEPARATOR], dtype="<u4")
+                    tokens = np.array([*token_ids(text or "", path), SEPARATOR], dtype="<u4")
                     at, piece = 0, 0
                     size = (len(tokens) - 1) % length + 1
                     while at < len(tokens):
@@ -109,17 +130,20 @@ def least_sequences(lengths: np.ndarray, capacity: int = LENGTH) -> int:
     return best
 
 
-def best_fit_decreasing(lengths: np.ndarray, capacity: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def best_fit_decreasing(
+    lengths: np.ndarray, capacity: int = LENGTH, order: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequence and offset of each piece, and the room left in each sequence.
 
-    The longest pieces go first, each to the fullest sequence with room for it.
+    The longest pieces go first, unless ``order`` says otherwise, each to the
+    fullest sequence with room for it.
     """
     sequence = np.zeros(len(lengths), dtype=np.int64)
     offset = np.zeros(len(lengths), dtype=np.int64)
     with_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = 0  # bit r is set if a sequence with room r exists
     left: list[int] = []
-    for i in np.argsort(-lengths, kind="stable").tolist():
+    for i in (np.argsort(-lengths, kind="stable") if order is None else order).tolist():
         size = int(lengths[i])
         fitting = rooms >> size
         if fitting:
@@ -138,12 +162,26 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int = LENGTH) -> tuple[np
     return sequence, offset, np.array(left, dtype=np.int64)
 
 
+def repacked(lengths: np.ndarray, capacity: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`best_fit_decreasing`, trying nearly decreasing orders too while the lower bound isn't met."""
+    best = best_fit_decreasing(lengths, capacity)
+    random = np.random.default_rng(len(lengths))
+    bound = least_sequences(lengths, capacity) if len(lengths) else 0
+    tries = min(TRIES, PLACED // max(1, len(lengths)))
+    for i in range(tries):
+        if len(best[2]) == bound:
+            break
+        noise = random.uniform(1 - (i + 1) / (2 * tries), 1, len(lengths))
+        best = min(best, best_fit_decreasing(lengths, capacity, np.argsort(-lengths * noise, kind="stable")), key=lambda p: len(p[2]))
+    return best
+
+
 def _lane_packer(capacity: int, turn: int, last: bool):
     """Packs the pieces of one lane and marks those whose sequence is final."""
 
     def pack(rows: pa.Table) -> pa.Table:
         lengths = rows.column("length").to_numpy()
-        sequence, offset, left = best_fit_decreasing(lengths, capacity)
+        sequence, offset, left = (repacked if last else best_fit_decreasing)(lengths, capacity)
         if last:
             settled = np.ones(len(left), dtype=bool)
         elif len(left) == least_sequences(lengths, capacity):
@@ -153,42 +191,39 @@ def _lane_packer(capacity: int, turn: int, last: bool):
         number = (turn << 56) + (rows.column("lane")[0].as_py() << 24) + sequence
         for name, values in (("sequence_id", number), ("offset", offset), ("settled", settled[sequence])):
             rows = rows.append_column(name, pa.array(values))
-        return rows
+        return rows.drop_columns(["lane"])
 
     return pack
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = LENGTH) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = LENGTH, lane: int = LANE) -> DataFrame:
     """Give every row of ``pieces`` (``length`` from 1 to ``capacity``) a place in a sequence.
 
     Returns the rows with ``sequence_id`` and ``offset``; the pieces of a
     sequence follow one another from offset 0 without gaps.  Equal rows get a
-    place each.  Columns named ``row``, ``lane``, ``sequence_id``, ``offset`` or
-    ``settled`` are replaced.
+    place each.  About ``lane`` pieces are packed together.  Columns named
+    ``row``, ``sequence_id`` or ``offset`` are replaced.
     """
-    own = [c for c in pieces.columns if c not in ("row", "lane", "sequence_id", "offset", "settled")]
-    waiting = settle(pieces.select(*own).withColumn("row", F.monotonically_increasing_id()), "pieces")
-    schema = waiting.schema.simpleString()[len("struct<") : -1]
+    own = [c for c in pieces.columns if c not in ("row", "sequence_id", "offset")]
+    stored = settle(pieces.select(*own).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    waiting = stored.select("row", F.col("length").cast("long").alias("length"))
     done: list[DataFrame] = []
     for turn in range(ROUNDS):
-        count = waiting.count()
-        lanes = 1 + count // LANE
+        lanes = 1 + waiting.count() // lane
         last = lanes == 1 or turn == ROUNDS - 1
-
         packed = settle(
             waiting.withColumn("lane", F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(lanes)))
             .groupBy("lane")
             .applyInArrow(
-                _lane_packer(capacity, turn, last),
-                f"{schema},lane:bigint,sequence_id:bigint,offset:bigint,settled:boolean",
+                _lane_packer(capacity, turn, last), "row long, length long, sequence_id long, offset long, settled boolean"
             ),
             "packed",
         )
-        done.append(packed.where("settled").select(*own, "sequence_id", "offset"))
+        done.append(packed.where("settled").select("row", "sequence_id", "offset"))
         if last:
             break
-        waiting = packed.where("not settled").drop("lane", "sequence_id", "offset", "settled")
-    return reduce(DataFrame.unionByName, done)
+        waiting = packed.where("not settled").select("row", "length")
+    return stored.join(reduce(DataFrame.unionByName, done), "row").select(*own, "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventframe.llm.corpus import read_table, settle
+from eventframe.llm.corpus import one_per_id, read_table, settle
 
 PIVOTS = 256
 PLACES = 32  # nearest pivots that represent a vector
 RERANKED = 0.3  # share of each block whose similarity is computed exactly
-LEAST_RERANKED = 256
 BLOCK = 4096  # vectors, or queries, in a block
 
 
@@ -52,9 +51,10 @@ def build_index(vectors: DataFrame, pivots: int = PIVOTS) -> DataFrame:
 
     The pivots, 256 at most, are the vectors whose ids hash lowest.  Vectors of
     another length than the most common one are left out, as are those without
-    an id.
+    an id.  Of rows that share an id, the one with the smallest vector counts.
     """
     good = vectors.select("vec_id", "vector").where(usable(F.col("vector")) & F.col("vec_id").isNotNull())
+    good = one_per_id(good, "vec_id")
     width = good.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     width = width.width if width else 0
     good = good.where(F.size("vector") == width)
@@ -82,7 +82,7 @@ def _search(nearest: int):
         order = np.argsort(pivot, kind="stable")
         posted, place = order // width, (order % width).astype(np.int32)
         starts = np.searchsorted(pivot[order], np.arange(257))
-        share = min(len(ids), max(LEAST_RERANKED, int(np.ceil(RERANKED * len(ids)))))
+        share = min(len(ids), int(np.ceil(RERANKED * len(ids))) + nearest + 1)  # the query itself may be among them
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for query_id, query, own in zip(
             queries.column("vec_id").to_pylist(),

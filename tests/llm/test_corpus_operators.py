@@ -130,6 +130,51 @@ def test_packing_keeps_every_token_once(docs, rows):
     assert packing.least_sequences(np.array([r.length for r in placed]), 512) <= len(sequences)
 
 
+def test_packing_over_several_lanes_stays_near_the_bound(spark):
+    lengths = [int(x) for x in np.append(random.integers(1, 400, 3000), random.integers(300, 513, 600))]
+    pieces = spark.createDataFrame([(i, x, "x") for i, x in enumerate(lengths)], "row long, length int, lane string")
+    placed = packing.pack_pieces(pieces, 512, lane=300).collect()
+    assert sorted(r.length for r in placed) == sorted(lengths) and {r.lane for r in placed} == {"x"}
+    sequences: dict[int, list] = {}
+    for r in placed:
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for parts in sequences.values():
+        assert [offset for offset, _ in sorted(parts)] == [sum(n for _, n in sorted(parts)[:i]) for i in range(len(parts))]
+        assert sum(n for _, n in parts) <= 512
+    together = len(packing.best_fit_decreasing(np.array(lengths), 512)[2])
+    # Each of the dozen lanes may end with a few sequences that only pieces of another lane would fill.
+    assert packing.least_sequences(np.array(lengths), 512) <= len(sequences) <= together + 36
+
+
+def _fewest(lengths: list[int], capacity: int) -> int:
+    """Sequences in an optimal packing, by trying all sets of pieces."""
+    best = {0: (1, 0)}  # pieces packed: sequences, tokens in the last one
+    for packed in range(1, 1 << len(lengths)):
+        options = []
+        for i, size in enumerate(lengths):
+            if packed >> i & 1:
+                count, filled = best[packed ^ 1 << i]
+                options.append((count, filled + size) if filled + size <= capacity else (count + 1, size))
+        best[packed] = min(options)
+    return best[len(best) - 1][0]
+
+
+def test_small_packings_are_nearly_always_optimal():
+    excess = []
+    for _ in range(60):
+        lengths = random.integers(5, 60, 10)
+        excess.append(len(packing.repacked(lengths, 64)[2]) - _fewest(lengths.tolist(), 64))
+    assert set(excess) <= {0, 1} and sum(excess) <= 3
+
+
+@pytest.mark.parametrize("text", [" " * 1_100_000 + "x", "a" + "\n \u3000" * 400_000])
+def test_very_long_white_space_is_encoded(text):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert packing.token_ids(text, path) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_lower_bound_never_exceeds_a_packing():
     for _ in range(200):
         lengths = random.integers(1, 65, random.integers(1, 40))
@@ -238,6 +283,8 @@ def test_nearest_neighbours(spark):
         assert all(abs(r.score - unit[q] @ unit[r.vec_id]) < 1e-12 for r in own)
         found += len({r.vec_id for r in own} & set(np.argsort(-(unit @ unit[q]), kind="stable")[1:6].tolist()))
     assert found >= 0.9 * 150
+    twice = permutation_index.build_index(table.where("vec_id < 40").union(table.where("vec_id < 20")))
+    assert [r.vec_id for r in twice.orderBy("vec_id").collect()] == list(range(40))
     few = permutation_index.build_index(table.where("vec_id < 3"))
     assert permutation_index.nearest_neighbours(few, few).count() == 6
 
