@@ -7,10 +7,9 @@ columns they were given.  Run it with ``run(spark, data_dir)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventframe.llm import near_dedup, packing, quality_classifier, quality_rules
-from eventframe.llm.corpus import read_table, settle
+from eventframe.llm.corpus import one_per_id, read_table, settle
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,18 +28,19 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
-    Rows that repeat an id are one document, of which one row stays.  Rows
-    without an id all stay.
+    Rows that repeat an id are one document.  The smallest of them stays, compared
+    column by column.  Rows without an id all stay.
     """
-    dropped = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    numbered = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return numbered.unionByName(docs.where("doc_id is null"))
+    dropped = settle(near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct(), "dropped")
+    return one_per_id(docs.join(dropped, "doc_id", "left_anti").select(docs.columns), "doc_id")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of fixed length."""
-    pieces = packing.token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack_pieces(pieces)
+    """Training sequences of fixed length: the token ids of every document in their place.
+
+    The pieces of a sequence, put together by ``offset``, are its token ids.
+    """
+    return packing.pack_pieces(packing.token_pieces(docs))
 
 
 STAGES = [
