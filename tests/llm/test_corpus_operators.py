@@ -216,6 +216,23 @@ def test_text_quoting_every_notice_gets_every_label(spark):
     assert (set(got.labels.split(",")), got.base_labels, got.score) == (expected, "cc-by,gpl", 1.0)
 
 
+def test_many_notices_make_the_same_plan(spark):
+    # Made-up notices, some sharing all but one word, and texts that quote them whole, in part and broken up.
+    notices = [(f"l{i}", f"this made up notice number {i} covers {_prose(12)}", f"notice number {i}") for i in range(500)]
+    notices.append(("none", "a notice without its phrase", "another phrase"))
+    texts = [f"{_prose(30)} {notice} {_prose(5)}" for _, notice, _ in notices[:40]]
+    texts += [notices[7][1].rsplit(" ", 9)[0], notices[8][1].replace("number", "number x"), " ".join(n for _, n, _ in notices[:3])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def scan(known):
+        return license_scan.scan_licences(docs, spark.createDataFrame(known, "label string, notice string, phrase string"))
+
+    many = scan(notices)
+    assert {r.doc_id: r.labels for r in many.collect()} == {**{i: f"l{i}" for i in range(40)}, 40: "l7", 41: "", 42: "l0,l1,l2"}
+    plans = [re.findall(r"[*+:\- ]*(\w+)", line)[0] for frame in (many, scan(notices[:5])) for line in frame._jdf.queryExecution().optimizedPlan().toString().splitlines()]
+    assert plans[: len(plans) // 2] == plans[len(plans) // 2 :]
+
+
 def test_rule_measurements_and_ablations(docs, rows):
     expected = []
     for i, text in rows:
