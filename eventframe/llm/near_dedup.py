@@ -6,12 +6,15 @@
 2. Each bucket points its members to its smallest one.  The connected groups
    of these pointers hold every pair of documents that share a bucket, without
    a list of pairs.
-3. The groups are dealt out in cells of bounded size (a large group as all
-   pairs of its blocks).  In a cell, signatures are compared a batch at a
-   time.  A pair is dropped as soon as the posterior probability that it is
-   similar enough falls below the accepted miss probability.  The survivors
-   are verified on their full shingle sets.
-4. Verified links make the components.
+3. Small groups are dealt out in cells of bounded size.  In a cell, signatures
+   are compared a batch at a time.  A pair is dropped as soon as the posterior
+   probability that it is similar enough falls below the accepted miss
+   probability.  The survivors are verified on their full shingle sets.
+4. In a large group, each text is first verified against the one it shares most
+   buckets with, which joins most true copies.  Buckets that still hold texts not
+   joined yet are compared by stored signatures.  Only texts with a surviving
+   pair are fetched, and meet in cells as above.
+5. Verified links make the components.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventframe.llm.components import connected_components
@@ -31,7 +34,10 @@ from eventframe.llm.words import shingle_set, text_slices, word_hashes
 BAND_ROWS = 6  # signature values per band
 MISS = 1e-6  # accepted probability of missing a pair at the threshold
 STEP = 32  # signature values compared before each decision
-CELL = 256  # documents per block of a cell
+CELL = 256  # texts per block of a cell
+CELL_SHINGLES = 1 << 21  # shingles per block of a cell, for long texts
+SCREENED = 4 * STEP  # signature values stored, a byte each, to compare the members of large groups
+SCREENED_CELLS = 4  # blocks of texts whose signatures make one block
 
 
 def band_count(similarity: float, rows: int = BAND_ROWS, miss: float = MISS) -> int:
@@ -73,7 +79,7 @@ def fewest_matches(similarity: float, size: int, miss: float = MISS) -> list[tup
 
 def _sketches(size: int, similarity: float):
     bands = band_count(similarity)
-    minhash = MinHash(bands * BAND_ROWS)
+    minhash = MinHash(max(SCREENED, bands * BAND_ROWS))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.random.default_rng(11).integers(1, 1 << 62, (1, BAND_ROWS), dtype=np.uint64) * np.uint64(2)
@@ -85,12 +91,15 @@ def _sketches(size: int, similarity: float):
                 counts = np.zeros(last - first, dtype=np.int64)
                 digests = np.zeros((2, last - first), dtype=np.uint64)
                 keys = np.zeros((last - first, bands), dtype=np.uint64)
+                stored = [b""] * (last - first)
                 for i in range(last - first):
                     shingles = shingle_set(words[at[i] : at[i + 1]], size)
                     if len(shingles):
                         counts[i] = len(shingles)
                         digests[:, i] = shingles.sum(), (shingles * (shingles >> np.uint64(17))).sum()
-                        runs = minhash(shingles).reshape(bands, BAND_ROWS).astype(np.uint64)
+                        signature = minhash(shingles)
+                        stored[i] = ((signature[:SCREENED] * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes()
+                        runs = signature[: bands * BAND_ROWS].reshape(bands, BAND_ROWS).astype(np.uint64)
                         keys[i] = (runs * weights).sum(axis=1) * np.uint64(0xD6E8FEB86659FD93) + salt
                 ends = np.arange(last - first + 1, dtype=np.int32) * bands
                 yield pa.RecordBatch.from_arrays(
@@ -99,8 +108,9 @@ def _sketches(size: int, similarity: float):
                         pa.array(counts),
                         *(pa.array(x.view(np.int64)) for x in digests),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64))),
+                        pa.array(stored, type=pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"],
                 )
 
     return sketch
@@ -108,18 +118,22 @@ def _sketches(size: int, similarity: float):
 
 def _pairs_left(signatures: np.ndarray, rules: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (i < j) whose signatures leave the required similarity possible."""
-    count = len(signatures)
-    matches = np.zeros((count, count), dtype=np.uint16)
-    n, fewest = rules[0]
-    for k in range(n):
-        column = signatures[:, k]
-        matches += column[:, None] == column[None, :]
-    left, right = np.nonzero(np.triu(matches >= fewest, 1))
-    found = matches[left, right]
-    for (done, _), (n, fewest) in zip(rules, rules[1:], strict=False):
-        found = found + (signatures[left, done:n] == signatures[right, done:n]).sum(axis=1)
-        kept = found >= fewest
-        left, right, found = left[kept], right[kept], found[kept]
+    pairs = [np.zeros((2, 0), dtype=np.int64)]
+    columns = np.ascontiguousarray(signatures.T)
+    for at in range(0, len(signatures), CELL):
+        n, fewest = rules[0]
+        matches = np.zeros((min(CELL, len(signatures) - at), len(signatures) - at), dtype=np.uint8)
+        for column in columns[:n, at:]:
+            matches += column[:CELL, None] == column[None, :]
+        left, right = np.nonzero(np.triu(matches >= fewest, 1))
+        found = matches[left, right].astype(np.int64)
+        left, right = left + at, right + at
+        for (done, _), (n, fewest) in zip(rules, rules[1:], strict=False):
+            found = found + (signatures[left, done:n] == signatures[right, done:n]).sum(axis=1)
+            kept = found >= fewest
+            left, right, found = left[kept], right[kept], found[kept]
+        pairs.append(np.stack([left, right]))
+    left, right = np.concatenate(pairs, axis=1)
     return left, right
 
 
@@ -162,7 +176,15 @@ def _verified(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, perce
             has[owner[a:b], column[a:b] - at] = 1
             overlap += has @ has.T
         common[pairs] = overlap[place[left[pairs]], place[right[pairs]]].astype(np.int64)
-    return 100 * common >= percent * (sizes[left] + sizes[right] - common)
+    return (common > 0) & (100 * common >= percent * (sizes[left] + sizes[right] - common))
+
+
+def _shingle_sets(texts: pa.ChunkedArray, size: int) -> list[np.ndarray]:
+    sets: list[np.ndarray] = []
+    for _, _, data, offsets in text_slices(texts):
+        words, at = word_hashes(data, offsets, lower=True)
+        sets += [shingle_set(words[a:b], size) for a, b in zip(at, at[1:], strict=False)]
+    return sets
 
 
 def _cell_links(size: int, percent: int):
@@ -171,10 +193,7 @@ def _cell_links(size: int, percent: int):
     rules = fewest_matches(percent / 100, len(minhash.factor))
 
     def links(cell: pa.Table) -> pa.Table:
-        sets: list[np.ndarray] = []
-        for _, _, data, offsets in text_slices(cell.column("text")):
-            words, at = word_hashes(data, offsets, lower=True)
-            sets += [shingle_set(words[a:b], size) for a, b in zip(at, at[1:], strict=False)]
+        sets = _shingle_sets(cell.column("text"), size)
         ids = cell.column("doc_id").to_numpy()
         left, right = _pairs_left(np.array([minhash(s) for s in sets]), rules)
         same = _verified(sets, left, right, percent)
@@ -185,7 +204,114 @@ def _cell_links(size: int, percent: int):
     return links
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def _head_links(size: int, percent: int):
+    """Links between texts and their heads; a row without ``head`` is a head's own text."""
+
+    def links(cell: pa.Table) -> pa.Table:
+        sets = _shingle_sets(cell.column("text"), size)
+        ids = cell.column("doc_id").to_numpy()
+        is_head = cell.column("head").is_null().to_numpy()
+        heads, members = np.flatnonzero(is_head), np.flatnonzero(~is_head)
+        heads = heads[np.argsort(ids[heads], kind="stable")]
+        wanted = cell.column("head").drop_null().to_numpy()
+        partners = heads[np.searchsorted(ids[heads], wanted)]
+        same = _verified(sets, members, partners, percent)
+        return pa.table({"a": ids[members[same]], "b": ids[partners[same]]})
+
+    return links
+
+
+def _screen(similarity: float):
+    """Members of a cell with a surviving partner they aren't joined to, and the blocks of texts where the two meet."""
+    rules = fewest_matches(similarity, SCREENED)
+
+    def screen(cell: pa.Table) -> pa.Table:
+        nodes, joined, large, block = (cell.column(c).to_numpy() for c in ("node", "joined", "large", "block"))
+        signatures = np.frombuffer(b"".join(cell.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, SCREENED)
+        left, right = _pairs_left(signatures, rules)
+        apart = (joined[left] != joined[right]) & (large[left] == large[right])
+        left, right = left[apart], right[apart]
+        i, j = np.minimum(block[left], block[right]), np.maximum(block[left], block[right])
+        member, i, j = np.unique(np.stack([np.append(left, right), np.append(i, i), np.append(j, j)]), axis=1)
+        return pa.table({"node": nodes[member], "large": large[member], "i": i.astype(np.int32), "j": j.astype(np.int32)})
+
+    return screen
+
+
+def _blocks(count: str, shingles: str, cell: int) -> Column:
+    """Blocks needed for ``count`` texts with ``shingles`` shingles in all."""
+    return F.greatest(F.ceil(F.col(count) / cell), F.ceil(F.col(shingles) / CELL_SHINGLES)).cast("int")
+
+
+def _large_group_cells(
+    texts: DataFrame, nodes: DataFrame, pointers: DataFrame, large: DataFrame, shingle_words: int, percent: int, cell: int
+) -> tuple[DataFrame, DataFrame]:
+    """Links to heads within large groups, and the cells in which the texts still apart have to meet.
+
+    ``large`` has ``node``, its group ``large`` and its ``block`` of texts there.
+    """
+    votes = pointers.join(large, F.col("a") == F.col("node"), "left_semi").groupBy("a", "b").count()
+    heads = votes.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("head"))
+    lengths = nodes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
+    followers = heads.join(lengths, F.col("a") == F.col("node")).select("node", "head", "n_shingles")
+    followers = settle(followers, "followers")
+    counts = followers.groupBy("head").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    counts = counts.select("head", _blocks("n", "shingles", cell).alias("parts"))
+    total = followers.agg(F.count("*").alias("n"), F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("shingles"))
+    shared = 1 + (total.select(_blocks("n", "shingles", cell).alias("n")).first().n or 0)
+    # A head with many followers has cells of its own; the others share some.
+    own = F.when(F.col("parts") > 1, F.col("head"))
+    place = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("node"), "parts")).otherwise(F.pmod(F.xxhash64("head"), F.lit(shared)))
+    places = F.when(F.col("parts") > 1, F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("head"), F.lit(shared)))
+    )
+    seats = followers.join(counts, "head").select("node", "head", own.alias("own"), place.alias("place"))
+    seats = seats.union(counts.select(F.col("head").alias("node"), F.lit(None).cast("long"), own, F.explode(places)))
+    seats = settle(seats, "seats")
+    links = settle(
+        likely_in(texts, "doc_id", seats, "node")
+        .join(seats, F.col("doc_id") == F.col("node"))
+        .select("doc_id", "text", "head", "own", "place")
+        .groupBy("own", "place")
+        .applyInArrow(_head_links(shingle_words, percent), "a long, b long"),
+        "head_links",
+    )
+    joined = connected_components(links).withColumnRenamed("component", "joined")
+    members = settle(
+        large.join(joined, "node", "left").select("node", "large", "block", F.coalesce("joined", "node").alias("joined")),
+        "members",
+    )
+    posted = nodes.join(members, "node").select(members["*"], "signature", F.explode("bands").alias("bucket"))
+    open_buckets = (
+        posted.groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.min("joined").alias("low"), F.max("joined").alias("high"))
+        .where("low <> high")
+        .select("bucket", F.ceil(F.col("n") / (SCREENED_CELLS * cell)).cast("int").alias("parts"), "n")
+    )
+    open_buckets = settle(open_buckets, "open_buckets")
+    shared = 1 + (open_buckets.where("parts = 1").agg(F.sum("n")).first()[0] or 0) // (SCREENED_CELLS * cell)
+    part = F.pmod(F.xxhash64("node"), "parts").cast("int")
+    meetings = F.when(
+        F.col("parts") > 1,
+        F.transform(
+            F.sequence(F.lit(0), F.col("parts") - 1),
+            lambda other: F.struct(F.least(part, other).alias("i"), F.greatest(part, other).alias("j")),
+        ),
+    ).otherwise(
+        F.array(F.struct(F.pmod(F.xxhash64("bucket"), F.lit(shared)).cast("int").alias("i"), F.lit(-1).alias("j")))
+    )
+    cells = (
+        posted.join(open_buckets, "bucket")
+        .withColumn("own", F.when(F.col("parts") > 1, F.col("bucket")))
+        .select("node", "large", "block", "joined", "signature", "own", F.inline(meetings).alias("own_i", "own_j"))
+        .groupBy("own", "own_i", "own_j")
+        .applyInArrow(_screen(percent / 100), "node long, large long, i int, j int")
+        .distinct()
+    )
+    return links, cells
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, cell: int = CELL) -> DataFrame:
     """The component of near-duplicates each row of ``docs`` (``doc_id``, ``text``) belongs to.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased.
@@ -197,54 +323,57 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     A null, empty or blank text has no shingles and no links.  Rows that repeat
     a ``doc_id`` are one document, linked by any of its texts.  Rows with a null
     ``doc_id`` take no part: null component, kept.
+
+    ``cell`` is the number of texts that meet in one task as a block.  It changes
+    memory and speed, not the result.
     """
     sketches = settle(
         docs.select("doc_id", "text").mapInArrow(
             _sketches(shingle_words, percent / 100),
-            "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>",
+            "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary",
         ),
         "sketches",
     )
     named = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
-    buckets = (
-        named.join(sets, ["set_a", "set_b"])
-        .where("doc_id = node")
-        .select("node", F.explode("bands").alias("bucket"))
+    nodes = settle(
+        named.join(sets, ["set_a", "set_b"]).where("doc_id = node").select("node", "n_shingles", "bands", "signature"), "nodes"
     )
+    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head <> last")
     pointers = buckets.join(heads, "bucket").where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b"))
-    groups = settle(connected_components(pointers), "groups")
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    small = sizes.where(F.col("n") <= CELL).agg(F.sum("n")).first()[0] or 0
-    blocks = F.ceil(F.col("n") / CELL).cast("int")
-    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    cells = groups.join(sizes, "component").select(
-        "node",
-        F.when(F.col("n") > CELL, F.col("component")).alias("large"),
-        F.explode(
-            F.when(
-                F.col("n") > CELL,
-                F.transform(
-                    F.sequence(F.lit(0), blocks - 1),
-                    lambda other: F.struct(F.least(block, other).alias("i"), F.greatest(block, other).alias("j")),
-                ),
-            ).otherwise(
-                F.array(
-                    F.struct(
-                        F.pmod(F.xxhash64("component"), F.lit(1 + small // CELL)).cast("int").alias("i"),
-                        F.lit(-1).alias("j"),
-                    )
-                )
-            )
-        ).alias("cell"),
+    pointers = settle(pointers, "pointers")
+    groups = connected_components(pointers)
+    groups = groups.join(nodes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles")), "node")
+    groups = settle(groups, "groups")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    sizes = settle(sizes.withColumn("blocks", _blocks("n", "shingles", cell)), "group_sizes")
+    small = sizes.where("blocks = 1").agg(F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
+    shared = 1 + (small.select(_blocks("n", "shingles", cell).alias("n")).first().n or 0)
+    placed = groups.join(sizes.select("component", "blocks"), "component")
+    large = placed.where("blocks > 1").select(
+        "node", F.col("component").alias("large"), F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
+    )
+    texts = docs.select("doc_id", "text")
+    head_links, large_cells = _large_group_cells(texts, nodes, pointers, large, shingle_words, percent, cell)
+    cells = settle(
+        placed.where("blocks = 1")
+        .select(
+            "node",
+            F.lit(None).cast("long").alias("large"),
+            F.pmod(F.xxhash64("component"), F.lit(shared)).cast("int").alias("i"),
+            F.lit(-1).alias("j"),
+        )
+        .union(large_cells),
+        "cells",
     )
     links = (
-        likely_in(docs.select("doc_id", "text"), "doc_id", groups, "node")
+        likely_in(texts, "doc_id", cells, "node")
         .join(cells, F.col("doc_id") == F.col("node"))
-        .select("doc_id", "text", "large", "cell.i", "cell.j")
+        .select("doc_id", "text", "large", "i", "j")
         .groupBy("large", "i", "j")
         .applyInArrow(_cell_links(shingle_words, percent), "a long, b long")
+        .union(head_links)
     )
     components = connected_components(links)
     # Equal sets share the node's component; ids with several texts tie their nodes together.

@@ -85,8 +85,8 @@ def test_minimax_cuts_match_brute_force(spark):
         assert max(loads.values()) == best
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_match_all_pairs(docs, rows, size, percent):
+def _smallest_reachable(rows, size: int, percent: int) -> dict[int, int]:
+    """Each id's component of near-duplicates, by comparing all pairs of texts."""
     sets: dict[int, list[frozenset]] = {}
     for i, text in rows:
         words = (text or "").encode().lower().split()
@@ -98,6 +98,12 @@ def test_near_duplicates_match_all_pairs(docs, rows, size, percent):
         if any(x and y and 100 * len(x & y) >= percent * len(x | y) for x in sets[a] for y in sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
+    return group
+
+
+@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
+def test_near_duplicates_match_all_pairs(docs, rows, size, percent):
+    group = _smallest_reachable(rows, size, percent)
     got = near_dedup.near_duplicates(docs, size, percent).collect()
     assert len(got) == len(rows)
     for r in got:
@@ -106,6 +112,30 @@ def test_near_duplicates_match_all_pairs(docs, rows, size, percent):
     assert len({group[i] for i in range(5)}) == 1
 
 
+def test_near_duplicates_in_groups_larger_than_a_cell(spark):
+    form = _prose(200)
+    texts = [f"{form} {_prose(int(n))}" for n in random.integers(15, 90, 150)]  # look alike, some too much
+    drifting = _prose(150).split()
+    for _ in range(80):  # each one close to the one before, the ends far apart
+        drifting[int(random.integers(150))] = "changed"
+        texts.append(" ".join(drifting))
+    original = _prose(150).split()
+    texts.append(" ".join(original))
+    for _ in range(60):  # copies close to the original, but not to each other
+        copy = list(original)
+        for at in random.integers(0, 150, 3):
+            copy[at] = "other" + str(random.integers(1000))
+        texts.append(" ".join(copy))
+    order = [int(i) for i in random.permutation(len(texts))]
+    rows = [*zip(order, texts, strict=True), (order[0], texts[-1]), (order[1], ""), (order[2], None), (order[3], texts[3])]
+    group = _smallest_reachable(rows, 3, 85)
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    for cell in (8, 50):
+        got = near_dedup.near_duplicates(frame, 3, 85, cell).collect()
+        assert len(got) == len(rows) and {r.doc_id: r.component_id for r in got} == group
+    assert 5 < len(set(group.values())) < len(group) - 100
+
+
 def test_packing_keeps_every_token_once(docs, rows):
     from tokenizers import Tokenizer
 
