@@ -304,6 +304,8 @@ def _large_group_cells(
         posted.join(open_buckets, "bucket")
         .withColumn("own", F.when(F.col("parts") > 1, F.col("bucket")))
         .select("node", "large", "block", "joined", "signature", "own", F.inline(meetings).alias("own_i", "own_j"))
+        # Small rows, much work: a stated number of partitions keeps Spark from merging them into few tasks.
+        .repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "own", "own_i", "own_j")
         .groupBy("own", "own_i", "own_j")
         .applyInArrow(_screen(percent / 100), "node long, large long, i int, j int")
         .distinct()
