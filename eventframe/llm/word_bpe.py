@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from eventframe.llm.corpus import read_table
 from eventframe.llm.words import text_slices
@@ -51,6 +52,8 @@ class WordBpe(dict):
         self.special = {token["content"]: token["id"] for token in stored["added_tokens"]}
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         names = vocab | self.special
+        library = Tokenizer.from_file(path)
+        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.names = [""] * (max(names.values()) + 1)
         for name, i in names.items():
             self.names[i] = name
@@ -109,6 +112,10 @@ class WordBpe(dict):
                 out.append(np.int32(self.special[part]).tobytes())
                 continue
             if not part.isascii():
+                if "Cn" in map(unicodedata.category, set(part)):  # perhaps letters newer than Python's Unicode tables
+                    part = self.normalizer.normalize_str(part)
+                    out += (np.array(self.merged(part[a:b]), dtype=np.int32).tobytes() for _, (a, b) in self.splitter.pre_tokenize_str(part))
+                    continue
                 part = unicodedata.normalize("NFC", part).translate(FINAL_SIGMA)
             out += map(self.__getitem__, WHITE_SPACE.sub(" ", part).lower().split(" "))
         return b"".join(out)

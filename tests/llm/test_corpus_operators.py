@@ -223,6 +223,16 @@ def test_word_bpe_equals_the_tokenizers_library(docs, rows):
     assert sorted(word_bpe.encode_and_decode(docs).collect(), key=_key) == sorted(expected, key=_key)
 
 
+def test_word_bpe_agrees_on_every_code_point():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ours, theirs = word_bpe.WordBpe(path), Tokenizer.from_file(path)
+    texts = [f"It{chr(c)}s a{chr(c)} 1" for c in range(0x32400) if not 0xD800 <= c < 0xE000]
+    for text, found in zip(texts, theirs.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(ours.encode(text), np.int32).tolist() == found.ids, ascii(text)
+
+
 def test_licence_phrases_and_notices(docs, rows):
     lower = str.maketrans(license_scan.UPPER, license_scan.LOWER)
     expected = []
