@@ -79,7 +79,7 @@ def replay_sessions(
         )
         if by_batch:
             sessions = sessions.withColumn("batch_start", _closing_hour(hours))
-        closed = run_to_end(spark, sessions, root, look_ahead, "batch_start" if by_batch else None)
+        closed = run_to_end(spark, sessions, root, files, look_ahead, "batch_start" if by_batch else None)
     return closed
 
 
@@ -102,7 +102,7 @@ def replay_windows(lines: DataFrame, size: str, slide: str | None = None) -> Dat
         .agg(F.count("*").alias("n"))
         .select("session_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
     )
-    return run_to_end(spark, counts, root)
+    return run_to_end(spark, counts, root, files)
 
 
 def line_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

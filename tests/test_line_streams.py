@@ -61,6 +61,17 @@ def test_state_is_spread_as_the_session_says(spark, feed, monkeypatch):
     assert sorted(p.name for p in Path(root, "checkpoint/state/0").iterdir() if p.name.isdigit()) == ["0", "1", "2"]
 
 
+def test_small_hours_get_one_state_partition_and_settings_are_put_back(spark, feed):
+    lines, _ = feed
+    few = lines.where(F.col("received_at") < F.lit(dt.datetime(2025, 3, 3, 4, tzinfo=dt.timezone.utc)))
+    before = dict(spark.conf.getAll)
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    closed = LS.replay_sessions(few)
+    assert dict(spark.conf.getAll) == before
+    root = closed.inputFiles()[0].removeprefix("file://").split("/output/")[0]
+    assert [p.name for p in Path(root, "checkpoint/state/0").iterdir() if p.name.isdigit()] == ["0"]
+
+
 def test_continuous_run_lags_one_batch(spark, feed):
     lines, hourly = feed
     got = LS.replay_sessions(lines, look_ahead=False).select(*LS.SESSION_COLUMNS)
