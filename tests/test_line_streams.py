@@ -72,6 +72,16 @@ def test_small_hours_get_one_state_partition_and_settings_are_put_back(spark, fe
     assert [p.name for p in Path(root, "checkpoint/state/0").iterdir() if p.name.isdigit()] == ["0"]
 
 
+def test_late_line_stays_out_of_a_session_that_is_not_late(spark):
+    # Lines made up for the test: b's first line is late in its hour, the second one follows within the gap and isn't.
+    rows = [(1, 10, "a  2025-03-03 10:30:00"), (2, 11, "b  2025-03-03 10:08:50"), (3, 11, "b  2025-03-03 10:09:30"), (4, 12, "a  2025-03-03 12:30:00")]
+    rows = [(i, dt.datetime(2025, 3, 3, hour, 40, tzinfo=dt.timezone.utc), value) for i, hour, value in rows]
+    lines = spark.createDataFrame(rows, "line_id long, received_at timestamp, value string").coalesce(1)
+    expected = sorted(M.sessions(M.batches(rows), GAP, SESSION_DELAY), key=repr)
+    assert [(r[0], r[3]) for r in expected] == [("a", 1), ("b", 1)]
+    assert _utc(spark_rows(LS.replay_sessions(lines).select(*LS.SESSION_COLUMNS))) == expected
+
+
 def test_continuous_run_lags_one_batch(spark, feed):
     lines, hourly = feed
     got = LS.replay_sessions(lines, look_ahead=False).select(*LS.SESSION_COLUMNS)
