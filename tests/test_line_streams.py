@@ -72,6 +72,19 @@ def test_small_hours_get_one_state_partition_and_settings_are_put_back(spark, fe
     assert [p.name for p in Path(root, "checkpoint/state/0").iterdir() if p.name.isdigit()] == ["0"]
 
 
+def test_small_hours_are_stored_without_side_files_and_counted_once(spark):
+    # Lines made up for the test.
+    rows = [(i, dt.datetime(2025, 3, 3, 9 + i, 40, tzinfo=dt.timezone.utc), f"a  2025-03-03 {9 + i:02}:30:00") for i in range(4)]
+    folder, root = fresh_dir(spark, "small_feed"), fresh_dir(spark, "small_hours")
+    spark.createDataFrame(rows, "line_id long, received_at timestamp, value string").write.parquet(folder)
+    lines = read_line_feed(spark, folder)
+    assert replay.arrival_hours(lines, LS.SESSION_WATERMARK).inputFiles() == []  # later steps don't go back to the feed
+    expected = sorted(M.sessions(M.batches(rows), GAP, SESSION_DELAY), key=repr)
+    assert len(expected) == 3 and _utc(spark_rows(LS.replay_sessions(lines, root=root).select(*LS.SESSION_COLUMNS))) == expected
+    written = [p for name in ("hours", "checkpoint", "output") for p in Path(root.removeprefix("file://"), name).rglob("*") if p.is_file()]
+    assert len(written) > 12 and not [p for p in written if p.suffix == ".crc"]
+
+
 def test_late_line_stays_out_of_a_session_that_is_not_late(spark):
     # Lines made up for the test: b's first line is late in its hour, the second one follows within the gap and isn't.
     rows = [(1, 10, "a  2025-03-03 10:30:00"), (2, 11, "b  2025-03-03 10:08:50"), (3, 11, "b  2025-03-03 10:09:30"), (4, 12, "a  2025-03-03 12:30:00")]
