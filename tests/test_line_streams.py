@@ -81,7 +81,7 @@ def test_small_hours_are_stored_without_side_files_and_counted_once(spark):
     assert replay.arrival_hours(lines, LS.SESSION_WATERMARK).inputFiles() == []  # later steps don't go back to the feed
     expected = sorted(M.sessions(M.batches(rows), GAP, SESSION_DELAY), key=repr)
     assert len(expected) == 3 and _utc(spark_rows(LS.replay_sessions(lines, root=root).select(*LS.SESSION_COLUMNS))) == expected
-    written = [p for name in ("hours", "checkpoint", "output") for p in Path(root.removeprefix("file://"), name).rglob("*") if p.is_file()]
+    written = [p for name in ("hours", "checkpoint", "output") for p in Path(root.split(":")[-1], name).rglob("*") if p.is_file()]
     assert len(written) > 12 and not [p for p in written if p.suffix == ".crc"]
 
 
