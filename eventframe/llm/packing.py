@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventframe.llm.corpus import read_table, settle
-from eventframe.llm.words import text_slices
+from eventframe.llm.words import SEGMENT, text_slices
 
 LENGTH = 2048
 SEPARATOR = 0  # the id after each document
@@ -85,7 +85,7 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, length: int = L
         path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
         for batch in batches:
             column = batch.column("text")
-            for first, last, _, _ in text_slices(column):
+            for first, last, _, _ in text_slices(column, SEGMENT):
                 rows: list[tuple[int, int, int, int]] = []
                 ids: list[bytes] = []
                 for row, text in enumerate(column.slice(first, last - first).to_pylist(), first):

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventframe.llm.corpus import read_table
-from eventframe.llm.words import text_slices, word_hashes
+from eventframe.llm.words import SEGMENT, text_slices, word_hashes
 
 FEATURE_BITS = 16
 REPEATS = 8  # indicators for how many words repeat the word before them
@@ -27,14 +27,22 @@ SAMPLE = 8000  # labelled texts that the model is fitted on, at most
 ACCEPT = 0.3  # score from which a text counts as good
 
 
+def trigram_numbers(data: np.ndarray) -> np.ndarray:
+    """The hashed number of the trigram at every byte.  Only a segment at a time is held in wider integers."""
+    numbers = np.empty(max(0, len(data) - 2), dtype=np.uint16)
+    for at in range(0, len(numbers), SEGMENT):
+        wide = data[at : at + SEGMENT + 2].astype(np.uint32)
+        grams = (wide[:-2] << np.uint32(16)) + (wide[1:-1] << np.uint32(8)) + wide[2:]
+        numbers[at : at + SEGMENT] = (grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - FEATURE_BITS)
+    return numbers
+
+
 def text_features(column: pa.Array) -> Iterator[np.ndarray]:
     """The indicators of each text of a string column, as sorted distinct numbers."""
     seen = np.zeros(FEATURES, dtype=bool)
-    for first, last, data, offsets in text_slices(column):
+    for first, last, data, offsets in text_slices(column, SEGMENT):
         words, at = word_hashes(data, offsets, lower=True)
-        wide = data.astype(np.uint32)
-        grams = (wide[:-2] << np.uint32(16)) + (wide[1:-1] << np.uint32(8)) + wide[2:]
-        grams = ((grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - FEATURE_BITS)).astype(np.int32)
+        grams = trigram_numbers(data)
         for i in range(last - first):
             seen[grams[offsets[i] : max(offsets[i], offsets[i + 1] - 2)]] = True
             own = words[at[i] : at[i + 1]]

@@ -48,8 +48,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Slices of a string column with at most about :data:`BATCH` bytes, or one longer text.
+def text_slices(column: pa.Array | pa.ChunkedArray, size: int = BATCH) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Slices of a string column with at most about ``size`` bytes, or one longer text.
 
     Yields first row, row after the last, the UTF-8 bytes, and the rows'
     offsets in them.  A null text is an empty one.
@@ -64,7 +64,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int,
     data = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BATCH, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
         last = min(last, len(column))
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last

@@ -9,11 +9,13 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -307,6 +309,18 @@ def test_classifier_tells_held_out_texts_apart(spark, docs, empty):
     assert untrained.score(np.array([1, 2])) == 0.5
 
 
+def test_indicators_of_many_texts_need_little_memory():
+    texts = pa.array([f"{i} {i} " + "some words of a text " * 200 for i in range(1500)])
+    tracemalloc.start()
+    try:
+        found = sum(len(features) > 0 for features in quality_classifier.text_features(texts))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == len(texts)
+    assert most < 2 * texts.nbytes
+
+
 def test_archive_gives_back_exact_records(spark):
     big = "<p>" + "x" * 200
     pages = [(1, "http://a/", big), (2, "http://b/\r\nWARC-Type: revisit", big), (3, None, None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"), (1, "http://a/", big)]
