@@ -2,12 +2,13 @@
 
 Jobs whose result depends on when lines arrive replay the stored feed, one
 micro-batch per UTC hour of arrival (see :mod:`eventframe.streaming.replay`).
-Each runs the one stream it needs, with a checkpoint and a Parquet sink of its
-own.  Jobs that only land lines take the feed in a few large batches.
+Each stream has a checkpoint and a Parquet sink of its own.  Jobs that only land lines take the feed in a few large batches.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,9 +28,11 @@ from eventframe.streaming.replay import (
     arrival_hour,
     arrival_hours,
     first_reaching,
+    run_all_to_end,
     run_to_end,
     stage_hours,
     staged_events,
+    stretches,
     used_watermarks,
     valid_time,
 )
@@ -92,17 +95,24 @@ def _closing_hour(hours: DataFrame) -> Column:
 
 
 def replay_windows(lines: DataFrame, size: str, slide: str | None = None) -> DataFrame:
-    """Final window counts per key of an hourly replay of ``lines``."""
+    """Final window counts per key of an hourly replay of ``lines``.
+
+    Long feeds are replayed in stretches, by streams that run side by side.
+    """
     spark = lines.sparkSession
     root = fresh_dir(spark, "line_windows")
-    files = stage_hours(lines, arrival_hours(lines, WINDOW_WATERMARK), f"{root}/hours")
-    counts = (
-        staged_events(spark, f"{root}/hours", files, WINDOW_WATERMARK)
-        .groupBy("session_id", F.window("event_time", size, slide).alias("w"))
-        .agg(F.count("*").alias("n"))
-        .select("session_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
-    )
-    return run_to_end(spark, counts, root, files)
+    streams, most_files = {}, 1
+    for i, (part, hours, watermark) in enumerate(stretches(lines, arrival_hours(lines, WINDOW_WATERMARK), size)):
+        files = stage_hours(part, hours, f"{root}/{i}/hours")
+        counts = (
+            staged_events(spark, f"{root}/{i}/hours", files, WINDOW_WATERMARK)
+            .groupBy("session_id", F.window("event_time", size, slide).alias("w"))
+            .agg(F.count("*").alias("n"))
+            .select("session_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
+        )
+        streams[f"{root}/{i}"] = counts if watermark is None else counts.where(F.col("window_end") > watermark)
+        most_files = max(most_files, files)
+    return reduce(DataFrame.unionByName, run_all_to_end(spark, streams, most_files))
 
 
 def line_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,15 @@ def test_windows_match_model(spark, feed, slide):
     assert _utc(spark_rows(got)) == sorted(M.windows(hourly, TEN, FIVE if slide else TEN, TEN), key=repr)
 
 
+@pytest.mark.parametrize("slide", [None, "5 minutes"])
+def test_windows_are_the_same_from_several_streams_at_once(spark, feed, monkeypatch, slide):
+    lines, hourly = feed
+    monkeypatch.setattr(replay, "LEAST_HOURS", 2)
+    got = LS.replay_windows(lines, "10 minutes", slide)
+    assert len({file.split("/output/")[0] for file in got.inputFiles()}) == replay.STREAMS
+    assert _utc(spark_rows(got)) == sorted(M.windows(hourly, TEN, FIVE if slide else TEN, TEN), key=repr)
+
+
 def test_each_session_is_stored_under_the_batch_that_closed_it(spark, feed):
     lines, hourly = feed
     hours = [hour for hour, _ in hourly]
