@@ -38,6 +38,12 @@ def _is_zone_free(df: DataFrame, ts: str) -> bool:
     return isinstance(df.schema[ts].dataType, TimestampNTZType)
 
 
+def slice_start(ts: Column | str, seconds: float, zone_free: bool = False) -> Column:
+    """Start of the slice of ``seconds`` that ``ts`` lies in, aligned to 1970-01-01 00:00, in microseconds."""
+    us = micros(ts, zone_free)
+    return us - F.pmod(us, F.lit(max(1, round(seconds * MICROS_PER_SECOND))))
+
+
 def time_slices(df: DataFrame, keys: str | Sequence[str], ts: str, seconds: float) -> DataFrame:
     """Events summed up per key and slice of ``seconds``, aligned to 1970-01-01 00:00.
 
@@ -45,11 +51,9 @@ def time_slices(df: DataFrame, keys: str | Sequence[str], ts: str, seconds: floa
     ``_last`` (first and last event time, in the type of ``ts``) and ``n``.
     Rows with a NULL time are left out.
     """
-    us = micros(ts, _is_zone_free(df, ts))
-    width = F.lit(max(1, round(seconds * MICROS_PER_SECOND)))
     return (
         df.where(F.col(ts).isNotNull())
-        .groupBy(*_keys(keys), (us - F.pmod(us, width)).alias("_slice"))
+        .groupBy(*_keys(keys), slice_start(ts, seconds, _is_zone_free(df, ts)).alias("_slice"))
         .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("n"))
     )
 
@@ -160,7 +164,36 @@ def session_changes(
     )
 
 
-def label_events(df: DataFrame, keys: str | Sequence[str], ts: str, gap_seconds: float) -> DataFrame:
+def _before_buckets(ends: DataFrame, gap: Column) -> DataFrame:
+    """What :func:`label_events` adds to the events of each key and bucket, given the last event of each.
+
+    ``_sessions`` is added to the number of a session in its bucket.  If the
+    bucket's first session began earlier, ``_open_start`` is its start and
+    ``_open_events`` the number of its events so far, else NULL and 0.
+    """
+    zone_free = _is_zone_free(ends, "_last")
+    by_time = Window.partitionBy("_key").orderBy("_bucket")
+    earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    linked = ends.select(
+        "*", F.lag("_last").over(by_time).alias("_previous_last"), F.coalesce(F.sum("_row").over(earlier), F.lit(0)).alias("_events")
+    )
+    goes_on = F.coalesce(micros("_first", zone_free) - micros("_previous_last", zone_free) <= gap, F.lit(False))
+    new = F.col("_s") - goes_on.cast("int")
+    # Starts only grow from bucket to bucket, so the largest is that of the latest session.
+    open_start = F.max(F.when(new > 0, F.col("_start"))).over(earlier)
+    open_row = F.max(F.when(new > 0, F.col("_events") + F.col("_start_row"))).over(earlier)
+    return linked.select(
+        "_key",
+        "_bucket",
+        (F.coalesce(F.sum(new).over(earlier), F.lit(0)) - goes_on.cast("int")).alias("_sessions"),
+        F.when(goes_on, open_start).alias("_open_start"),
+        F.when(goes_on, F.col("_events") + 1 - open_row).otherwise(0).alias("_open_events"),
+    )
+
+
+def label_events(
+    df: DataFrame, keys: str | Sequence[str], ts: str, gap_seconds: float, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
     """Every event with its session and its place there, however many events a key has.
 
     Returns the keys, ``ts``, ``window_start`` (the session's first event),
@@ -168,28 +201,44 @@ def label_events(df: DataFrame, keys: str | Sequence[str], ts: str, gap_seconds:
     (the event's place in the session), both from 1.  Events at the same time
     take consecutive places.  Rows with a NULL time are left out.
 
-    Events are numbered within slices of time as long as the gap.  The numbers of
-    events in earlier slices of the session are added to that.
+    Events are shuffled once, by key and time bucket, and labelled within their
+    bucket.  The last event of each bucket then tells what later buckets need to
+    know: how many sessions came before, and which one is still open.
     """
-    ks = _keys(keys)
-    us = micros(ts, _is_zone_free(df, ts))
-    width = F.lit(max(1, round(gap_seconds * MICROS_PER_SECOND)))
+    zone_free = _is_zone_free(df, ts)
+    gap = F.lit(round(gap_seconds * MICROS_PER_SECOND))
+    bucket = slice_start(ts, bucket_seconds, zone_free).alias("_bucket")
     # Keys are compared as a struct, in which NULLs are equal.
-    own = df.where(F.col(ts).isNotNull()).select(F.struct(*ks).alias("_key"), ts, (us - F.pmod(us, width)).alias("_slice"))
-    session = Window.partitionBy(*ks, "_s")
-    earlier = session.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = _in_sessions(time_slices(df, ks, ts, gap_seconds), ks, gap_seconds).select(
-        F.struct(*ks).alias("_key"),
-        "_slice",
-        F.col("_s").alias("session_no"),
-        F.min("_first").over(session).alias("window_start"),
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"),
+    own = df.where(F.col(ts).isNotNull()).select(F.struct(*_keys(keys)).alias("_key"), ts, bucket)
+
+    in_order = Window.partitionBy("_key", "_bucket").orderBy(ts)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = own.select(
+        "*",
+        F.row_number().over(in_order).alias("_row"),
+        F.lag(ts).over(in_order).alias("_previous"),
+        F.lead(ts).over(in_order).alias("_next"),
     )
-    place = F.row_number().over(Window.partitionBy("_key", "_slice").orderBy(ts))
-    return (
-        own.withColumn("_place", place)
-        .join(slices, ["_key", "_slice"])
-        .select("_key.*", ts, "window_start", "session_no", (F.col("_before") + F.col("_place")).alias("position"))
+    opens = F.col("_previous").isNull() | (micros(ts, zone_free) - micros("_previous", zone_free) > gap)
+    placed = numbered.select(
+        "_key",
+        "_bucket",
+        ts,
+        "_row",
+        "_next",
+        F.min(ts).over(so_far).alias("_first"),
+        F.count(F.when(opens, 1)).over(so_far).alias("_s"),
+        F.max(F.when(opens, F.col(ts))).over(so_far).alias("_start"),
+        F.max(F.when(opens, F.col("_row"))).over(so_far).alias("_start_row"),
+    )
+    before = _before_buckets(placed.where("_next is null").withColumnRenamed(ts, "_last"), gap)
+    # An inner join would filter the events on one side only, and so shuffle them twice.
+    return placed.join(before, ["_key", "_bucket"], "left").select(
+        "_key.*",
+        ts,
+        F.coalesce(F.when(F.col("_s") == 1, F.col("_open_start")), F.col("_start")).alias("window_start"),
+        (F.col("_sessions") + F.col("_s")).alias("session_no"),
+        (F.col("_row") - F.col("_start_row") + 1 + F.when(F.col("_s") == 1, F.col("_open_events")).otherwise(0)).alias("position"),
     )
 
 

@@ -55,21 +55,42 @@ def test_corrections_lead_from_day_to_day(spark):
     assert log.where("action = 'withdraw'").count() > 20
 
 
-def test_events_are_labelled_across_slices(spark):
-    random = np.random.default_rng(6)
-    events = [(k, START + dt.timedelta(seconds=int(s))) for k in ("a", None, "") for s in random.integers(0, 3000, 150)]
-    frame = spark.createDataFrame(events, "key string, t timestamp")
-    expected = []
-    for key in ("a", None, ""):
+def _labelled(events, gap_seconds):
+    """Key, time, session start, session number and place of each event, in plain Python."""
+    rows = []
+    for key in {k for k, _ in events}:
         session = position = 0
         last = start = None
-        for time in sorted(t for k, t in events if k == key):
-            if last is None or time - last > dt.timedelta(seconds=20):
+        for time in sorted(t for k, t in events if k == key and t is not None):
+            if last is None or time - last > dt.timedelta(seconds=gap_seconds):
                 session, position, start = session + 1, 0, time
             position, last = position + 1, time
-            expected.append((key, time, start, session, position))
-    got = [tuple(x.replace(tzinfo=dt.timezone.utc) if isinstance(x, dt.datetime) else x for x in r) for r in label_events(frame, "key", "t", 20).collect()]
-    assert sorted(got, key=repr) == sorted(expected, key=repr)
+            rows.append((key, time, start, session, position))
+    return sorted(rows, key=repr)
+
+
+@pytest.mark.parametrize(("gap", "bucket"), [(20, 3600), (20, 60), (20, 7), (200, 60)])
+def test_events_are_labelled_across_buckets(spark, gap, bucket):
+    random = np.random.default_rng(6)
+    events = [(k, START + dt.timedelta(seconds=int(s))) for k in ("a", None, "") for s in random.integers(0, 3000, 150)]
+    events += [("a", None), ("no time", None), ("once", START), *[("twice", START + dt.timedelta(seconds=59))] * 2]
+    events += [("at the gap", START + dt.timedelta(seconds=i * gap)) for i in range(9)]
+    frame = spark.createDataFrame(events, "key string, t timestamp")
+    got = [tuple(x.replace(tzinfo=dt.timezone.utc) if isinstance(x, dt.datetime) else x for x in r) for r in label_events(frame, "key", "t", gap, bucket).collect()]
+    assert sorted(got, key=repr) == _labelled(events, gap)
+    assert label_events(frame.limit(0), "key", "t", gap, bucket).collect() == []
+    wall = frame.select("key", F.col("t").cast("timestamp_ntz").alias("t"))
+    got = [tuple(x.replace(tzinfo=dt.timezone.utc) if isinstance(x, dt.datetime) else x for x in r) for r in label_events(wall, "key", "t", gap, bucket).collect()]
+    assert sorted(got, key=repr) == _labelled(events, gap)
+
+
+def test_events_are_shuffled_once_to_label_them(spark):
+    path = fresh_dir(spark, "events")
+    spark.range(2000).selectExpr("string(id % 9) key", "timestamp_seconds(id * 70) t").write.parquet(path)
+    labelled = label_events(spark.read.parquet(path), "key", "t", 300)
+    assert len(labelled.collect()) == 2000
+    plan = labelled._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
 
 
 def test_peak_counts_spans_that_last_for_hours(spark):
