@@ -62,14 +62,14 @@ def _in_sessions(pieces: DataFrame, keys: Sequence[str], gap_seconds: float) ->
     """``pieces`` with ``_s``, the place of their session among those of the key, from 1."""
     gap_us = round(gap_seconds * MICROS_PER_SECOND)
     zone_free = _is_zone_free(pieces, "_first")
-    in_order = Window.partitionBy(*keys).orderBy("_first_us", "_last_us")
-    latest = F.max("_last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = latest.isNull() | (F.col("_first_us") - latest > F.lit(gap_us))
+    # Times are compared as they are: columns made for the comparison would be shuffled with the pieces.
+    in_order = Window.partitionBy(*keys).orderBy("_first", "_last")
+    latest = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("_latest").isNull() | (micros("_first", zone_free) - micros("_latest", zone_free) > F.lit(gap_us))
     return (
-        pieces.select("*", micros("_first", zone_free).alias("_first_us"), micros("_last", zone_free).alias("_last_us"))
-        .withColumn("_opens", opens.cast("int"))
-        .withColumn("_s", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .drop("_opens", "_first_us", "_last_us")
+        pieces.withColumn("_latest", latest)
+        .withColumn("_s", F.sum(opens.cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .drop("_latest")
     )
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from eventframe.operators.sessions import extend_sessions, overlapping_session_pairs, sessionize
+from eventframe.operators.sessions import extend_sessions, join_slices, overlapping_session_pairs, sessionize
 
 BASE = dt.datetime(2025, 3, 3, 0, 0)
 GAP = 60
@@ -86,3 +86,19 @@ def test_extending_sessions_batch_by_batch_matches_all_at_once(spark, rows, cut)
     earlier = sessionize(spark.createDataFrame(first, schema), "k", "t", GAP) if first else None
     got = extend_sessions(earlier, spark.createDataFrame(second, schema), "k", "t", GAP)
     assert sorted((tuple(r) for r in got.collect()), key=repr) == brute_sessions(times)
+
+
+def test_pieces_are_shuffled_without_helper_columns(spark):
+    pieces = spark.sql("select string(id % 3) k, timestamp_seconds(id * 50) _first, timestamp_seconds(id * 50 + 9) _last, id n from range(90)")
+    joined = join_slices(pieces, "k", GAP)
+    shuffled = joined._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(k#")[1]
+    assert "_last" in shuffled and "unix_micros" not in shuffled
+
+
+def test_pieces_that_overlap_or_lie_inside_others_are_joined(spark):
+    spans = [("a", 0, 500), ("a", 10, 20), ("a", 560, 560), ("a", 621, 700), (None, 0, 0), (None, 0, 60), (None, 121, 121)]
+    for kind in ("timestamp", "timestamp_ntz"):
+        rows = [(k, BASE + dt.timedelta(seconds=a), BASE + dt.timedelta(seconds=b), 1) for k, a, b in spans]
+        got = join_slices(spark.createDataFrame(rows, f"k string, _first {kind}, _last {kind}, n long"), "k", GAP).collect()
+        found = {(r.k, (r.window_start - BASE).seconds, (r.window_end - BASE).seconds, r.n) for r in got}
+        assert found == {("a", 0, 620, 3), ("a", 621, 760, 1), (None, 0, 120, 2), (None, 121, 181, 1)}
