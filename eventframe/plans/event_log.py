@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventframe.functions.timeparse import MICROS_PER_SECOND, floor_to, parse_utc_time, seconds_between, utc_date
 from eventframe.operators.heavy_hitters import heavy_keys
-from eventframe.operators.sessions import join_slices, previous_event_gaps, sessionize, time_slices
+from eventframe.operators.sessions import join_slices, previous_event_gaps, sessionize, slice_start, time_slices
 from eventframe.operators.windows import sliding_counts as _sliding
 from eventframe.operators.windows import tumbling_counts as _tumbling
 from eventframe.sources.event_log import read_event_log, valid_events, with_event_time
@@ -36,6 +36,10 @@ def event_sessions(spark: SparkSession, data_dir: str, distinct_rows: bool = Fal
     if distinct_rows:
         raw = raw.dropDuplicates(["event_id", "time_received"])
     ev = valid_events(raw).select("event_id", "event_time")
+    if distinct_rows:
+        # Dropping repeats scatters the events of a slice over all tasks, where hardly any can be summed up before the
+        # next shuffle.  Bare events take less room in it than sums of one event each.
+        ev = ev.repartition("event_id", slice_start("event_time", SESSION_GAP_SECONDS))
     return sessionize(ev, "event_id", "event_time", SESSION_GAP_SECONDS)
 
 

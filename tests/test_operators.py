@@ -22,6 +22,7 @@ from eventframe.plans import event_log as E
 from eventframe.plans import staff as S
 from eventframe.sources.event_log import parse_lines, valid_events
 from eventframe.sources.tables import UTC_TODAY, ColumnSpec, insert, new_table
+from eventframe.workspace import fresh_dir
 
 # Made up for the tests: window edges, gaps of exactly and just over 5 minutes, disorder and repeats.
 TIMES = {
@@ -277,3 +278,18 @@ def test_skipped_new_york_wall_time(spark):
         wall_clock_to_instant(F.col("t").cast("timestamp_ntz"), F.col("z")).alias("i")
     )
     assert df.first()["i"] == dt.datetime(2025, 3, 9, 7, 30)
+
+
+def test_repeated_rows_count_once_in_sessions(spark):
+    # Made-up log: exact repeats, the same time written in other ways, rows without key or valid time.
+    texts = ["2025-03-03 00:04:59", "2025-03-03 00:05:00", "2025-03-03T00:05:00", " 2025-03-03 00:05:00", "2025-03-03 00:10:00", "2025-03-03 00:15:01"]
+    rows = [(k, t) for k in ("a", None, "") for t in [*texts, *texts[:3], texts[1], "n/a", None, None]]
+    folder = fresh_dir(spark, "log")
+    spark.createDataFrame(rows, "event_id string, time_received string").repartition(4).write.parquet(f"{folder}/event_log.parquet")
+    sessions = E.session_counts_distinct(spark, folder)
+    found = {(r.event_id, f"{r.window_start:%H:%M:%S}", f"{r.window_end:%H:%M:%S}", r.n) for r in sessions.collect()}
+    assert found == {(k, *s) for k in ("a", None, "") for s in (("00:04:59", "00:15:00", 5), ("00:15:01", "00:20:01", 1))}
+    # Distinct events are summed up after they are brought together by slice of time, not before.
+    plan = sessions._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    _, by_key, by_slice, _ = plan.split("Exchange hashpartitioning(event_id")
+    assert "partial_count" in by_key and "partial_count" not in by_slice
